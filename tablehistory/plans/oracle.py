@@ -1,0 +1,8 @@
+"""DuckDB statements of what some fleet reports return, used to test them.
+
+Each statement runs over the fleet tables registered as views under their table names.  They
+are written independently of the Spark code: joins where the Spark code uses windows, and the
+reverse.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
