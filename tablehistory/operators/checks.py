@@ -253,10 +253,22 @@ def interval_integrity(
 
 # ---- the fleet presets ----------------------------------------------------------------------
 
-CURRENT = F.col("meta_is_current") == F.lit(True)
-IS_ELECTRIC = F.col("fuel_type") == F.lit(ELECTRIC)
-NOT_ELECTRIC = F.col("fuel_type").isNotNull() & (F.col("fuel_type") != F.lit(ELECTRIC))
-IS_LEASE = F.col("contract_type") == F.lit(OPERATING_LEASE)
+
+def is_current() -> Column:
+    return F.col("meta_is_current") == F.lit(True)
+
+
+def is_electric() -> Column:
+    return F.col("fuel_type") == F.lit(ELECTRIC)
+
+
+def is_non_electric() -> Column:
+    """A known fuel type other than electric; a NULL fuel type is neither."""
+    return F.col("fuel_type").isNotNull() & (F.col("fuel_type") != F.lit(ELECTRIC))
+
+
+def is_lease() -> Column:
+    return F.col("contract_type") == F.lit(OPERATING_LEASE)
 
 
 def contract_last_move_duplicates(contract_feed: DataFrame) -> DataFrame:
@@ -264,7 +276,7 @@ def contract_last_move_duplicates(contract_feed: DataFrame) -> DataFrame:
 
 
 def electric_fuel_violations(fact: DataFrame, dim_vehicle: DataFrame) -> DataFrame:
-    return forbidden_measure(fact, dim_vehicle, "suk_vehicle_key", "nm_fuel_l", dim_filter=CURRENT & IS_ELECTRIC)
+    return forbidden_measure(fact, dim_vehicle, "suk_vehicle_key", "nm_fuel_l", dim_filter=is_current() & is_electric())
 
 
 def km_limit_non_electric(contracts: DataFrame, dim_vehicle: DataFrame) -> DataFrame:
@@ -274,8 +286,8 @@ def km_limit_non_electric(contracts: DataFrame, dim_vehicle: DataFrame) -> DataF
         "suk_vehicle_key",
         "km_limit",
         LEASE_KM_LIMIT,
-        row_filter=CURRENT & IS_LEASE,
-        dim_filter=CURRENT & NOT_ELECTRIC,
+        row_filter=is_current() & is_lease(),
+        dim_filter=is_current() & is_non_electric(),
     )
 
 
@@ -286,8 +298,8 @@ def km_limit_electric(contracts: DataFrame, dim_vehicle: DataFrame) -> DataFrame
         "suk_vehicle_key",
         "km_limit",
         ELECTRIC_KM_LIMIT,
-        row_filter=CURRENT & IS_LEASE,
-        dim_filter=CURRENT & IS_ELECTRIC,
+        row_filter=is_current() & is_lease(),
+        dim_filter=is_current() & is_electric(),
     )
 
 
@@ -297,8 +309,8 @@ def vehicle_contract_count_check(dim_vehicle: DataFrame, contracts: DataFrame) -
         "buk_vehicle_code",
         contracts,
         "buk_contract_code",
-        left_filter=CURRENT,
-        right_filter=CURRENT,
+        left_filter=is_current(),
+        right_filter=is_current(),
         left_name="vehicles",
         right_name="contracts",
     )
@@ -307,12 +319,12 @@ def vehicle_contract_count_check(dim_vehicle: DataFrame, contracts: DataFrame) -
 def lease_coverage_check(contracts: DataFrame, exec_date: str | _dt.date) -> DataFrame:
     year = F.year(date_literal(exec_date))
     scope = (
-        CURRENT
+        is_current()
         & (F.col("contract_status") == F.lit(ACTIVE))
         & (F.col("contract_end_date").isNull() | (F.year("contract_end_date") == year))
     )
     return subset_coverage(
-        contracts, scope=scope, required=IS_LEASE, scope_name="num_plates_sub", required_name="nm_contracts_aov"
+        contracts, scope=scope, required=is_lease(), scope_name="num_plates_sub", required_name="nm_contracts_aov"
     )
 
 
@@ -325,7 +337,7 @@ def consumption_outliers(fact: DataFrame, dim_vehicle: DataFrame, *, center: boo
         "nm_fuel_l",
         "nm_actual_km",
         fact_filter=F.col("flg_is_active_vehicle") == 1,
-        dim_filter=CURRENT,
+        dim_filter=is_current(),
         label_columns=["license_plate"],
         k=k,
         center=center,
@@ -347,7 +359,7 @@ def trip_duplicates(trip_feed: DataFrame) -> DataFrame:
 
 def dimension_integrity(dim_vehicle: DataFrame) -> DataFrame:
     return interval_integrity(
-        dim_vehicle, "buk_vehicle_code", current=CURRENT, valid_from="meta_valid_from", valid_to="meta_valid_to"
+        dim_vehicle, "buk_vehicle_code", current=is_current(), valid_from="meta_valid_from", valid_to="meta_valid_to"
     )
 
 
