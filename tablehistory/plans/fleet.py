@@ -529,3 +529,72 @@ def vehicle_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     conflicts.write.mode("overwrite").parquet(root)
     return spark.read.parquet(root)
 
+
+
+# ---- streams ----------------------------------------------------------------------------------
+
+
+def _stream_roots(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = fresh_folder(spark, f"{name}_stream")
+    return f"{root}/{name}", f"{root}/_stream"
+
+
+def vehicle_history_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The day-granular vehicle history kept up to date from the vehicle feed read as a stream."""
+    from tablehistory.streaming.stream_load import stream_catch_up
+
+    target, checkpoint = _stream_roots(spark, "silver_vehicle")
+
+    def load(t, batch):
+        return scd2_merge(t, batch, VEHICLE_KEY, time_column=LOAD_TS, mode="day")
+
+    return stream_catch_up(
+        spark, folder, schemas.VEHICLE_FEED, target, checkpoint, load,
+        time_column=LOAD_TS, name="silver_vehicle", description=schemas.TABLE_DESCRIPTIONS["silver_vehicle"],
+        final=True, file_glob="vehicle_feed.parquet",
+        quarantine_root=f"{checkpoint}/quarantine", conflict_keys=[VEHICLE_KEY],
+    )
+
+
+def vehicle_soft_delete_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicle history with soft deletes from full snapshots arriving as a stream."""
+    from tablehistory.streaming.stream_load import stream_catch_up
+
+    target, checkpoint = _stream_roots(spark, "silver_vehicle_soft_delete")
+
+    def load(t, batch):
+        return scd2_soft_delete(t, batch, VEHICLE_KEY, time_column=LOAD_TS)
+
+    return stream_catch_up(
+        spark, folder, schemas.VEHICLE_FEED, target, checkpoint, load,
+        time_column=LOAD_TS, name="silver_vehicle_soft_delete",
+        description=schemas.TABLE_DESCRIPTIONS["silver_vehicle_soft_delete"],
+        final=True, file_glob="vehicle_feed.parquet",
+        quarantine_root=f"{checkpoint}/quarantine", conflict_keys=[VEHICLE_KEY],
+    )
+
+
+def contract_gold_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The gold contract table kept up to date from the contract feed read as a stream."""
+    from tablehistory.streaming.stream_load import stream_catch_up
+
+    target, checkpoint = _stream_roots(spark, "gold_contract")
+
+    def load(t, batch):
+        return gold_upsert(t, batch, CONTRACT_KEY, time_column=LOAD_TS)
+
+    return stream_catch_up(
+        spark, folder, schemas.CONTRACT_FEED, target, checkpoint, load,
+        time_column=LOAD_TS, name="gold_contract", description=schemas.TABLE_DESCRIPTIONS["gold_contract"],
+        final=True, file_glob="contract_feed.parquet",
+    )
+
+
+def trip_append_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips appended to the silver trip table as they arrive, exactly once per row."""
+    from tablehistory.streaming.stream_load import stream_append
+
+    target, checkpoint = _stream_roots(spark, "silver_trip")
+    return stream_append(
+        spark, folder, schemas.TRIP_FEED, target, checkpoint, time_column=LOAD_TS, file_glob="trip_feed.parquet"
+    )

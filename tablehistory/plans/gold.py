@@ -1,9 +1,13 @@
 """Date-driven gold catch-up: run a model for every date missing since its progress mark.
 
-The dates come from the model's mark (see ``missing_dates``).  Dates run oldest first; each
-date's upsert is published as the gold table's next state, then the mark moves forward to it and
-a run-log record (status, elapsed seconds) is appended.  The first failing date stops the run
-without moving the mark past it, so a restart retries from the first date after the mark.
+The dates come from the model's mark (see ``missing_dates``) and run oldest first, in commits
+of up to ``dates_per_commit`` dates (all of them by default).  A commit applies its dates in one
+pass of the upsert, each date as its own batch in date order, and publishes the gold table's
+next state; then the mark moves forward to its last date and one run-log record per date is
+appended, carrying the commit's status and elapsed seconds.  The first failing commit stops the
+run without moving the mark, so a restart retries from the first date after the mark.  One date
+per commit gives a mark and an elapsed time per date; more dates per commit rewrite the gold
+table fewer times.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablehistory.functions.columns import batch_on, date_literal
+from tablehistory.functions.columns import date_literal
 from tablehistory.operators.catchup import missing_dates
 from tablehistory.operators.latest import gold_upsert
 from tablehistory.sources import schemas
@@ -49,6 +53,7 @@ def gold_catch_up(
     keys: Sequence[str] | str,
     time_column: str,
     run_id: str | None = None,
+    dates_per_commit: int | None = None,
 ) -> DataFrame | None:
     """Run ``model``'s gold upsert for each missing date through ``exec_date``; return the gold table."""
     run_id = run_id or uuid.uuid4().hex[:18]
@@ -57,27 +62,29 @@ def gold_catch_up(
         progress = spark.createDataFrame([], schemas.PROGRESS)
     models = spark.createDataFrame([(model,)], "model string")
     dates = [r["run_date"] for r in missing_dates(models, progress, exec_date).orderBy("run_date").collect()]
-    for day in dates:
+    size = dates_per_commit or max(len(dates), 1)
+    for begin in range(0, len(dates), size):
+        chunk = dates[begin : begin + size]
+        first, last = chunk[0], chunk[-1]
         started = time.time()
         status, message = "success", None
         try:
             gold = read_published(spark, gold_root)
-            rows = batch_on(source, time_column, day)
-            new = gold_upsert(gold, rows, keys, time_column=time_column, by_day=True, now=day)
-            publish(spark, new, gold_root, day.strftime("%Y%m%d"))
+            day = F.to_date(F.col(time_column))
+            rows = source.where((day >= date_literal(first)) & (day <= date_literal(last)))
+            new = gold_upsert(gold, rows, keys, time_column=time_column, by_day=True)
+            publish(spark, new, gold_root, last.strftime("%Y%m%d"))
         except Exception as err:
             status, message = "error", f"{type(err).__name__}: {err}"
-            log.error("%s: %s failed: %s", model, day, message)
+            log.error("%s: dates %s to %s failed: %s", model, first, last, message)
         elapsed = round(time.time() - started, 3)
-        record = spark.createDataFrame(
-            [(run_id, "gold", model, status, message, day, float(elapsed), _dt.datetime.now())],
-            schemas.RUN_LOG,
-        )
-        record.write.mode("append").parquet(run_log_root)
+        logged = _dt.datetime.now()
+        records = [(run_id, "gold", model, status, message, d, float(elapsed), logged) for d in chunk]
+        spark.createDataFrame(records, schemas.RUN_LOG).write.mode("append").parquet(run_log_root)
         if status != "success":
             break
-        progress = _update_mark(progress, model, day)
-        publish(spark, progress, progress_root, f"{model}-{day:%Y%m%d}")
+        progress = _update_mark(progress, model, last)
+        publish(spark, progress, progress_root, f"{model}-{last:%Y%m%d}")
         progress = read_published(spark, progress_root)
     return read_published(spark, gold_root)
 
