@@ -49,9 +49,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
-    if not exists(spark, path):
+    """Read a small text file written by ``write_text``; None when it does not exist."""
+    fs, p, jvm = _fs(spark, path)
+    if not fs.exists(p):
         return None
-    return "\n".join(r.value for r in spark.read.text(path).collect())
+    stream = fs.open(p)
+    try:
+        data = jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
+    finally:
+        stream.close()
+    return bytes(data).decode("utf-8")
 
 
 def work_root(spark: SparkSession) -> str:
@@ -196,7 +203,9 @@ def load_seed(
     ``reason``.  Text values are kept as they are, outer spaces included.
     """
     if fmt == "csv":
-        raw = spark.read.option("header", True).schema(T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])).csv(path)
+        raw = spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False).option(
+            "ignoreTrailingWhiteSpace", False
+        ).schema(T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])).csv(path)
     else:
         raw = spark.read.format(fmt).load(path)
         missing = [f.name for f in schema.fields if f.name not in raw.columns]
