@@ -94,7 +94,14 @@ def contract_changes(spark: SparkSession, folder: str) -> DataFrame:
 # ---- catch-up jobs --------------------------------------------------------------------------
 
 
-def _run_job(spark, bronze, name, load, *, conflict_keys=None, loads_per_commit=None, by_day=False) -> DataFrame:
+def superseded():
+    """Rows no later load changes: versions already closed with flag 0."""
+    return F.col(IS_CURRENT) == 0
+
+
+def _run_job(
+    spark, bronze, name, load, *, conflict_keys=None, loads_per_commit=None, by_day=False, closed=None
+) -> DataFrame:
     root = fresh_folder(spark, name)
     return catch_up(
         spark,
@@ -108,6 +115,7 @@ def _run_job(spark, bronze, name, load, *, conflict_keys=None, loads_per_commit=
         conflict_keys=conflict_keys,
         by_day=by_day,
         loads_per_commit=loads_per_commit,
+        closed=closed,
     )
 
 
@@ -119,7 +127,7 @@ def vehicle_history_job(spark: SparkSession, folder: str, loads_per_commit: int
 
     return _run_job(
         spark, vehicle_feed(spark, folder), "silver_vehicle", load,
-        conflict_keys=[VEHICLE_KEY], loads_per_commit=loads_per_commit,
+        conflict_keys=[VEHICLE_KEY], loads_per_commit=loads_per_commit, closed=superseded(),
     )
 
 
@@ -131,7 +139,7 @@ def vehicle_history_soft_delete_job(spark: SparkSession, folder: str, loads_per_
 
     return _run_job(
         spark, vehicle_feed(spark, folder), "silver_vehicle_soft_delete", load,
-        conflict_keys=[VEHICLE_KEY], loads_per_commit=loads_per_commit,
+        conflict_keys=[VEHICLE_KEY], loads_per_commit=loads_per_commit, closed=superseded(),
     )
 
 
@@ -153,7 +161,10 @@ def vehicle_snapshot_job(spark: SparkSession, folder: str, loads_per_commit: int
     def load(target, batch):
         return snapshot_replace(target, batch, time_column=LOAD_TS)
 
-    return _run_job(spark, vehicle_feed(spark, folder), "silver_vehicle_snapshot", load, loads_per_commit=loads_per_commit)
+    return _run_job(
+        spark, vehicle_feed(spark, folder), "silver_vehicle_snapshot", load,
+        loads_per_commit=loads_per_commit, closed=superseded(),
+    )
 
 
 def contract_history_job(spark: SparkSession, folder: str, loads_per_commit: int | None = None) -> DataFrame:
@@ -164,7 +175,7 @@ def contract_history_job(spark: SparkSession, folder: str, loads_per_commit: int
 
     return _run_job(
         spark, contract_changes(spark, folder), "silver_contract", load,
-        conflict_keys=[CONTRACT_KEY], loads_per_commit=loads_per_commit,
+        conflict_keys=[CONTRACT_KEY], loads_per_commit=loads_per_commit, closed=superseded(),
     )
 
 
@@ -187,7 +198,10 @@ def trip_append_job(spark: SparkSession, folder: str, loads_per_commit: int | No
     def load(target, batch):
         return append_batch(target, batch, time_column=LOAD_TS)
 
-    return _run_job(spark, trip_feed(spark, folder), "silver_trip", load, loads_per_commit=loads_per_commit)
+    # Appended rows never change, so each commit writes only its own loads.
+    return _run_job(
+        spark, trip_feed(spark, folder), "silver_trip", load, loads_per_commit=loads_per_commit, closed=F.lit(True)
+    )
 
 
 def trip_latest_job(spark: SparkSession, folder: str, loads_per_commit: int | None = None) -> DataFrame:
@@ -315,13 +329,14 @@ def publish_load_output(spark: SparkSession, folder: str) -> DataFrame:
 
     for _ in range(2):
         catch_up(spark, bronze, root, load, time_column=LOAD_TS, name="silver_vehicle",
-                 description=schemas.TABLE_DESCRIPTIONS["silver_vehicle"], loads_per_commit=8)
-    from tablehistory.sources.tables import states
+                 description=schemas.TABLE_DESCRIPTIONS["silver_vehicle"], loads_per_commit=8,
+                 closed=superseded())
+    from tablehistory.sources.tables import read_state, states
 
     parts = []
-    for number, state_id, path in states(spark, root):
+    for number, state_id, _ in states(spark, root):
         parts.append(
-            spark.read.parquet(path).agg(
+            read_state(spark, root, number).agg(
                 F.lit(number).alias("state"),
                 F.lit(state_id).alias("state_id"),
                 F.count(F.lit(1)).alias("rows"),
@@ -552,7 +567,7 @@ def vehicle_history_stream(spark: SparkSession, folder: str) -> DataFrame:
         spark, folder, schemas.VEHICLE_FEED, target, checkpoint, load,
         time_column=LOAD_TS, name="silver_vehicle", description=schemas.TABLE_DESCRIPTIONS["silver_vehicle"],
         final=True, file_glob="vehicle_feed.parquet",
-        quarantine_root=f"{checkpoint}/quarantine", conflict_keys=[VEHICLE_KEY],
+        quarantine_root=f"{checkpoint}/quarantine", conflict_keys=[VEHICLE_KEY], closed=superseded(),
     )
 
 
@@ -570,7 +585,7 @@ def vehicle_soft_delete_stream(spark: SparkSession, folder: str) -> DataFrame:
         time_column=LOAD_TS, name="silver_vehicle_soft_delete",
         description=schemas.TABLE_DESCRIPTIONS["silver_vehicle_soft_delete"],
         final=True, file_glob="vehicle_feed.parquet",
-        quarantine_root=f"{checkpoint}/quarantine", conflict_keys=[VEHICLE_KEY],
+        quarantine_root=f"{checkpoint}/quarantine", conflict_keys=[VEHICLE_KEY], closed=superseded(),
     )
 
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablehistory.functions.columns import midnight, ts_literal
@@ -71,13 +71,21 @@ def catch_up(
     conflict_keys: Sequence[str] | None = None,
     by_day: bool = False,
     loads_per_commit: int | None = None,
+    closed: Column | None = None,
 ) -> DataFrame | None:
-    """Run one catch-up of ``target_root`` from ``bronze``; return the newest published state."""
+    """Run one catch-up of ``target_root`` from ``bronze``; return the newest published state.
+
+    ``closed`` marks rows that a load never changes again (for example superseded versions);
+    the table is then kept as append-only closed parts plus a rewritten open part, and the load
+    only reads the open part (see ``sources.tables``).
+    """
     target = read_published(spark, target_root)
     pending = pending_loads(bronze, target, time_column, by_day=by_day)
     if not pending:
         log.info("%s: nothing pending", name)
         return target
+    part = "open" if closed is not None else "all"
+    target = read_published(spark, target_root, part=part)
     size = loads_per_commit or len(pending)
     slot = _load_slot(time_column, by_day)
     for start in range(0, len(pending), size):
@@ -88,13 +96,14 @@ def catch_up(
             conflicts = key_conflicts(batch, conflict_keys, time_column, by_day=by_day)
             conflicts.write.mode("overwrite").parquet(f"{quarantine_root}/until-{_state_id(last)}")
         result = load(target, batch)
-        path = publish(spark, result, target_root, _state_id(last))
+        path = publish(spark, result, target_root, _state_id(last), closed=closed)
         if path is None:
             log.info("%s: loads through %s already published", name, last)
-        target = read_published(spark, target_root)
+        target = read_published(spark, target_root, part=part)
         log.info("%s: applied %d load(s) through %s", name, len(chunk), last)
-    describe_table(spark, target_root, name, description, with_descriptions(target).schema)
-    return target
+    whole = read_published(spark, target_root)
+    describe_table(spark, target_root, name, description, with_descriptions(whole).schema)
+    return whole
 
 
 def read_quarantine(spark: SparkSession, quarantine_root: str) -> DataFrame:

@@ -7,6 +7,14 @@ therefore sees a whole state or the previous one, never a part.  ``id`` names wh
 contains (for example the last load applied); publishing an id that already has a complete state
 is skipped, so replaying a load changes nothing.  Folders are listed through Hadoop's file
 system API, so the same code works on local disks, HDFS and object stores.
+
+History tables grow without bound while only their current rows can still change.  Published
+with a ``closed`` predicate, a state is written partitioned by it in one job: ``_closed=true``
+holds the rows that committed load closed for good (superseded versions, appended rows), and
+``_closed=false`` the rows that may still change.  A table then reads as the closed parts of
+every complete state up to the newest plus the newest state's open part, and the next load
+only needs that open part.  So a commit writes its new closed rows and the open rows, never the
+whole history again.
 """
 
 from __future__ import annotations
@@ -16,7 +24,7 @@ import re
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -131,12 +139,46 @@ def states(spark: SparkSession, root: str) -> list[tuple[int, str, str]]:
     return sorted(found)
 
 
-def read_published(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest complete state of a table, or None when it has none."""
-    done = states(spark, root)
+CLOSED_PART = "_closed"
+
+
+def _schema_file(state_path: str) -> str:
+    return f"{state_path}.schema.json"
+
+
+def _is_split(spark: SparkSession, state_path: str) -> bool:
+    return exists(spark, _schema_file(state_path))
+
+
+def _read_parts(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:
+    present = [p for p in paths if exists(spark, p)]
+    if not present:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*present)
+
+
+def read_state(spark: SparkSession, root: str, number: int | None = None, *, part: str = "all") -> DataFrame | None:
+    """A complete state of a table (the newest by default), or None when it has none.
+
+    ``part="open"`` reads only the rows that may still change, which is all a load needs from
+    a table published with a ``closed`` predicate; for other tables it is the whole state.
+    """
+    done = [s for s in states(spark, root) if number is None or s[0] <= number]
     if not done:
         return None
-    return spark.read.parquet(done[-1][2])
+    newest = done[-1][2]
+    if not _is_split(spark, newest):
+        return spark.read.parquet(newest)
+    schema = T.StructType.fromJson(json.loads(read_text(spark, _schema_file(newest))))
+    paths = [f"{newest}/{CLOSED_PART}=false"]
+    if part == "all":
+        paths += [f"{path}/{CLOSED_PART}=true" for _, _, path in done if _is_split(spark, path)]
+    return _read_parts(spark, paths, schema)
+
+
+def read_published(spark: SparkSession, root: str, *, part: str = "all") -> DataFrame | None:
+    """The newest complete state of a table, or None when it has none."""
+    return read_state(spark, root, part=part)
 
 
 def _token(state_id: str) -> str:
@@ -150,11 +192,13 @@ def publish(
     state_id: str,
     *,
     descriptions: Mapping[str, str] | None = None,
+    closed: Column | None = None,
 ) -> str | None:
     """Write ``df`` as the table's next state; skip when ``state_id`` is already complete.
 
     Returns the new state's path, or None when skipped.  The write is one Spark job, so every
-    row of the state commits together.
+    row of the state commits together.  With ``closed``, ``df`` must be the previous state's
+    open part after the load, and rows where ``closed`` holds go to the append-only part.
     """
     token = _token(state_id)
     done = states(spark, root)
@@ -164,7 +208,13 @@ def publish(
     path = f"{root}/{STATE_PREFIX}{number:06d}-{token}"
     if exists(spark, path):
         path = f"{root}/{STATE_PREFIX}{number:06d}-{token}-{uuid.uuid4().hex[:8]}"
-    with_descriptions(df, descriptions).write.mode("errorifexists").parquet(path)
+    described = with_descriptions(df, descriptions)
+    if closed is None:
+        described.write.mode("errorifexists").parquet(path)
+        return path
+    write_text(spark, _schema_file(path), described.schema.json())
+    flagged = described.withColumn(CLOSED_PART, F.coalesce(closed.cast("boolean"), F.lit(False)))
+    flagged.write.mode("errorifexists").partitionBy(CLOSED_PART).parquet(path)
     return path
 
 

@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -115,6 +115,7 @@ def stream_catch_up(
     conflict_keys: Sequence[str] | None = None,
     loads_per_commit: int | None = None,
     prepare: Callable[[DataFrame], DataFrame] | None = None,
+    closed: Column | None = None,
 ) -> DataFrame | None:
     """Land what has arrived, then apply every complete load after the target's mark.
 
@@ -145,4 +146,5 @@ def stream_catch_up(
         quarantine_root=quarantine_root,
         conflict_keys=conflict_keys,
         loads_per_commit=loads_per_commit,
+        closed=closed,
     )

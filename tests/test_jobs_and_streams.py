@@ -39,13 +39,19 @@ def feed(spark, testdata):
     return fleet.vehicle_feed(spark, f"{testdata}/sf0.001")
 
 
-def test_restart_resumes_and_equals_an_uninterrupted_run(spark, feed, scratch):
+@pytest.mark.parametrize("split", [False, True])
+def test_restart_resumes_and_equals_an_uninterrupted_run(spark, feed, scratch, split):
+    closed = (F.col("meta_is_current") == 0) if split else None
     whole = run(spark, feed, f"{scratch}/whole")
     # A first run that only saw the loads up to 2025-01-12, as if it had stopped there.
-    run(spark, feed.where("meta_load_ts < '2025-01-13'"), f"{scratch}/resumed", loads_per_commit=5)
-    resumed = run(spark, feed, f"{scratch}/resumed", loads_per_commit=5)
+    run(spark, feed.where("meta_load_ts < '2025-01-13'"), f"{scratch}/resumed", loads_per_commit=5, closed=closed)
+    resumed = run(spark, feed, f"{scratch}/resumed", loads_per_commit=5, closed=closed)
     assert bag(resumed) == bag(whole)
     assert len(states(spark, f"{scratch}/resumed")) > 2
+    if split:
+        open_part = read_published(spark, f"{scratch}/resumed", part="open")
+        assert open_part.where("meta_is_current = 0").count() == 0
+        assert open_part.count() == whole.where("meta_is_current = 1").count()
 
 
 def test_a_partial_state_is_never_read(spark, feed, scratch):
