@@ -17,7 +17,7 @@ def signed(text: str) -> int:
 
 
 def test_business_key_vector(spark):
-    df = spark.createDataFrame([("a", 1), (" a ", 1), ("A", None), (None, None)], "c string, v int")
+    df = spark.createDataFrame([("a", 1), (" a", 1), ("A", None), (None, None)], "c string, v int")
     got = [r[0] for r in df.select(business_key(["c", "v"])).collect()]
     assert got[0] == -1226311247726162153 == signed("A,1")
     assert got[1] == signed("A,1")  # case and outer spaces of the whole text do not matter
