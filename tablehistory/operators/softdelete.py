@@ -132,14 +132,16 @@ def scd2_soft_delete(
         F.col(hash_column).cast("string").alias("_hash"),
         F.struct(*[F.col(c) for c in out_cols]).alias("_trow"),
     )
-    events = loads.events.join(F.broadcast(calendar.select(LOAD, SEQ)), LOAD, "inner").select(
+    # Every look-up below joins this same broadcast calendar, so Spark builds it once and
+    # reuses the broadcast.
+    events = loads.events.drop(NOW).join(cal, LOAD, "inner").select(
         *keys,
         F.col(SEQ).alias("_ord"),
         F.lit(False).alias("_seed"),
         (~F.col(CONFLICT)).alias("_clean"),
         F.col(f"{ROW}.{hash_column}").cast("string").alias("_hash"),
         F.col(LOAD).alias("_t"),
-        NOW,
+        F.col(NOW).alias("_tnow"),
         ROW,
     )
     elements = events.unionByName(seeds, allowMissingColumns=True).withColumn(
@@ -171,8 +173,12 @@ def scd2_soft_delete(
     step = step.select("*", F.sum(F.col("_change0").cast("int")).over(upto).alias("_changes0"))
 
     # The load right after each element, and where a delete due there would land.
-    nxt = cal.select(F.col(SEQ).alias("_nseq"), F.col("_del_seq").alias("_del_now"))
-    step = step.join(nxt, F.col("_ord") + 1 == F.col("_nseq"), "left")
+    step = (
+        step.join(cal, F.col("_ord") + 1 == F.col(SEQ), "left")
+        .withColumnRenamed(SEQ, "_nseq")
+        .withColumnRenamed("_del_seq", "_del_now")
+        .drop(LOAD, NOW)
+    )
     seed_still = F.col("_k_live") & (F.col("_changes0") == 0)
     k_seed = F.when(F.col("_nseq").isNotNull() & F.col("_k_after").isNotNull(), F.greatest(F.col("_nseq"), F.col("_k_after")))
     k_any = F.when(seed_still, k_seed).otherwise(F.col("_del_now"))
@@ -215,13 +221,19 @@ def scd2_soft_delete(
         F.max(F.when(F.col("_seg_lives"), F.col("_seg"))).over(whole).alias("_last_life"),
     )
 
-    dead_seeds = step.where(F.col("_seed") & ~F.col("_seed_live"))
-    versions = step.where(F.col("_accepted"))
+    # One pass emits both the versions and the seeds that were already deleted.
+    dead_seed = F.col("_seed") & ~F.col("_seed_live")
+    kept_version = F.col("_accepted")
     if not reopen_deleted:
-        versions = versions.where(F.col("_seg") == F.col("_first_life"))
-    versions = versions.select("*", F.lead("_t").over(ws).alias("_next_t"))
-    ended = cal.select(F.col(SEQ).alias("_dseq"), F.col(LOAD).alias("_del_t"), F.col(NOW).alias("_del_now_ts"))
-    versions = versions.join(ended, F.col("_seg_del") == F.col("_dseq"), "left")
+        kept_version = kept_version & (F.col("_seg") == F.col("_first_life"))
+    versions = step.where(kept_version | dead_seed)
+    versions = versions.select("*", F.lead(F.when(~dead_seed, F.col("_t"))).over(ws).alias("_next_t"))
+    versions = (
+        versions.join(cal, F.col("_seg_del") == F.col(SEQ), "left")
+        .withColumnRenamed(LOAD, "_del_t")
+        .withColumnRenamed(NOW, "_del_now_ts")
+        .drop(SEQ, "_del_seq")
+    )
 
     has_next = F.col("_next_t").isNotNull()
     deleted_here = ~has_next & F.col("_del_t").isNotNull()
@@ -236,7 +248,14 @@ def scd2_soft_delete(
     def kept(c: str) -> Column:
         return F.col(f"_trow.{c}")
 
+    reopened = F.lit(reopen_deleted) & F.col("_last_life").isNotNull()
+
     def value(c: str) -> Column:
+        if c == IS_CURRENT:
+            return F.when(dead_seed, F.when(reopened, F.lit(0)).otherwise(kept(c))).otherwise(live_value(c)).cast("int")
+        return F.when(dead_seed, kept(c)).otherwise(live_value(c))
+
+    def live_value(c: str) -> Column:
         if c == VALID_TO:
             return (
                 F.when(has_next, change_close)
@@ -251,7 +270,7 @@ def scd2_soft_delete(
                 .cast("int")
             )
         if c == EXEC_DATE:
-            return F.when(deleted_here, F.col("_del_now_ts")).otherwise(F.when(seed, kept(c)).otherwise(F.col(NOW)))
+            return F.when(deleted_here, F.col("_del_now_ts")).otherwise(F.when(seed, kept(c)).otherwise(F.col("_tnow")))
         if c == VALID_FROM:
             return F.when(seed, kept(c)).otherwise(new_from)
         if c == surrogate_key:
@@ -259,14 +278,6 @@ def scd2_soft_delete(
         return F.when(seed, kept(c)).otherwise(F.col(f"{ROW}.{c}"))
 
     merged = versions.select(*[value(c).alias(c) for c in out_cols])
-
-    reopened = F.lit(reopen_deleted) & F.col("_last_life").isNotNull()
-    dead = dead_seeds.select(
-        *[
-            (F.when(reopened, F.lit(0)).otherwise(kept(c)).cast("int") if c == IS_CURRENT else kept(c)).alias(c)
-            for c in out_cols
-        ]
-    )
     null_from = midnight(F.col(LOAD)) if truncate else F.col(LOAD)
     nulls = loads.null_rows.select(
         *[
@@ -286,4 +297,4 @@ def scd2_soft_delete(
             for c in out_cols
         ]
     )
-    return merged.unionByName(dead).unionByName(nulls).unionByName(passthrough)
+    return merged.unionByName(nulls).unionByName(passthrough)
