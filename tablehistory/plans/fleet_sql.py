@@ -194,3 +194,142 @@ SELECT cal.t AS load_ts, coalesce(a.n_new, 0) AS "new", coalesce(a.n_changed, 0)
        coalesce(a.n_conflicts, 0) AS conflicts, coalesce(nk.n_null, 0) AS null_keys
 FROM cal LEFT JOIN a ON a.seq = cal.seq LEFT JOIN mis ON mis.seq = cal.seq LEFT JOIN nk ON nk.t = cal.t
 """
+
+
+def _versions(source: str, key: str, load: str) -> str:
+    """CTEs over ``source``: its distinct rows ``d`` with load id ``_t``, the NULL-key rows ``nk``,
+    and ``vn``: the accepted versions of each key with the next version's load ``next_t`` and
+    the key's first load ``first_t``.
+
+    Stated row by row: a row is used when it is its key's only distinct row in the load; it is a
+    new version when it is the key's first used row, or when the first used row's hash and its
+    own are present and its hash differs from the latest present hash before it.
+    """
+    return f"""
+WITH src AS (SELECT *, {load} AS _t FROM ({source})),
+d AS (SELECT DISTINCT * FROM src),
+nk AS (SELECT * FROM d WHERE {key} IS NULL),
+g AS (SELECT {key}, _t, count(*) AS n FROM d WHERE {key} IS NOT NULL GROUP BY {key}, _t),
+clean AS (SELECT d.* FROM d JOIN g ON g.{key} = d.{key} AND g._t = d._t WHERE g.n = 1),
+acc AS (
+  SELECT c.*,
+    (SELECT c0.meta_row_hash FROM clean c0 WHERE c0.{key} = c.{key} ORDER BY c0._t LIMIT 1) AS base_h,
+    (SELECT c2.meta_row_hash FROM clean c2
+      WHERE c2.{key} = c.{key} AND c2._t < c._t AND c2.meta_row_hash IS NOT NULL
+      ORDER BY c2._t DESC LIMIT 1) AS prev_h,
+    NOT EXISTS (SELECT 1 FROM clean c3 WHERE c3.{key} = c.{key} AND c3._t < c._t) AS is_first
+  FROM clean c),
+v AS (SELECT * FROM acc WHERE is_first OR (base_h IS NOT NULL AND meta_row_hash IS NOT NULL AND meta_row_hash <> prev_h)),
+vn AS (
+  SELECT v.*,
+    (SELECT min(v2._t) FROM v v2 WHERE v2.{key} = v.{key} AND v2._t > v._t) AS next_t,
+    (SELECT min(v3._t) FROM v v3 WHERE v3.{key} = v.{key}) AS first_t
+  FROM v)
+"""
+
+
+_VEHICLE_COLUMNS = (
+    "vehicle_code, license_plate, segment_code, fuel_type, brand, model_name, registration_date, equipment, "
+    "notes, meta_load_ts, meta_row_hash"
+)
+_CONTRACT_COLUMNS = (
+    "contract_code, vehicle_code, contract_type, contract_status, contract_start_date, contract_end_date, "
+    "km_limit, monthly_fee, services, lessor_name, meta_load_ts, meta_row_hash"
+)
+_TRIP_COLUMNS = (
+    "trip_id, vehicle_code, driver_code, trip_start, trip_end, distance_km, fuel_l, energy_kwh, "
+    "odometer_end_km, trip_status, meta_load_ts, meta_row_hash"
+)
+_OPEN = "TIMESTAMP '9999-12-31 00:00:00'"
+_DAY = "CAST(CAST({} AS DATE) AS TIMESTAMP)"
+
+
+def _history(columns: str, key: str, source: str, load: str, start: str, close: str) -> str:
+    return (
+        _versions(source, key, load)
+        + f"""
+SELECT {columns}, _t AS meta_exec_date, {start.format('_t')} AS meta_valid_from,
+       CASE WHEN next_t IS NULL THEN {_OPEN} ELSE {close.format('next_t')} END AS meta_valid_to,
+       CAST(CASE WHEN next_t IS NULL THEN 1 ELSE 0 END AS INTEGER) AS meta_is_current
+FROM vn
+UNION ALL
+SELECT {columns}, _t, {start.format('_t')}, {_OPEN}, CAST(1 AS INTEGER) FROM nk
+"""
+    )
+
+
+def _latest(columns: str, key: str, source: str) -> str:
+    return (
+        _versions(source, key, "meta_load_ts")
+        + f"""
+SELECT {columns}, _t AS meta_exec_date FROM vn WHERE next_t IS NULL
+UNION ALL
+SELECT {columns}, _t FROM nk
+"""
+    )
+
+
+VEHICLE_HISTORY_SQL = _history(
+    _VEHICLE_COLUMNS, "vehicle_code", f"SELECT {_VEHICLE_COLUMNS} FROM vehicle_feed", "meta_load_ts",
+    _DAY, _DAY + " - INTERVAL 1 DAY",
+)
+
+VEHICLE_HALF_OPEN_HISTORY_SQL = _history(
+    _VEHICLE_COLUMNS, "vehicle_code", f"SELECT {_VEHICLE_COLUMNS} FROM vehicle_feed", _DAY.format("meta_load_ts"),
+    "{}", "{}",
+)
+
+CONTRACT_HISTORY_SQL = _history(
+    _CONTRACT_COLUMNS, "contract_code", f"SELECT {_CONTRACT_COLUMNS} FROM contract_feed", "meta_load_ts",
+    "{}", "{} - INTERVAL 1 MILLISECOND",
+)
+
+VEHICLE_LATEST_SQL = _latest(_VEHICLE_COLUMNS, "vehicle_code", f"SELECT {_VEHICLE_COLUMNS} FROM vehicle_feed")
+
+TRIP_LATEST_SQL = _latest(_TRIP_COLUMNS, "trip_id", f"SELECT {_TRIP_COLUMNS} FROM trip_feed")
+
+CONTRACT_GOLD_SQL = (
+    _versions(f"SELECT {_CONTRACT_COLUMNS} FROM contract_feed WHERE meta_is_last_move = 'Y'", "contract_code", "meta_load_ts")
+    + f"""
+SELECT {_CONTRACT_COLUMNS}, first_t AS meta_created_at,
+       CASE WHEN _t = first_t THEN NULL ELSE _t END AS meta_updated_at
+FROM vn WHERE next_t IS NULL
+"""
+)
+
+TRIP_APPEND_SQL = f"""
+SELECT {_TRIP_COLUMNS}, meta_load_ts AS meta_exec_date, CAST(1 AS INTEGER) AS meta_is_current FROM trip_feed
+"""
+
+VEHICLE_STATE_AS_OF_SQL = f"""
+SELECT {_VEHICLE_COLUMNS}, meta_valid_from, meta_valid_to, meta_is_current
+FROM ({VEHICLE_HISTORY_SQL})
+WHERE vehicle_code IS NOT NULL
+  AND CAST(meta_valid_from AS DATE) <= DATE '2025-01-20' AND DATE '2025-01-20' <= CAST(meta_valid_to AS DATE)
+"""
+
+SEGMENT_LOOKUP_SQL = """
+SELECT segment_code, segment_name, vehicle_class, default_km_limit, electric_only FROM segment_seed
+"""
+
+GOLD_CONTRACT_BY_DAY_SQL = (
+    _versions(
+        f"SELECT {_CONTRACT_COLUMNS} FROM contract_feed WHERE meta_is_last_move = 'Y'",
+        "contract_code",
+        _DAY.format("meta_load_ts"),
+    )
+    + f"""
+SELECT {_CONTRACT_COLUMNS}, first_t AS meta_created_at,
+       CASE WHEN _t = first_t THEN NULL ELSE _t END AS meta_updated_at
+FROM vn WHERE next_t IS NULL
+"""
+)
+
+GOLD_CONTRACT_FROM_HISTORY_SQL = (
+    _versions(f"SELECT {_CONTRACT_COLUMNS} FROM contract_feed", "contract_code", "meta_load_ts")
+    + f"""
+SELECT {_CONTRACT_COLUMNS}, TIMESTAMP '2025-01-31 00:00:00' AS meta_created_at,
+       CAST(NULL AS TIMESTAMP) AS meta_updated_at
+FROM vn WHERE next_t IS NULL
+"""
+)

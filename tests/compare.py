@@ -22,9 +22,9 @@ def norm(v):
     if isinstance(v, decimal.Decimal):
         return round(float(v), 9)
     if isinstance(v, dict):
-        return tuple((k, norm(x)) for k, x in v.items())
+        return tuple(sorted(((k, norm(x)) for k, x in v.items()), key=repr))
     if hasattr(v, "asDict"):
-        return tuple((k, norm(x)) for k, x in v.asDict(recursive=False).items())
+        return norm(v.asDict(recursive=False))
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, dt.datetime):

@@ -26,6 +26,19 @@ CASES = {
     "dimension_integrity": (fleet.history_integrity_check, fleet_sql.DIMENSION_INTEGRITY_SQL),
     "key_conflicts": (fleet.vehicle_key_conflicts, fleet_sql.VEHICLE_KEY_CONFLICTS_SQL),
     "batch_changes": (fleet.vehicle_batch_changes, fleet_sql.VEHICLE_BATCH_CHANGES_SQL),
+    "vehicle_history": (fleet.vehicle_history_job, fleet_sql.VEHICLE_HISTORY_SQL),
+    "vehicle_half_open": (fleet.scd2_half_open, fleet_sql.VEHICLE_HALF_OPEN_HISTORY_SQL),
+    "contract_history": (fleet.contract_history_job, fleet_sql.CONTRACT_HISTORY_SQL),
+    "vehicle_latest": (fleet.vehicle_latest_job, fleet_sql.VEHICLE_LATEST_SQL),
+    "trip_latest": (fleet.trip_latest_job, fleet_sql.TRIP_LATEST_SQL),
+    "contract_gold": (fleet.contract_gold_job, fleet_sql.CONTRACT_GOLD_SQL),
+    "trip_append": (fleet.trip_append_job, fleet_sql.TRIP_APPEND_SQL),
+    "vehicle_state_as_of": (fleet.vehicle_state_as_of, fleet_sql.VEHICLE_STATE_AS_OF_SQL),
+    "segment_lookup": (fleet.segment_seed_job, fleet_sql.SEGMENT_LOOKUP_SQL),
+    "gold_from_history": (fleet.contract_history_to_gold, fleet_sql.GOLD_CONTRACT_FROM_HISTORY_SQL),
+    "vehicle_history_stream": (fleet.vehicle_history_stream, fleet_sql.VEHICLE_HISTORY_SQL),
+    "contract_gold_stream": (fleet.contract_gold_stream, fleet_sql.CONTRACT_GOLD_SQL),
+    "trip_append_stream": (fleet.trip_append_stream, fleet_sql.TRIP_APPEND_SQL),
 }
 
 
