@@ -2,8 +2,9 @@
 
 Each runs over the fleet tables registered as views under their table names.  They are written
 independently of the Spark code: correlated ``EXISTS`` where Spark uses semi joins, windows
-where it joins group statistics back, and a self-join of interval pairs where it sweeps end
-points.  Parameters are those of ``fleet``.
+where it joins group statistics back, a self-join of interval pairs where it sweeps end points,
+correlated look-ups of each key's earlier rows where the history loads use windows, and a
+recursive fold over the loads for the soft-delete history.  Parameters are those of ``fleet``.
 """
 
 CONTRACT_LAST_MOVE_DUPLICATES_SQL = """
@@ -333,3 +334,98 @@ SELECT {_CONTRACT_COLUMNS}, TIMESTAMP '2025-01-31 00:00:00' AS meta_created_at,
 FROM vn WHERE next_t IS NULL
 """
 )
+
+
+def _soft_delete(now: str | None, delete_end: str, reopen: bool) -> str:
+    """The soft-delete history as a fold over the loads: a recursive CTE carries each key's state.
+
+    ``st`` holds, per key and load number, the key's status after that load (``none``, ``live``
+    or ``deleted``), the hash and processing time of its newest version, and what the load did
+    (``insert``, ``change``, ``reopen``, ``delete`` or nothing).  Versions start at the loads that
+    inserted, changed or reopened the key, and end at the key's next such event or delete.
+    """
+    now_of = "cal._t" if now is None else f"TIMESTAMP '{now}'"
+    reopened = "TRUE" if reopen else "FALSE"
+    return f"""
+WITH RECURSIVE d AS (SELECT DISTINCT {_VEHICLE_COLUMNS} FROM vehicle_feed),
+cal AS (SELECT t AS _t, row_number() OVER (ORDER BY t) AS seq FROM (SELECT DISTINCT meta_load_ts AS t FROM d)),
+g AS (
+  SELECT vehicle_code, meta_load_ts, count(*) AS n, min(meta_row_hash) AS h
+  FROM d WHERE vehicle_code IS NOT NULL GROUP BY 1, 2),
+ev AS (
+  SELECT g.vehicle_code, cal.seq, g.n > 1 AS conflict, CASE WHEN g.n = 1 THEN g.h END AS h
+  FROM g JOIN cal ON cal._t = g.meta_load_ts),
+st AS (
+  SELECT vehicle_code, CAST(0 AS BIGINT) AS seq, 'none' AS status, CAST(NULL AS VARCHAR) AS h,
+         CAST(NULL AS TIMESTAMP) AS ex, 'nothing' AS event
+  FROM (SELECT DISTINCT vehicle_code FROM ev)
+  UNION ALL
+  SELECT s.vehicle_code, cal.seq,
+    CASE
+      WHEN s.status = 'none' AND e.seq IS NOT NULL AND NOT e.conflict THEN 'live'
+      WHEN s.status = 'live' AND e.seq IS NULL AND s.ex < cal._t THEN 'deleted'
+      WHEN s.status = 'deleted' AND {reopened} AND e.seq IS NOT NULL AND NOT e.conflict THEN 'live'
+      ELSE s.status END,
+    CASE
+      WHEN s.status = 'none' AND e.seq IS NOT NULL AND NOT e.conflict THEN e.h
+      WHEN s.status = 'live' AND e.seq IS NOT NULL AND NOT e.conflict
+           AND s.h IS NOT NULL AND e.h IS NOT NULL AND s.h <> e.h THEN e.h
+      WHEN s.status = 'deleted' AND {reopened} AND e.seq IS NOT NULL AND NOT e.conflict THEN e.h
+      ELSE s.h END,
+    CASE
+      WHEN s.status = 'none' AND e.seq IS NOT NULL AND NOT e.conflict THEN {now_of}
+      WHEN s.status = 'live' AND e.seq IS NOT NULL AND NOT e.conflict
+           AND s.h IS NOT NULL AND e.h IS NOT NULL AND s.h <> e.h THEN {now_of}
+      WHEN s.status = 'live' AND e.seq IS NULL AND s.ex < cal._t THEN {now_of}
+      WHEN s.status = 'deleted' AND {reopened} AND e.seq IS NOT NULL AND NOT e.conflict THEN {now_of}
+      ELSE s.ex END,
+    CASE
+      WHEN s.status = 'none' AND e.seq IS NOT NULL AND NOT e.conflict THEN 'insert'
+      WHEN s.status = 'live' AND e.seq IS NOT NULL AND NOT e.conflict
+           AND s.h IS NOT NULL AND e.h IS NOT NULL AND s.h <> e.h THEN 'change'
+      WHEN s.status = 'live' AND e.seq IS NULL AND s.ex < cal._t THEN 'delete'
+      WHEN s.status = 'deleted' AND {reopened} AND e.seq IS NOT NULL AND NOT e.conflict THEN 'reopen'
+      ELSE 'nothing' END
+  FROM st s
+  JOIN cal ON cal.seq = s.seq + 1
+  LEFT JOIN ev e ON e.vehicle_code = s.vehicle_code AND e.seq = cal.seq),
+starts AS (SELECT s.vehicle_code, s.seq, s.ex FROM st s WHERE s.event IN ('insert', 'change', 'reopen')),
+ends AS (
+  SELECT v.vehicle_code, v.seq, v.ex,
+    (SELECT min(s2.seq) FROM st s2 WHERE s2.vehicle_code = v.vehicle_code AND s2.seq > v.seq
+       AND s2.event IN ('change', 'reopen', 'delete')) AS end_seq
+  FROM starts v),
+versions AS (
+  SELECT e.vehicle_code, e.seq, e.ex, s2.event AS end_event, s2.ex AS end_ex, c2._t AS end_t,
+    EXISTS (SELECT 1 FROM st s3 WHERE s3.vehicle_code = e.vehicle_code AND s3.seq > e.end_seq
+              AND s3.event = 'reopen') AS reopened_later
+  FROM ends e
+  LEFT JOIN st s2 ON s2.vehicle_code = e.vehicle_code AND s2.seq = e.end_seq
+  LEFT JOIN cal c2 ON c2.seq = e.end_seq)
+SELECT {_VEHICLE_COLUMNS.replace('vehicle_code,', 'r.vehicle_code,', 1)},
+  CASE WHEN v.end_event = 'delete' THEN v.end_ex ELSE v.ex END AS meta_exec_date,
+  c._t AS meta_valid_from,
+  CASE WHEN v.end_event IS NULL THEN {_OPEN}
+       WHEN v.end_event = 'delete' THEN {delete_end.format('v.end_t')}
+       ELSE v.end_t - INTERVAL 1 MILLISECOND END AS meta_valid_to,
+  CAST(CASE WHEN v.end_event IN ('change', 'reopen') THEN 0
+            WHEN v.end_event = 'delete' AND v.reopened_later THEN 0 ELSE 1 END AS INTEGER) AS meta_is_current
+FROM versions v
+JOIN cal c ON c.seq = v.seq
+JOIN d r ON r.vehicle_code = v.vehicle_code AND r.meta_load_ts = c._t
+UNION ALL
+SELECT {_VEHICLE_COLUMNS}, {now_of.replace('cal._t', 'meta_load_ts')}, meta_load_ts, {_OPEN}, CAST(1 AS INTEGER)
+FROM d WHERE vehicle_code IS NULL
+"""
+
+
+VEHICLE_SOFT_DELETE_SQL = _soft_delete(None, "{} - INTERVAL 1 MILLISECOND", reopen=False)
+VEHICLE_SOFT_DELETE_DAY_BEFORE_SQL = _soft_delete(None, "{} - INTERVAL 1 DAY", reopen=False)
+VEHICLE_SOFT_DELETE_REOPEN_SQL = _soft_delete(None, "{} - INTERVAL 1 MILLISECOND", reopen=True)
+VEHICLE_SOFT_DELETE_BACKFILL_SQL = _soft_delete("2030-01-01 00:00:00", "{} - INTERVAL 1 MILLISECOND", reopen=False)
+
+LIVE_VEHICLES_SQL = f"""
+SELECT {_VEHICLE_COLUMNS}, meta_valid_from
+FROM ({VEHICLE_SOFT_DELETE_SQL})
+WHERE vehicle_code IS NOT NULL AND meta_is_current = 1 AND meta_valid_to = {_OPEN}
+"""

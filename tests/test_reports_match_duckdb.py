@@ -39,6 +39,11 @@ CASES = {
     "vehicle_history_stream": (fleet.vehicle_history_stream, fleet_sql.VEHICLE_HISTORY_SQL),
     "contract_gold_stream": (fleet.contract_gold_stream, fleet_sql.CONTRACT_GOLD_SQL),
     "trip_append_stream": (fleet.trip_append_stream, fleet_sql.TRIP_APPEND_SQL),
+    "soft_delete": (fleet.vehicle_history_soft_delete_job, fleet_sql.VEHICLE_SOFT_DELETE_SQL),
+    "soft_delete_day_before": (fleet.scd2_soft_delete_day_before, fleet_sql.VEHICLE_SOFT_DELETE_DAY_BEFORE_SQL),
+    "soft_delete_reopen": (fleet.scd2_soft_delete_reopen, fleet_sql.VEHICLE_SOFT_DELETE_REOPEN_SQL),
+    "soft_delete_backfill": (fleet.scd2_soft_delete_guard, fleet_sql.VEHICLE_SOFT_DELETE_BACKFILL_SQL),
+    "live_vehicles": (fleet.live_vehicles, fleet_sql.LIVE_VEHICLES_SQL),
 }
 
 
