@@ -429,3 +429,15 @@ SELECT {_VEHICLE_COLUMNS}, meta_valid_from
 FROM ({VEHICLE_SOFT_DELETE_SQL})
 WHERE vehicle_code IS NOT NULL AND meta_is_current = 1 AND meta_valid_to = {_OPEN}
 """
+
+RUN_SUMMARY_SQL = """
+WITH r AS (
+  SELECT * FROM (SELECT DISTINCT * FROM run_log)
+  QUALIFY row_number() OVER (PARTITION BY run_id, stage, model ORDER BY logged_at DESC, elapsed DESC) = 1)
+SELECT run_id, stage, max(run_date) AS run_date,
+  map_from_entries(coalesce(list({'k': model, 'v': elapsed}) FILTER (WHERE status = 'success'), [])) AS successful,
+  coalesce(list_sort(list(DISTINCT model) FILTER (WHERE status <> 'success')), []) AS failed_models,
+  map_from_entries(coalesce(list({'k': model, 'v': substr(message, 1, 200)})
+    FILTER (WHERE status <> 'success' AND message IS NOT NULL AND length(message) > 0), [])) AS errors
+FROM r GROUP BY run_id, stage
+"""

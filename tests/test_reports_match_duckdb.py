@@ -44,6 +44,7 @@ CASES = {
     "soft_delete_reopen": (fleet.scd2_soft_delete_reopen, fleet_sql.VEHICLE_SOFT_DELETE_REOPEN_SQL),
     "soft_delete_backfill": (fleet.scd2_soft_delete_guard, fleet_sql.VEHICLE_SOFT_DELETE_BACKFILL_SQL),
     "live_vehicles": (fleet.live_vehicles, fleet_sql.LIVE_VEHICLES_SQL),
+    "run_summary": (fleet.summarised_runs, fleet_sql.RUN_SUMMARY_SQL),
 }
 
 
