@@ -441,3 +441,29 @@ SELECT run_id, stage, max(run_date) AS run_date,
     FILTER (WHERE status <> 'success' AND message IS NOT NULL AND length(message) > 0), [])) AS errors
 FROM r GROUP BY run_id, stage
 """
+
+_GATE_CHECKS = {
+    "one_active_record": CONTRACT_LAST_MOVE_DUPLICATES_SQL,
+    "electric_fuel_violations": ELECTRIC_FUEL_VIOLATIONS_SQL,
+    "km_limit_non_electric": KM_LIMIT_NON_ELECTRIC_SQL,
+    "km_limit_electric": KM_LIMIT_ELECTRIC_SQL,
+    "vehicle_contract_count_check": VEHICLE_CONTRACT_COUNT_SQL,
+    "lease_coverage_check": LEASE_COVERAGE_SQL,
+    "consumption_outliers": CONSUMPTION_OUTLIERS_SQL,
+}
+
+FLEET_QUALITY_GATE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS check_name, CAST(count(*) AS BIGINT) AS violations,
+       CASE WHEN count(*) = 0 THEN 'pass' ELSE 'fail' END AS status,
+       FALSE AS blocking, FALSE AS stops_job
+FROM ({sql})"""
+    for name, sql in _GATE_CHECKS.items()
+)
+
+VEHICLE_SNAPSHOT_SQL = f"""
+SELECT {_VEHICLE_COLUMNS}, meta_load_ts AS meta_exec_date,
+       CAST(CASE WHEN meta_load_ts = (SELECT max(meta_load_ts) FROM vehicle_feed) THEN 1 ELSE 0 END AS INTEGER)
+         AS meta_is_current,
+       meta_load_ts AS meta_created_at
+FROM vehicle_feed
+"""

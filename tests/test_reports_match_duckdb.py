@@ -45,6 +45,7 @@ CASES = {
     "soft_delete_backfill": (fleet.scd2_soft_delete_guard, fleet_sql.VEHICLE_SOFT_DELETE_BACKFILL_SQL),
     "live_vehicles": (fleet.live_vehicles, fleet_sql.LIVE_VEHICLES_SQL),
     "run_summary": (fleet.summarised_runs, fleet_sql.RUN_SUMMARY_SQL),
+    "quality_gate": (fleet.fleet_quality_gate, fleet_sql.FLEET_QUALITY_GATE_SQL),
 }
 
 
