@@ -49,6 +49,7 @@ from tablehistory.operators.versions import (
     TROW,
     accepted_versions,
     seed_rows,
+    split_touched,
 )
 
 MODES = ("day", "millis", "half_open")
@@ -130,8 +131,9 @@ def scd2_merge(
         raise ValueError(f"target lacks columns {missing}")
     target = target.select(*out_cols)
     live = (F.col(IS_CURRENT) == 1) & ~any_null(keys)
-    seeds = seed_rows(target.where(live), keys, hash_column)
-    passthrough = target.where(~live)
+    touched, untouched = split_touched(target.where(live), loads)
+    seeds = seed_rows(touched, keys, hash_column)
+    passthrough = target.where(~live).unionByName(untouched)
 
     versions = accepted_versions(loads, seeds, hash_column)
     has_next = F.col(NEXT_T).isNotNull()

@@ -25,7 +25,15 @@ from tablehistory.functions.columns import (
 from tablehistory.functions.keys import business_key
 from tablehistory.operators.history import empty_target
 from tablehistory.operators.loads import NOW, ROW, prepare_loads
-from tablehistory.operators.versions import FIRST, NEXT_T, SEED, TROW, accepted_versions, seed_rows
+from tablehistory.operators.versions import (
+    FIRST,
+    NEXT_T,
+    SEED,
+    TROW,
+    accepted_versions,
+    seed_rows,
+    split_touched,
+)
 
 LAST_MOVE_FLAG = "Y"
 
@@ -61,8 +69,9 @@ def scd1_upsert(
         target = empty_target(bronze, out_cols, {surrogate_key: "bigint"} if surrogate_key else None)
     target = target.select(*out_cols)
     matchable = ~any_null(keys)
-    seeds = seed_rows(target.where(matchable), keys, hash_column)
-    passthrough = target.where(~matchable)
+    touched, untouched = split_touched(target.where(matchable), loads)
+    seeds = seed_rows(touched, keys, hash_column)
+    passthrough = target.where(~matchable).unionByName(untouched)
 
     last = accepted_versions(loads, seeds, hash_column).where(F.col(NEXT_T).isNull())
 
@@ -117,8 +126,9 @@ def gold_upsert(
     if target is None:
         target = empty_target(source, out_cols, {CREATED_AT: "timestamp_ntz", UPDATED_AT: "timestamp_ntz"})
     target = target.select(*out_cols)
-    seeds = seed_rows(target.where(~any_null(keys)), keys, hash_column)
-    passthrough = target.where(any_null(keys))
+    touched, untouched = split_touched(target.where(~any_null(keys)), loads)
+    seeds = seed_rows(touched, keys, hash_column)
+    passthrough = target.where(any_null(keys)).unionByName(untouched)
 
     versions = accepted_versions(loads, seeds, hash_column)
     w = Window.partitionBy(*keys).orderBy(F.col("_ord").asc_nulls_first())
