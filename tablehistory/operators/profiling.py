@@ -85,3 +85,35 @@ def live_rows(history: DataFrame, keys: Sequence[str] | str) -> DataFrame:
     for k in keys:
         cond = cond & F.col(k).isNotNull()
     return history.where(cond)
+
+
+def daily_usage(
+    trips: DataFrame,
+    *,
+    entity: str,
+    start: str,
+    distance: str,
+    status: str,
+    measures: Sequence[str] = (),
+    odometer: str | None = None,
+    excluded_status: Sequence[str] = ("cancelled",),
+) -> DataFrame:
+    """Per entity and day of ``start``: trips, distance and summed measures.
+
+    Trips whose status is in ``excluded_status`` are left out.  Negative distances are not added
+    and are counted in ``negative_distance_trips`` instead.  Every figure is a partial aggregate,
+    so an entity with a large share of all trips (a pool vehicle) is combined map-side before
+    the shuffle.
+    """
+    kept = trips.where(~F.col(status).isin(list(excluded_status)) & F.col(start).isNotNull())
+    good = F.col(distance) >= 0
+    aggs = [
+        F.count(F.lit(1)).alias("trips"),
+        F.coalesce(F.sum(F.when(good, F.col(distance))), F.lit(0.0)).alias("km"),
+        *[F.sum(F.col(m)).alias(m) for m in measures],
+        F.count_if(F.col(status) == F.lit("in_progress")).alias("in_progress_trips"),
+        F.count_if(~good).alias("negative_distance_trips"),
+    ]
+    if odometer:
+        aggs.append(F.max(F.col(odometer)).alias("max_odometer_km"))
+    return kept.groupBy(F.col(entity), F.to_date(start).alias("usage_date")).agg(*aggs)

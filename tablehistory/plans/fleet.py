@@ -613,3 +613,22 @@ def trip_append_stream(spark: SparkSession, folder: str) -> DataFrame:
     return stream_append(
         spark, folder, schemas.TRIP_FEED, target, checkpoint, time_column=LOAD_TS, file_glob="trip_feed.parquet"
     )
+
+
+# ---- gold facts -------------------------------------------------------------------------------
+
+
+def vehicle_daily_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily usage per vehicle from the latest state of each trip (re-sends replaced, repeats once)."""
+    from tablehistory.operators.profiling import daily_usage
+
+    latest = scd1_upsert(None, trip_feed(spark, folder), TRIP_KEY, time_column=LOAD_TS)
+    return daily_usage(
+        latest,
+        entity=VEHICLE_KEY,
+        start="trip_start",
+        distance="distance_km",
+        status="trip_status",
+        measures=["fuel_l", "energy_kwh"],
+        odometer="odometer_end_km",
+    )

@@ -467,3 +467,15 @@ SELECT {_VEHICLE_COLUMNS}, meta_load_ts AS meta_exec_date,
        meta_load_ts AS meta_created_at
 FROM vehicle_feed
 """
+
+VEHICLE_DAILY_USAGE_SQL = f"""
+SELECT vehicle_code, CAST(trip_start AS DATE) AS usage_date, count(*) AS trips,
+       coalesce(sum(distance_km) FILTER (WHERE distance_km >= 0), 0.0) AS km,
+       sum(fuel_l) AS fuel_l, sum(energy_kwh) AS energy_kwh,
+       count(*) FILTER (WHERE trip_status = 'in_progress') AS in_progress_trips,
+       count(*) FILTER (WHERE distance_km < 0) AS negative_distance_trips,
+       max(odometer_end_km) AS max_odometer_km
+FROM ({TRIP_LATEST_SQL})
+WHERE trip_status <> 'cancelled' AND trip_start IS NOT NULL
+GROUP BY 1, 2
+"""

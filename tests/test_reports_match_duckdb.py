@@ -46,6 +46,7 @@ CASES = {
     "live_vehicles": (fleet.live_vehicles, fleet_sql.LIVE_VEHICLES_SQL),
     "run_summary": (fleet.summarised_runs, fleet_sql.RUN_SUMMARY_SQL),
     "quality_gate": (fleet.fleet_quality_gate, fleet_sql.FLEET_QUALITY_GATE_SQL),
+    "vehicle_daily_usage": (fleet.vehicle_daily_usage, fleet_sql.VEHICLE_DAILY_USAGE_SQL),
 }
 
 
