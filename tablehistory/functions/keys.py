@@ -32,14 +32,15 @@ def business_key(keys: Sequence[str]) -> Column:
     return F.xxhash64(business_key_text(keys))
 
 
+def timestamp_text(ts: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` of a ``timestamp_ntz``, without going through any time zone."""
+    return F.substring(ts.cast("string"), 1, 19)
+
+
 def version_key(keys: Sequence[str], valid_from: Column | str) -> Column:
     """Surrogate key of one version: the business key text, ``|`` and the validity start."""
     vf = F.col(valid_from) if isinstance(valid_from, str) else valid_from
-    text = F.concat(
-        F.coalesce(business_key_text(keys), F.lit("")),
-        F.lit("|"),
-        F.date_format(vf, "yyyy-MM-dd HH:mm:ss"),
-    )
+    text = F.concat(F.coalesce(business_key_text(keys), F.lit("")), F.lit("|"), timestamp_text(vf))
     return F.xxhash64(text)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablehistory.functions.columns import date_literal, ts_literal
+from tablehistory.functions.keys import timestamp_text
 
 EMPTY_MARK = "1900-01-01 00:00:00"  # the mark of an empty silver table
 SUCCESS = "success"
@@ -52,7 +53,7 @@ def pending_batches(
     loads = loads.distinct()
     return loads.select(
         F.row_number().over(Window.orderBy("_t")).cast("int").alias("seq"),
-        F.date_format("_t", "yyyy-MM-dd HH:mm:ss").alias("load_ts"),
+        timestamp_text(F.col("_t")).alias("load_ts"),
     )
 
 

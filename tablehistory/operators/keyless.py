@@ -26,7 +26,7 @@ from tablehistory.functions.columns import (
     minus_days,
     open_end,
 )
-from tablehistory.functions.keys import content_key, load_key
+from tablehistory.functions.keys import content_key, load_key, timestamp_text
 from tablehistory.operators.history import empty_target
 from tablehistory.operators.loads import LOAD, NOW, load_id, now_column
 
@@ -203,8 +203,8 @@ def scd2_load_keyed(
     )
     stamps = [
         F.col(EXEC_DATE),
-        F.date_format(F.col(VALID_FROM), "yyyy-MM-dd HH:mm:ss"),
-        F.date_format(F.col(VALID_TO), "yyyy-MM-dd HH:mm:ss"),
+        timestamp_text(F.col(VALID_FROM)),
+        timestamp_text(F.col(VALID_TO)),
         F.col(IS_CURRENT),
     ]
     stamped = stamped.withColumn(key_column, load_key(cols, stamps))

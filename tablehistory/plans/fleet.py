@@ -39,7 +39,7 @@ from tablehistory.operators.history import scd2_merge
 from tablehistory.operators.keyless import append_batch, scd2_content_keyed, scd2_load_keyed, snapshot_replace
 from tablehistory.operators.latest import gold_upsert, scd1_upsert
 from tablehistory.operators.loads import key_conflicts
-from tablehistory.operators.profiling import batch_change_summary, live_rows, state_as_of
+from tablehistory.operators.profiling import batch_change_summary, daily_usage, live_rows, state_as_of
 from tablehistory.operators.softdelete import scd2_soft_delete
 from tablehistory.plans.jobs import catch_up
 from tablehistory.sources import schemas
@@ -47,11 +47,15 @@ from tablehistory.sources.tables import (
     describe_table,
     fresh_folder,
     init_table,
+    load_seed,
     publish,
     read_declared,
     read_published,
+    read_state,
+    states,
     table_descriptor,
 )
+from tablehistory.streaming.stream_load import stream_append, stream_catch_up
 
 log = logging.getLogger(__name__)
 
@@ -256,8 +260,6 @@ def contract_history_to_gold(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_seed_job(spark: SparkSession, folder: str) -> DataFrame:
     """The segment lookup loaded from its seed with the declared schema; the table is replaced whole."""
-    from tablehistory.sources.tables import load_seed
-
     valid, rejected = load_seed(spark, f"{folder}/segment_seed.parquet", schemas.SEGMENT_SEED)
     root = f"{fresh_folder(spark, 'segment_lookup')}/segment_lookup"
     publish(spark, valid, root, "seed")
@@ -331,8 +333,6 @@ def publish_load_output(spark: SparkSession, folder: str) -> DataFrame:
         catch_up(spark, bronze, root, load, time_column=LOAD_TS, name="silver_vehicle",
                  description=schemas.TABLE_DESCRIPTIONS["silver_vehicle"], loads_per_commit=8,
                  closed=superseded())
-    from tablehistory.sources.tables import read_state, states
-
     parts = []
     for number, state_id, _ in states(spark, root):
         parts.append(
@@ -556,8 +556,6 @@ def _stream_roots(spark: SparkSession, name: str) -> tuple[str, str]:
 
 def vehicle_history_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The day-granular vehicle history kept up to date from the vehicle feed read as a stream."""
-    from tablehistory.streaming.stream_load import stream_catch_up
-
     target, checkpoint = _stream_roots(spark, "silver_vehicle")
 
     def load(t, batch):
@@ -573,8 +571,6 @@ def vehicle_history_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def vehicle_soft_delete_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Vehicle history with soft deletes from full snapshots arriving as a stream."""
-    from tablehistory.streaming.stream_load import stream_catch_up
-
     target, checkpoint = _stream_roots(spark, "silver_vehicle_soft_delete")
 
     def load(t, batch):
@@ -591,8 +587,6 @@ def vehicle_soft_delete_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def contract_gold_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The gold contract table kept up to date from the contract feed read as a stream."""
-    from tablehistory.streaming.stream_load import stream_catch_up
-
     target, checkpoint = _stream_roots(spark, "gold_contract")
 
     def load(t, batch):
@@ -607,8 +601,6 @@ def contract_gold_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def trip_append_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Trips appended to the silver trip table as they arrive, exactly once per row."""
-    from tablehistory.streaming.stream_load import stream_append
-
     target, checkpoint = _stream_roots(spark, "silver_trip")
     return stream_append(
         spark, folder, schemas.TRIP_FEED, target, checkpoint, time_column=LOAD_TS, file_glob="trip_feed.parquet"
@@ -620,8 +612,6 @@ def trip_append_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def vehicle_daily_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Daily usage per vehicle from the latest state of each trip (re-sends replaced, repeats once)."""
-    from tablehistory.operators.profiling import daily_usage
-
     latest = scd1_upsert(None, trip_feed(spark, folder), TRIP_KEY, time_column=LOAD_TS)
     return daily_usage(
         latest,
