@@ -150,6 +150,15 @@ def _is_split(spark: SparkSession, state_path: str) -> bool:
     return exists(spark, _schema_file(state_path))
 
 
+def _base_file(state_path: str) -> str:
+    return f"{state_path}.base"
+
+
+def _is_base(spark: SparkSession, state_path: str) -> bool:
+    """A state that holds the whole table by itself: unsplit, or written by ``compact``."""
+    return not _is_split(spark, state_path) or exists(spark, _base_file(state_path))
+
+
 def _read_parts(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:
     present = [p for p in paths if exists(spark, p)]
     if not present:
@@ -172,7 +181,8 @@ def read_state(spark: SparkSession, root: str, number: int | None = None, *, par
     schema = T.StructType.fromJson(json.loads(read_text(spark, _schema_file(newest))))
     paths = [f"{newest}/{CLOSED_PART}=false"]
     if part == "all":
-        paths += [f"{path}/{CLOSED_PART}=true" for _, _, path in done if _is_split(spark, path)]
+        start = max((i for i, (_, _, path) in enumerate(done) if _is_base(spark, path)), default=0)
+        paths += [f"{path}/{CLOSED_PART}=true" for _, _, path in done[start:] if _is_split(spark, path)]
     return _read_parts(spark, paths, schema)
 
 
@@ -218,6 +228,26 @@ def publish(
     return path
 
 
+def compact(spark: SparkSession, root: str, closed: Column, state_id: str = "compacted") -> str | None:
+    """Rewrite a split table's closed parts into one, as a new state that readers start from.
+
+    The new state holds every row once (closed rows in its closed part, the open part copied),
+    so later reads skip the per-commit folders before it.  Older folders are left in place for
+    readers that still hold them; nothing is deleted.
+    """
+    done = states(spark, root)
+    if not done or not _is_split(spark, done[-1][2]):
+        return None
+    whole = read_state(spark, root)
+    number = done[-1][0] + 1
+    path = f"{root}/{STATE_PREFIX}{number:06d}-{_token(state_id)}-{uuid.uuid4().hex[:8]}"
+    write_text(spark, _base_file(path), "compacted")
+    write_text(spark, _schema_file(path), whole.schema.json())
+    flagged = whole.withColumn(CLOSED_PART, F.coalesce(closed.cast("boolean"), F.lit(False)))
+    flagged.write.mode("errorifexists").partitionBy(CLOSED_PART).parquet(path)
+    return path
+
+
 def init_table(
     spark: SparkSession,
     root: str,
