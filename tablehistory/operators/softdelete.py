@@ -91,12 +91,15 @@ def scd2_soft_delete(
     reopen_deleted: bool = False,
     hash_column: str = ROW_HASH,
     surrogate_key: str | None = None,
+    conflicts_count_as_present: bool = True,
 ) -> DataFrame:
     """Fold every snapshot in ``bronze`` into the history ``target``, oldest first, in one pass.
 
     ``truncate`` starts versions at midnight and closes changes at the previous midnight, as
     the day-granular history does; deletes always follow ``delete_close``.  ``now`` is the
     processing time (None: each load's own time).  ``target=None`` is an empty target.
+    ``conflicts_count_as_present=False`` treats a key whose rows conflict in a snapshot as
+    missing from it, so it can be deleted there.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     if delete_close not in DELETE_CLOSES:
@@ -144,6 +147,8 @@ def scd2_soft_delete(
         F.col(NOW).alias("_tnow"),
         ROW,
     )
+    if not conflicts_count_as_present:
+        events = events.where(F.col("_clean"))
     elements = events.unionByName(seeds, allowMissingColumns=True).withColumn(
         "_seed_live", F.coalesce("_seed_live", F.lit(False))
     )

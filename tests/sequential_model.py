@@ -108,11 +108,16 @@ def scd1(rows, columns, keys, time_column, now=None, hash_column="meta_row_hash"
     return target
 
 
-def soft_delete(rows, columns, keys, time_column, now=None, strategy="same_day", reopen=False, hash_column="meta_row_hash"):
+def soft_delete(
+    rows, columns, keys, time_column, now=None, strategy="same_day", reopen=False, hash_column="meta_row_hash",
+    conflicts_present=True,
+):
     target = []
     for lid, batch in split_loads(rows, columns, time_column):
         n = lid if now is None else now
         clean, present, nulls = clean_load(batch, keys)
+        if not conflicts_present:
+            present = set(clean)
         flag1 = {}
         for r in target:
             k = key_of(r, keys)

@@ -73,8 +73,11 @@ def test_latest_state_composite_key(feeds, scale):
         {"now": "2030-01-01 00:00:00"},
         {"now": "2025-01-10 12:00:00"},
         {"now": "2025-01-10 12:00:00", "reopen_deleted": True},
+        {"conflicts_count_as_present": False},
+        {"conflicts_count_as_present": False, "reopen_deleted": True},
     ],
-    ids=["same_day", "day_before", "reopen", "guard", "guard_midway", "guard_midway_reopen"],
+    ids=["same_day", "day_before", "reopen", "guard", "guard_midway", "guard_midway_reopen", "conflict_absent",
+         "conflict_absent_reopen"],
 )
 def test_soft_delete(feeds, scale, variant):
     df, rows = feeds[(scale, "vehicle_feed")]
@@ -88,6 +91,7 @@ def test_soft_delete(feeds, scale, variant):
         now=now,
         strategy=variant.get("delete_close", "same_day"),
         reopen=variant.get("reopen_deleted", False),
+        conflicts_present=variant.get("conflicts_count_as_present", True),
     )
     assert_same(result, expected)
 
