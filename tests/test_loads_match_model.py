@@ -154,3 +154,29 @@ def test_chunks_equal_one_pass(feeds, apply):
     folded = _fold(df, apply, 7)
     cols = one_pass.columns
     assert M.as_bag(rows_of(folded.select(*cols)), cols) == M.as_bag(rows_of(one_pass), cols)
+
+
+def test_a_hot_key_is_loaded_whole(spark):
+    """One key holds over a third of the rows: copies, conflicting rows and NULL hashes."""
+    loads = [dt.datetime(2025, 1, d, 6) for d in range(1, 9)]
+    rows = []
+    for i, t in enumerate(loads):
+        rows += [("hot", "a" if i % 3 else "b", t, "a" if i % 3 else "b")] * 40  # made-up copies of one row
+        if i == 4:
+            rows.append(("hot", "z", t, "z"))  # a second, different row: the key conflicts in this load
+        rows += [(f"k{j}", f"v{(i + j) % 2}", t, None if j == 3 else f"v{(i + j) % 2}") for j in range(6) if (i + j) % 4]
+        rows.append((None, "n", t, "n"))
+    df = spark.createDataFrame(rows, "code string, name string, meta_load_ts timestamp_ntz, meta_row_hash string")
+    model_rows = [dict(zip(df.columns, r)) for r in rows]
+    assert sum(1 for r in rows if r[0] == "hot") * 3 > len(rows)
+    assert_same(
+        scd2_merge(None, df, "code", time_column="meta_load_ts", mode="millis"),
+        M.scd2(model_rows, df.columns, ["code"], "meta_load_ts", mode="millis"),
+    )
+    assert_same(
+        scd2_soft_delete(None, df, "code", time_column="meta_load_ts", reopen_deleted=True),
+        M.soft_delete(model_rows, df.columns, ["code"], "meta_load_ts", reopen=True),
+    )
+    assert_same(scd1_upsert(None, df, "code", time_column="meta_load_ts"), M.scd1(model_rows, df.columns, ["code"], "meta_load_ts"))
+    content = scd2_content_keyed(None, df, time_column="meta_load_ts").drop("content_key")
+    assert_same(content, M.content_keyed(model_rows, df.columns, "meta_load_ts"))
