@@ -184,6 +184,9 @@ def scd2_soft_delete(
         .withColumnRenamed("_del_seq", "_del_now")
         .drop(LOAD, NOW)
     )
+    # While the target's own live row is still the key's version, its stored processing time
+    # decides the guard: the delete lands at the first absent load later than that time.
+    # Every other version was written by these loads, and lands where the calendar says.
     seed_still = F.col("_k_live") & (F.col("_changes0") == 0)
     k_seed = F.when(F.col("_nseq").isNotNull() & F.col("_k_after").isNotNull(), F.greatest(F.col("_nseq"), F.col("_k_after")))
     k_any = F.when(seed_still, k_seed).otherwise(F.col("_del_now"))
@@ -193,6 +196,9 @@ def scd2_soft_delete(
         return F.lit(handle_deletes) & k.isNotNull() & (F.col("_next_ord").isNull() | (k < F.col("_next_ord")))
 
     step = step.select("*", k_any.alias("_k_any"), due(k_any).alias("_due_any"), due(F.col("_del_now")).alias("_due_now"))
+    # The first delete ends the first segment; after it the target's row is gone, so later
+    # gaps use the calendar only.  A gap in a segment with no usable row deletes nothing, and
+    # only splits segments, which is harmless.
     first_due = F.min(F.when(F.col("_due_any"), F.col("_ord"))).over(whole)
     boundary = (F.col("_ord") == first_due) | ((F.col("_ord") > first_due) & F.col("_due_now"))
     del_seq = F.when(F.col("_ord") == first_due, F.col("_k_any")).otherwise(F.col("_del_now"))
