@@ -622,3 +622,25 @@ def vehicle_daily_usage(spark: SparkSession, folder: str) -> DataFrame:
         measures=["fuel_l", "energy_kwh"],
         odometer="odometer_end_km",
     )
+
+
+def vehicle_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """The gold vehicle dimension built from the day-granular vehicle history.
+
+    One row per version with a non-NULL code: its version surrogate key (business key text and
+    validity start), the business code, plate, segment, fuel type, brand, validity and a boolean
+    current flag, as the fleet checks read it.
+    """
+    history = vehicle_history_job(spark, folder)
+    versions = history.where(F.col(VEHICLE_KEY).isNotNull())
+    return versions.select(
+        version_key([VEHICLE_KEY], VALID_FROM).alias("suk_vehicle_key"),
+        F.col(VEHICLE_KEY).alias("buk_vehicle_code"),
+        "license_plate",
+        F.col("segment_code").alias("buk_segment_key"),
+        "fuel_type",
+        "brand",
+        VALID_FROM,
+        VALID_TO,
+        (F.col(IS_CURRENT) == 1).alias("meta_is_current"),
+    )

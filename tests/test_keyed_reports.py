@@ -69,3 +69,15 @@ def test_contract_latest_job(spark, testdata):
         assert r["business_key"] == signed64(business_text(r["contract_code"], r["vehicle_code"]))
     keys = [(r["contract_code"], r["vehicle_code"]) for r in out if r["contract_code"] is not None and r["vehicle_code"] is not None]
     assert len(keys) == len(set(keys))
+
+
+def test_vehicle_dimension_keeps_history_integrity(spark, testdata):
+    from tablehistory.operators import checks
+
+    dim = fleet.vehicle_dimension(spark, f"{testdata}/odd")
+    history = fleet.vehicle_history_job(spark, f"{testdata}/odd")
+    assert dim.count() == history.where("vehicle_code IS NOT NULL").count()
+    assert checks.dimension_integrity(dim).count() == 0
+    for r in dim.limit(20).collect():
+        text = r["buk_vehicle_code"].strip(" ").upper() + "|" + r["meta_valid_from"].strftime("%Y-%m-%d %H:%M:%S")
+        assert r["suk_vehicle_key"] == signed64(text)
