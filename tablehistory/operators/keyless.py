@@ -28,7 +28,7 @@ from tablehistory.functions.columns import (
 )
 from tablehistory.functions.keys import content_key, load_key, timestamp_text
 from tablehistory.operators.history import empty_target
-from tablehistory.operators.loads import LOAD, NOW, load_id, now_column
+from tablehistory.operators.loads import LOAD, NOW, bounded_broadcast, load_id, now_column
 
 TS = "timestamp_ntz"
 
@@ -61,6 +61,7 @@ def snapshot_replace(
         target = empty_target(bronze, out_cols, {CREATED_AT: TS, key_column: "bigint"})
     target = target.select(*out_cols)
     rows = _stamped(bronze, time_column, now)
+    # A global aggregate has exactly one row, so it is safe to broadcast.
     newest = rows.agg(F.max(LOAD).alias("_newest"))
     flagged = rows.join(F.broadcast(newest), F.col(LOAD) == F.col("_newest"), "left")
     added = flagged.select(
@@ -228,7 +229,7 @@ def scd2_load_keyed(
     if target is None:
         return added
     target = target.select(*out_cols)
-    loads_applied = F.broadcast(rows.select(F.col(LOAD).alias("_t")).distinct())
+    loads_applied = bounded_broadcast(rows.select(F.col(LOAD).alias("_t")).distinct())
     replayable = target.where(F.col(IS_CURRENT) == 1)
     if time_column in cols:
         replayable = replayable.join(loads_applied, F.col(time_column) == F.col("_t"), "left_semi")

@@ -47,7 +47,7 @@ from tablehistory.functions.columns import (
 )
 from tablehistory.functions.keys import version_key
 from tablehistory.operators.history import empty_target, history_columns
-from tablehistory.operators.loads import CONFLICT, LOAD, NOW, ROW, SEQ, prepare_loads
+from tablehistory.operators.loads import CONFLICT, LOAD, NOW, ROW, SEQ, bounded_broadcast, prepare_loads
 
 DELETE_CLOSES = ("same_day", "day_before")
 
@@ -122,9 +122,9 @@ def scd2_soft_delete(
         later = F.when(F.col(LOAD) > ts_literal(now), F.col(SEQ))
         onward = Window.orderBy(SEQ).rowsBetween(Window.currentRow, Window.unboundedFollowing)
         cal = calendar.select(SEQ, LOAD, NOW, F.min(later).over(onward).alias("_del_seq"))
-    cal = F.broadcast(cal)
+    cal = bounded_broadcast(cal)
 
-    after = F.broadcast(first_load_after(seeds_src, EXEC_DATE, calendar))
+    after = bounded_broadcast(first_load_after(seeds_src, EXEC_DATE, calendar))
     seeds = seeds_src.join(after, EXEC_DATE, "left").select(
         *keys,
         F.lit(0).alias("_ord"),
@@ -135,8 +135,7 @@ def scd2_soft_delete(
         F.col(hash_column).cast("string").alias("_hash"),
         F.struct(*[F.col(c) for c in out_cols]).alias("_trow"),
     )
-    # Every look-up below joins this same broadcast calendar, so Spark builds it once and
-    # reuses the broadcast.
+    # Every look-up below joins this same calendar, computed once as a small local table.
     events = loads.events.drop(NOW).join(cal, LOAD, "inner").select(
         *keys,
         F.col(SEQ).alias("_ord"),
