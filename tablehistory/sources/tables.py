@@ -69,22 +69,27 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     return bytes(data).decode("utf-8")
 
 
+WORK_ROOT_KEY = "tablehistory.work_root"
+
+
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for tables this library writes: ``spark.checkpoint.dir``.
+    """The shared folder for tables this library writes.
 
-    On a cluster it must be set to shared storage.  A local session without it gets a fresh
-    temporary folder, since there every task runs on this machine.
+    It is the session's ``spark.checkpoint.dir``, else the checkpoint folder set on the Spark
+    context, else ``tablehistory.work_root``.  On a cluster one of them must name shared
+    storage.  A local session with none of them gets a fresh temporary folder, since there
+    every task runs on this machine; it also becomes the context's checkpoint folder.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    folder = folder or spark.conf.get(WORK_ROOT_KEY, None)
     if not folder:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for the tables this job writes")
         import tempfile
 
         folder = tempfile.mkdtemp(prefix="tablehistory-")
-        spark.conf.set("spark.checkpoint.dir", folder)
         spark.sparkContext.setCheckpointDir(folder)
+        spark.conf.set(WORK_ROOT_KEY, folder)
     return folder.rstrip("/")
 
 
