@@ -131,17 +131,20 @@ def key_conflicts(
 
     Each output row carries ``count_column``, the number of distinct rows of its key in that
     load.  NULL keys never conflict.  Key text is compared exactly.
+
+    The conflicting ``(key, load)`` pairs come from the same partial min / max aggregate the
+    loads use, so the batch is shuffled once as one compact row per pair; only the rows of those
+    pairs are then fetched with a semi join (broadcast by adaptive execution when they are few)
+    and made distinct.
     """
     keys = list(keys)
     columns = list(bronze.columns)
-    distinct_rows = (
-        bronze.where(~any_null(keys) & F.col(time_column).isNotNull())
-        .distinct()
-        .withColumn(LOAD, load_id(time_column, by_day))
-    )
-    counts = (
-        distinct_rows.groupBy(*keys, LOAD)
-        .agg(F.count(F.lit(1)).alias(count_column))
-        .where(F.col(count_column) > 1)
+    conflicting = (
+        prepare_loads(bronze, keys, time_column, by_day=by_day)
+        .events.where(F.col(CONFLICT))
+        .select(*keys, LOAD)
     )
+    rows = bronze.where(~any_null(keys)).withColumn(LOAD, load_id(time_column, by_day)).where(F.col(LOAD).isNotNull())
+    distinct_rows = rows.join(conflicting, keys + [LOAD], "left_semi").distinct()
+    counts = distinct_rows.groupBy(*keys, LOAD).agg(F.count(F.lit(1)).alias(count_column))
     return distinct_rows.join(counts, keys + [LOAD], "inner").select(*columns, count_column)
