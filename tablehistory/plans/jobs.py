@@ -96,7 +96,8 @@ def catch_up(
             conflicts = key_conflicts(batch, conflict_keys, time_column, by_day=by_day)
             conflicts.write.mode("overwrite").parquet(f"{quarantine_root}/until-{_state_id(last)}")
         result = load(target, batch)
-        path = publish(spark, result, target_root, _state_id(last), closed=closed)
+        declared = target.schema if target is not None else None
+        path = publish(spark, result, target_root, _state_id(last), closed=closed, schema=declared)
         if path is None:
             log.info("%s: loads through %s already published", name, last)
         target = read_published(spark, target_root, part=part)

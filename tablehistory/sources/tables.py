@@ -200,6 +200,17 @@ def _token(state_id: str) -> str:
     return re.sub(r"[^0-9A-Za-z_.]+", "_", state_id)
 
 
+def schema_mismatch(actual: T.StructType, declared: T.StructType) -> list[str]:
+    """Differences in column names, order or types (nullability and descriptions aside)."""
+    got = [(f.name, f.dataType.simpleString()) for f in actual.fields]
+    want = [(f.name, f.dataType.simpleString()) for f in declared.fields]
+    if got == want:
+        return []
+    problems = [f"missing {n} {t}" for n, t in want if (n, t) not in got]
+    problems += [f"unexpected {n} {t}" for n, t in got if (n, t) not in want]
+    return problems or ["columns in another order"]
+
+
 def publish(
     spark: SparkSession,
     df: DataFrame,
@@ -208,13 +219,19 @@ def publish(
     *,
     descriptions: Mapping[str, str] | None = None,
     closed: Column | None = None,
+    schema: T.StructType | None = None,
 ) -> str | None:
     """Write ``df`` as the table's next state; skip when ``state_id`` is already complete.
 
     Returns the new state's path, or None when skipped.  The write is one Spark job, so every
     row of the state commits together.  With ``closed``, ``df`` must be the previous state's
     open part after the load, and rows where ``closed`` holds go to the append-only part.
+    ``schema`` is the table's declared schema; a result with other columns or types raises.
     """
+    if schema is not None:
+        problems = schema_mismatch(df.schema, schema)
+        if problems:
+            raise ValueError(f"result does not fit the table at {root}: {'; '.join(problems)}")
     token = _token(state_id)
     done = states(spark, root)
     if any(existing == token for _, existing, _ in done):

@@ -158,3 +158,13 @@ def test_stream_append_is_exactly_once_across_restarts(spark, testdata, scratch)
     out = stream_append(spark, f"{source}/*", schemas.TRIP_FEED, target, ckpt, time_column="meta_load_ts")
     assert out.count() == trips.count()
     assert out.where(F.col("meta_exec_date") != F.col("meta_load_ts")).count() == 0
+
+
+def test_a_result_that_does_not_fit_the_table_raises(spark, feed, scratch):
+    root = f"{scratch}/t"
+    run(spark, feed.where("meta_load_ts < '2025-01-05'"), root)
+    with pytest.raises(ValueError, match="does not fit"):
+        catch_up(
+            spark, feed, root, lambda t, b: history_load(t, b).drop("notes"), time_column="meta_load_ts",
+            name="silver_vehicle", description="vehicle history",
+        )
