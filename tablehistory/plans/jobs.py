@@ -23,7 +23,15 @@ from pyspark.sql import functions as F
 from tablehistory.functions.columns import midnight, ts_literal
 from tablehistory.operators.catchup import high_water_mark
 from tablehistory.operators.loads import key_conflicts
-from tablehistory.sources.tables import describe_table, publish, read_published, with_descriptions
+from tablehistory.sources.tables import (
+    describe_table,
+    publish,
+    published_mark,
+    read_published,
+    state_written,
+    with_descriptions,
+    write_mark,
+)
 
 log = logging.getLogger(__name__)
 
@@ -34,22 +42,29 @@ def _load_slot(time_column: str, by_day: bool):
     return midnight(time_column) if by_day else F.col(time_column)
 
 
+EMPTY_MARK = "1900-01-01 00:00:00"
+
+
 def pending_loads(
     bronze: DataFrame,
     target: DataFrame | None,
     time_column: str,
     *,
     by_day: bool = False,
+    mark=None,
+    mark_known: bool = False,
 ) -> list:
     """Pending load times (or days), oldest first, as Python values.
 
-    One value per load, so the list is as long as the load calendar, not the data.
+    The mark is the target's newest load time: ``mark`` when ``mark_known`` (None meaning an
+    empty target), else the maximum over ``target``.  One value per load comes back, so the
+    list is as long as the load calendar, not the data.
     """
     slot = _load_slot(time_column, by_day)
     rows = bronze.select(slot.alias("_slot")).where(F.col("_slot").isNotNull())
-    if target is not None:
-        mark = high_water_mark(target, time_column)
-        mark_slot = F.to_date(mark).cast("timestamp_ntz") if by_day else mark
+    if mark_known or target is not None:
+        value = ts_literal(mark if mark is not None else EMPTY_MARK) if mark_known else high_water_mark(target, time_column)
+        mark_slot = F.to_date(value).cast("timestamp_ntz") if by_day else value
         rows = rows.where(F.col("_slot") > mark_slot)
     return [r["_slot"] for r in rows.distinct().orderBy("_slot").collect()]
 
@@ -80,7 +95,11 @@ def catch_up(
     only reads the open part (see ``sources.tables``).
     """
     target = read_published(spark, target_root)
-    pending = pending_loads(bronze, target, time_column, by_day=by_day)
+    known, mark = published_mark(spark, target_root)
+    if not known and target is not None:
+        # A state without a recorded mark (written by hand, initialised or compacted): scan once.
+        mark = target.agg(F.max(time_column)).first()[0]
+    pending = pending_loads(bronze, None, time_column, by_day=by_day, mark=mark, mark_known=True)
     if not pending:
         log.info("%s: nothing pending", name)
         return target
@@ -100,6 +119,12 @@ def catch_up(
         path = publish(spark, result, target_root, _state_id(last), closed=closed, schema=declared)
         if path is None:
             log.info("%s: loads through %s already published", name, last)
+        else:
+            # Loads never remove rows, so the new mark is the larger of the old one and the
+            # newest load time among the rows this commit wrote; only they are scanned.
+            written = state_written(spark, path).agg(F.max(time_column)).first()[0]
+            mark = max([v for v in (mark, written) if v is not None], default=None)
+            write_mark(spark, path, mark)
         target = read_published(spark, target_root, part=part)
         log.info("%s: applied %d load(s) through %s", name, len(chunk), last)
     whole = read_published(spark, target_root)

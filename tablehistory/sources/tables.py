@@ -19,6 +19,7 @@ whole history again.
 
 from __future__ import annotations
 
+import datetime as _dt
 import json
 import re
 import uuid
@@ -191,6 +192,35 @@ def read_state(spark: SparkSession, root: str, number: int | None = None, *, par
     return _read_parts(spark, paths, schema)
 
 
+def _mark_file(state_path: str) -> str:
+    return f"{state_path}.mark"
+
+
+def write_mark(spark: SparkSession, state_path: str, value) -> None:
+    """Record a state's newest load time (None for an empty table) beside its folder."""
+    text = "" if value is None else value.strftime("%Y-%m-%d %H:%M:%S.%f")
+    write_text(spark, _mark_file(state_path), text)
+
+
+def state_written(spark: SparkSession, state_path: str) -> DataFrame:
+    """The rows one state folder itself holds (for a split table: its open and closed parts)."""
+    if not _is_split(spark, state_path):
+        return spark.read.parquet(state_path)
+    schema = T.StructType.fromJson(json.loads(read_text(spark, _schema_file(state_path))))
+    return _read_parts(spark, [f"{state_path}/{CLOSED_PART}=false", f"{state_path}/{CLOSED_PART}=true"], schema)
+
+
+def published_mark(spark: SparkSession, root: str):
+    """``(found, value)``: the newest complete state's recorded load time, if it has one."""
+    done = states(spark, root)
+    if not done:
+        return False, None
+    text = read_text(spark, _mark_file(done[-1][2]))
+    if text is None:
+        return False, None
+    return True, (_dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S.%f") if text else None)
+
+
 def read_published(spark: SparkSession, root: str, *, part: str = "all") -> DataFrame | None:
     """The newest complete state of a table, or None when it has none."""
     return read_state(spark, root, part=part)
@@ -263,10 +293,13 @@ def compact(spark: SparkSession, root: str, closed: Column, state_id: str = "com
     whole = read_state(spark, root)
     number = done[-1][0] + 1
     path = f"{root}/{STATE_PREFIX}{number:06d}-{_token(state_id)}-{uuid.uuid4().hex[:8]}"
+    found, mark = published_mark(spark, root)
     write_text(spark, _base_file(path), "compacted")
     write_text(spark, _schema_file(path), whole.schema.json())
     flagged = whole.withColumn(CLOSED_PART, F.coalesce(closed.cast("boolean"), F.lit(False)))
     flagged.write.mode("errorifexists").partitionBy(CLOSED_PART).parquet(path)
+    if found:
+        write_mark(spark, path, mark)
     return path
 
 

@@ -48,6 +48,9 @@ def test_restart_resumes_and_equals_an_uninterrupted_run(spark, feed, scratch, s
     resumed = run(spark, feed, f"{scratch}/resumed", loads_per_commit=5, closed=closed)
     assert bag(resumed) == bag(whole)
     assert len(states(spark, f"{scratch}/resumed")) > 2
+    from tablehistory.sources.tables import published_mark
+
+    assert published_mark(spark, f"{scratch}/resumed") == (True, resumed.agg(F.max("meta_load_ts")).first()[0])
     if split:
         open_part = read_published(spark, f"{scratch}/resumed", part="open")
         assert open_part.where("meta_is_current = 0").count() == 0
