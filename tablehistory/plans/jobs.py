@@ -24,7 +24,9 @@ from tablehistory.functions.columns import midnight, ts_literal
 from tablehistory.operators.catchup import high_water_mark
 from tablehistory.operators.loads import key_conflicts
 from tablehistory.sources.tables import (
+    compact,
     describe_table,
+    parts_since_base,
     publish,
     published_mark,
     read_published,
@@ -87,12 +89,14 @@ def catch_up(
     by_day: bool = False,
     loads_per_commit: int | None = None,
     closed: Column | None = None,
+    compact_every: int | None = None,
 ) -> DataFrame | None:
     """Run one catch-up of ``target_root`` from ``bronze``; return the newest published state.
 
     ``closed`` marks rows that a load never changes again (for example superseded versions);
     the table is then kept as append-only closed parts plus a rewritten open part, and the load
-    only reads the open part (see ``sources.tables``).
+    only reads the open part (see ``sources.tables``).  ``compact_every`` rewrites the closed
+    parts into one once that many commits have added parts since the last compaction.
     """
     target = read_published(spark, target_root)
     known, mark = published_mark(spark, target_root)
@@ -125,6 +129,8 @@ def catch_up(
             written = state_written(spark, path).agg(F.max(time_column)).first()[0]
             mark = max([v for v in (mark, written) if v is not None], default=None)
             write_mark(spark, path, mark)
+            if closed is not None and compact_every and parts_since_base(spark, target_root) >= compact_every:
+                compact(spark, target_root, closed)
         target = read_published(spark, target_root, part=part)
         log.info("%s: applied %d load(s) through %s", name, len(chunk), last)
     whole = read_published(spark, target_root)

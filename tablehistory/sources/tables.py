@@ -280,6 +280,13 @@ def publish(
     return path
 
 
+def parts_since_base(spark: SparkSession, root: str) -> int:
+    """How many states have been published since the newest one that holds the whole table."""
+    done = states(spark, root)
+    bases = [i for i, (_, _, path) in enumerate(done) if _is_base(spark, path)]
+    return len(done) - 1 - (bases[-1] if bases else -1)
+
+
 def compact(spark: SparkSession, root: str, closed: Column, state_id: str = "compacted") -> str | None:
     """Rewrite a split table's closed parts into one, as a new state that readers start from.
 
