@@ -99,9 +99,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
                     limit = max(np.partition(footrule, compared - 1)[compared - 1], least + CLOSE * 2 * (least + len(order)))
                     near = np.flatnonzero(footrule <= limit)
                     near = near[ids[near] != query]
-                    score = known[near] @ vector
-                    best = np.lexsort((ids[near], -score))[:k] if len(near) <= 4 * k else top(score, ids[near], k)
-                    rows.append((np.full(len(best), query), ids[near[best]], score[best]))
+                    rows.append((np.full(min(k, len(near)), query), *best(ids[near], known[near], vector, k)))
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*rows)], ["query_id", "vec_id", "score"])
 
         return vectors.mapInArrow(run, schema)
@@ -111,10 +109,19 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def top(score: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """Places of the ``k`` highest scores, ties to smaller ids."""
-    good = np.flatnonzero(score >= np.partition(score, len(score) - k)[len(score) - k])
-    return good[np.lexsort((ids[good], -score[good]))[:k]]
+def best(ids: np.ndarray, vectors: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and cosines of the ``k`` vectors nearest to a query, ties to smaller ids.
+
+    A matrix product may round equal vectors differently, so those near the top are summed again
+    row by row, which gives equal vectors equal cosines.
+    """
+    rough = vectors @ query
+    if len(ids) > k:
+        good = np.flatnonzero(rough >= np.partition(rough, len(rough) - k)[len(rough) - k] - 1e-9)
+        ids, vectors = ids[good], vectors[good]
+    score = (vectors * query).sum(1)
+    order = np.lexsort((ids, -score))[:k]
+    return ids[order], score[order]
 
 
 def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
