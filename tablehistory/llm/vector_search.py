@@ -28,6 +28,8 @@ QUERIES_AT_ONCE = 4096
 INDEXED, AT_LEAST = 8192, 256
 #: Vectors this near in footrule distance, as a share of the greatest one, are all compared, however many they are.
 CLOSE = 0.15
+#: The greatest cosine between two pivots.
+APART = 0.8
 
 USABLE = "vector is not null and exists(vector, x -> x <> 0) and forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
 
@@ -40,11 +42,20 @@ def matrix(column: pa.Array) -> np.ndarray:
 
 
 def choose_pivots(vectors: DataFrame, count: int) -> np.ndarray:
-    """Up to ``PIVOTS`` different vectors, chosen by hash from a sample of about four times as many."""
+    """Up to ``PIVOTS`` vectors from a sample of about four times as many, chosen by hash.
+
+    None is within ``APART`` of another, or a group of near copies would take many places in every order.
+    """
     share = 4 * PIVOTS / max(count, 1)
-    hashed = vectors.withColumn("hash", F.xxhash64("vector")).where(F.pmod("hash", F.lit(1_000_003)) < share * 1_000_003)
-    sample = hashed.groupBy("hash").agg(F.first("vector").alias("vector")).orderBy("hash").limit(PIVOTS)
-    return matrix(sample.toArrow()["vector"].combine_chunks())
+    hashed = vectors.withColumn("hash", F.xxhash64("vector")).where(F.pmod("hash", F.lit(1_000_003)) <= share * 1_000_003)
+    sample = matrix(hashed.groupBy("hash").agg(F.first("vector").alias("vector")).orderBy("hash").toArrow()["vector"].combine_chunks())
+    free = np.ones(len(sample), bool)
+    chosen = []
+    for i, vector in enumerate(sample):
+        if free[i] and len(chosen) < PIVOTS:
+            chosen.append(vector)
+            free &= sample @ vector < APART
+    return np.array(chosen)
 
 
 def pivot_order(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
