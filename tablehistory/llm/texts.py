@@ -26,6 +26,14 @@ def column(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts in one array, and the n + 1 offsets of the texts in it; null is empty."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
@@ -57,26 +65,29 @@ def with_text_columns(
     fields: list[T.StructField],
     make: Callable[[], Callable[..., list]],
     keep_text: bool = True,
+    inputs: list[str] | None = None,
 ) -> DataFrame:
     """Append columns computed from text columns; every row stays, in place.
 
     ``make`` runs once per task and returns the function from arrays of texts to one array per
     field.  A new column replaces an existing one of the same name.  ``keep_text=False`` leaves
     the texts themselves out of the result, so they are not sent back from the Python worker.
+    ``inputs`` names further columns that the function takes after the texts; they are left out too.
     """
     texts = [text_columns] if isinstance(text_columns, str) else list(text_columns)
-    new = {f.name.lower() for f in fields}
-    kept = [f for f in docs.schema.fields if f.name.lower() not in new and (keep_text or f.name not in texts)]
+    inputs = inputs or []
+    gone = {f.name.lower() for f in fields} | {x.lower() for x in inputs} | (set() if keep_text else {x.lower() for x in texts})
+    kept = [f for f in docs.schema.fields if f.name.lower() not in gone]
     schema = T.StructType([*kept, *fields])
     names = [f.name for f in schema.fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
         for batch in slices(batches, *texts):
-            arrays = [batch.column(f.name) for f in kept] + [pa.array(x) for x in compute(*map(batch.column, texts))]
+            arrays = [batch.column(f.name) for f in kept] + [pa.array(x) for x in compute(*map(batch.column, [*texts, *inputs]))]
             yield pa.RecordBatch.from_arrays(arrays, names)
 
-    needed = dict.fromkeys([*(f.name for f in kept), *texts])
+    needed = dict.fromkeys([*(f.name for f in kept), *texts, *inputs])
     return docs.select(*map(column, needed)).mapInArrow(run, schema)
 
 
