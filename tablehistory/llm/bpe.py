@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tablehistory.llm.texts import with_text_columns
-from tablehistory.llm.token_cache import TokenCache, load_tokenizer
+from tablehistory.llm.token_cache import TokenCache, default_vocabulary, load_tokenizer
 
 #: A word's last character is moved by this much, as it is a symbol of its own where a suffix marks word ends.
 LAST = 0x10000
@@ -191,7 +191,7 @@ def with_round_trip(docs: DataFrame, vocabulary: str, text_column: str = "text",
     return with_text_columns(docs, text_column, fields, make, keep_text)
 
 
-def document_tokens(spark: SparkSession, sf_dir: str, vocabulary: str) -> DataFrame:
+def document_tokens(spark: SparkSession, sf_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Token counts and digests of every document's ids and of what they decode to."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    return with_round_trip(docs, vocabulary, keep_text=False).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+    return with_round_trip(docs, vocabulary or default_vocabulary(), keep_text=False).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")

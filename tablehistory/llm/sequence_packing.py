@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablehistory.llm.texts import column, slices, written
-from tablehistory.llm.token_cache import library_cache
+from tablehistory.llm.token_cache import default_vocabulary, library_cache
 
 CLASSES = 128
 
@@ -238,6 +238,6 @@ def packed_documents(docs: DataFrame, vocabulary: str, size: int = 4096, end_id:
     return packed(pieces, size, ["doc_id", "piece", "ids_crc32"])
 
 
-def document_sequences(spark: SparkSession, sf_dir: str, vocabulary: str) -> DataFrame:
+def document_sequences(spark: SparkSession, sf_dir: str, vocabulary: str | None = None) -> DataFrame:
     """All documents in sequences of 4096 tokens."""
-    return packed_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), vocabulary)
+    return packed_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), vocabulary or default_vocabulary())

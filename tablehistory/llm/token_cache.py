@@ -54,6 +54,11 @@ class TokenCache:
         return ids[at], ends[word_offsets]
 
 
+def default_vocabulary() -> str:
+    """The lower-case word vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def load_tokenizer(path: str):
     """A tokenizer without truncation or padding, on one core."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
