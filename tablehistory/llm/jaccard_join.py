@@ -8,10 +8,11 @@ once, exactly.
 
 Equal sets are one node, however many documents have them.  A large group of near copies would
 still give a pair for every two of its members.  To find the groups it is enough to know links
-that connect them: in every list of the index one node, the hub, is compared with all others, and
-what has been connected is not compared again.  A hub leaves its list when it has met the others.
-This goes on until the pairs that remain between unconnected nodes are about as few as the index
-has rows; then all of them are compared, so no two groups with a link between them stay apart.
+that connect them: in every list of the index a few nodes, the hubs, are compared with all others,
+and what has been connected is not compared again.  Hubs leave their list when they have met the
+others, and their number grows from round to round.  After the first round this goes on until the pairs that remain
+between unconnected nodes are no more than a few for each row of the index; then all of them are
+compared, so no two groups with a link between them stay apart.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ PARTS, WHOLE = 3, 4
 COUNT_BITS = 18
 #: The spread of a set is its number of n-grams in so many ranges of the hash.
 RANGES = 16
+#: The remaining pairs are all compared when there are no more than this for each row of the index.
+PAIRS_PER_ROW = 64
 
 
 def ngram_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -155,36 +158,30 @@ def linked_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     nodes = nodes.drop("prefix")
     sets = written(full_sets(docs, nodes.join(index.select("node").distinct(), "node", "left_semi").select("id", "node")), "ngrams")
 
-    links = None
+    links, hubs, most_pairs = None, 1, PAIRS_PER_ROW * index.count()
     group_of = nodes.select("node", F.col("node").alias("component")).limit(0)
-    while True:
+    last = False
+    while not last:
         # Lists whose nodes are all connected have nothing more to tell.
         inside = Window.partitionBy("ngram")
-        open_lists = (
-            index.join(group_of, "node", "left")
-            .withColumn("component", F.coalesce("component", "node"))
-            .withColumns({"low": F.min("component").over(inside), "high": F.max("component").over(inside), "hub": F.min(F.struct("node", "n", "place", "component")).over(inside)})
-            .where("low <> high")
-        )
-        open_lists = written(open_lists.select("ngram", "node", "n", "place", "component", "hub"), "lists")
-        sizes = open_lists.groupBy("ngram", "component").count().groupBy("ngram").agg(F.sum("count").alias("all"), F.sum(F.col("count") * F.col("count")).alias("within"))
-        left = sizes.agg(F.sum((F.col("all") * F.col("all") - F.col("within")) / 2).alias("pairs"), F.sum("all").alias("rows")).first()
-        if not left["pairs"]:
+        lists = index.join(group_of, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        lists = lists.withColumns({"low": F.min("component").over(inside), "high": F.max("component").over(inside)}).where("low <> high")
+        # The text that near copies come from has few n-grams of its own, so common ones stand early in its prefix.
+        lists = lists.withColumn("turn", F.row_number().over(inside.orderBy("place", "node")))
+        lists = written(lists.select("ngram", F.struct("node", "n", "place", "component").alias("x"), "turn"), "lists")
+        sizes = lists.groupBy("ngram", "x.component").count().groupBy("ngram").agg(F.sum("count").alias("all"), F.sum(F.col("count") * F.col("count")).alias("within"))
+        pairs = sizes.agg(F.sum((F.col("all") * F.col("all") - F.col("within")) / 2)).first()[0]
+        if not pairs:
             break
-        last = left["pairs"] <= 2 * left["rows"]
-        if last:
-            other = open_lists.select("ngram", F.struct("node", "n", "place", "component").alias("hub"))
-            met = open_lists.drop("hub").join(other, "ngram")
-        else:
-            met = open_lists
-            index = open_lists.where("node <> hub.node").select("node", "n", "place", "ngram")
-        met = met.select(F.struct("node", "n", "place", "component").alias("x"), "hub").where("hub.node < x.node and hub.component <> x.component")
-        pairs = met.where(may_be_similar("hub", "x")).select(F.col("hub.node").alias("a"), F.col("x.node").alias("b")).distinct()
-        found = similar(pairs, nodes, sets)
+        last = links is not None and pairs <= most_pairs
+        hub = lists if last else lists.where(F.col("turn") <= hubs)
+        met = lists.drop("turn").join(hub.select("ngram", F.col("x").alias("hub")), "ngram")
+        met = met.where("hub.component <> x.component").where(may_be_similar("hub", "x"))
+        found = similar(met.select(F.least("hub.node", "x.node").alias("a"), F.greatest("hub.node", "x.node").alias("b")).distinct(), nodes, sets)
         links = written(found if links is None else links.unionAll(found), "links")
         group_of = connected_components(links)
-        if last:
-            break
+        index = lists.where(F.col("turn") > hubs).select("x.node", "x.n", "x.place", "ngram")
+        hubs *= 4
 
     named = nodes.join(group_of, "node", "left").select("node", "id", F.coalesce("component", "node").alias("component"))
     smallest = named.groupBy("component").agg(F.min("id").alias("group"))
