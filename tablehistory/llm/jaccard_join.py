@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tablehistory.llm.components import connected_components
 from tablehistory.llm.shingles import WORD_SLICE, mixed, shingle_hashes, word_hashes
-from tablehistory.llm.texts import column, slices, text_bytes, unused, written
+from tablehistory.llm.texts import column, slices, text_bytes, unused, written, written_for_now
 
 SIZE = 5
 #: Similarity of at least PARTS / WHOLE.
@@ -105,22 +105,32 @@ def full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The whole set of each wanted (id, node), as ``node`` and ``ngrams`` in bytes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done: set[int] = set()  # rows that repeat an id and its text come to one task
         for batch in slices(batches, "text", limit=WORD_SLICE):
             hashes, offsets = ngram_sets(batch.column("text"))
-            same = np.flatnonzero(set_names(hashes, offsets) == batch.column("node").to_numpy())  # an id may have several texts
-            sets = [hashes[offsets[i] : offsets[i + 1]].tobytes() for i in same]
-            yield pa.RecordBatch.from_arrays([batch.column("node").take(pa.array(same)), pa.array(sets, pa.binary())], ["node", "ngrams"])
+            nodes, sets = [], []
+            for i, (name, node) in enumerate(zip(set_names(hashes, offsets).tolist(), batch.column("node").to_pylist())):
+                if name == node and node not in done:  # an id may have several texts
+                    done.add(node)
+                    nodes.append(node)
+                    sets.append(hashes[offsets[i] : offsets[i + 1]].tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(sets, pa.binary())], ["node", "ngrams"])
 
     texts = docs.join(wanted.withColumnRenamed("id", "at"), F.col("id").eqNullSafe(F.col("at"))).select("node", "text")
-    return texts.mapInArrow(run, "node long, ngrams binary").dropDuplicates(["node"])
+    return texts.mapInArrow(run, "node long, ngrams binary")
 
 
-def similar(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the pairs (a, b) whose sets are similar enough."""
+def likely_pairs(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b) whose n-grams are spread alike over the ranges of the hash."""
     about = lambda x: nodes.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("spread").alias(f"spread_{x}"))
     apart = F.aggregate(F.zip_with("spread_a", "spread_b", lambda x, y: F.abs(x - y)), F.lit(0), lambda x, y: x + y)
     # Sets of n_a and n_b with the least overlap allowed differ in (n_a + n_b) * (WHOLE - PARTS) / (WHOLE + PARTS) n-grams.
-    likely = pairs.join(about("a"), "a").join(about("b"), "b").where(apart * (WHOLE + PARTS) <= (F.col("n_a") + F.col("n_b")) * (WHOLE - PARTS))
+    alike = apart * (WHOLE + PARTS) <= (F.col("n_a") + F.col("n_b")) * (WHOLE - PARTS)
+    return pairs.join(about("a"), "a").join(about("b"), "b").where(alike).select("a", "b")
+
+
+def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b) whose sets are similar enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,7 +142,7 @@ def similar(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     ngrams = lambda x: sets.select(F.col("node").alias(x), F.col("ngrams").alias(f"set_{x}"))
-    return likely.select("a", "b").join(ngrams("a"), "a").join(ngrams("b"), "b").mapInArrow(run, "a long, b long")
+    return pairs.join(ngrams("a"), "a").join(ngrams("b"), "b").mapInArrow(run, "a long, b long")
 
 
 def may_be_similar(first: str, second: str) -> Column:
@@ -149,14 +159,15 @@ def linked_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     n-gram is one n-gram.
     """
     docs = docs.select(F.col(column(id_column)).alias("id"), F.col(column(text_column)).alias("text"))
-    described = written(described_sets(docs, ngram_counts(docs.select("text"))), "sets")
+    with written_for_now(described_sets(docs, ngram_counts(docs.select("text"))), "sets") as whole:
+        described = written(whole.select("id", "node", "n"), "documents")
+        first = [F.any_value(x).alias(x) for x in ("n", "spread", "prefix")]
+        with written_for_now(whole.where("node is not null").groupBy("node").agg(F.min("id").alias("id"), *first), "nodes") as whole:
+            nodes = written(whole.drop("prefix"), "nodes")
+            entries = whole.select("node", F.col("n").cast("int").alias("n"), F.posexplode("prefix").alias("place", "ngram"))
+            shared = F.count("*").over(Window.partitionBy("ngram")) > 1
+            index = written(entries.withColumn("shared", shared).where("shared").drop("shared"), "index")
     filled = described.where("node is not null")
-    nodes = filled.groupBy("node").agg(F.min("id").alias("id"), F.any_value("n").alias("n"), F.any_value("spread").alias("spread"), F.any_value("prefix").alias("prefix"))
-    nodes = written(nodes, "nodes")
-    entries = nodes.select("node", F.col("n").cast("int").alias("n"), F.posexplode("prefix").alias("place", "ngram"))
-    index = written(entries.withColumn("others", F.count("*").over(Window.partitionBy("ngram"))).where("others > 1").drop("others"), "index")
-    nodes = nodes.drop("prefix")
-    sets = written(full_sets(docs, nodes.join(index.select("node").distinct(), "node", "left_semi").select("id", "node")), "ngrams")
 
     links, hubs, most_pairs = None, 1, PAIRS_PER_ROW * index.count()
     group_of = nodes.select("node", F.col("node").alias("component")).limit(0)
@@ -177,8 +188,12 @@ def linked_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         hub = lists if last else lists.where(F.col("turn") <= hubs)
         met = lists.drop("turn").join(hub.select("ngram", F.col("x").alias("hub")), "ngram")
         met = met.where("hub.component <> x.component").where(may_be_similar("hub", "x"))
-        found = similar(met.select(F.least("hub.node", "x.node").alias("a"), F.greatest("hub.node", "x.node").alias("b")).distinct(), nodes, sets)
-        links = written(found if links is None else links.unionAll(found), "links")
+        pairs = met.select(F.least("hub.node", "x.node").alias("a"), F.greatest("hub.node", "x.node").alias("b")).distinct()
+        pairs = written(likely_pairs(pairs, nodes), "pairs")
+        wanted = nodes.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi").select("id", "node")
+        with written_for_now(full_sets(docs, wanted), "ngrams") as sets:
+            found = written(similar(pairs, sets), "links")
+        links = found if links is None else links.unionAll(found)
         group_of = connected_components(links)
         index = lists.where(F.col("turn") > hubs).select("x.node", "x.n", "x.place", "ngram")
         hubs *= 4

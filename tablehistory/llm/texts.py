@@ -113,10 +113,26 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def new_path(spark: SparkSession, name: str) -> str:
+    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     """Write an intermediate table to the shared folder and read it back, which cuts its lineage."""
     spark = df.sparkSession
-    path = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    path = path or new_path(spark, name)
     with shuffles_removed(spark):
         df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def written_for_now(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Like ``written``, but the table is deleted at the end; what is made from it must be written by then."""
+    spark = df.sparkSession
+    path = new_path(spark, name)
+    try:
+        yield written(df, name, path)
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
