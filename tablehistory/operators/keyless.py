@@ -28,7 +28,7 @@ from tablehistory.functions.columns import (
 )
 from tablehistory.functions.keys import content_key, load_key, timestamp_text
 from tablehistory.operators.history import empty_target
-from tablehistory.operators.loads import LOAD, NOW, bounded_broadcast, load_id, now_column
+from tablehistory.operators.loads import LOAD, NOW, load_id, now_column
 
 TS = "timestamp_ntz"
 
@@ -187,8 +187,7 @@ def scd2_load_keyed(
     midnight minus one day of a later load holding an equal key, which takes a replay.
 
     When the time column is one of the hashed columns, rows of different loads can never share a
-    key, so only target rows of the loads being applied are compared, and the loads in the batch
-    need no comparison among themselves.
+    key, so the loads in the batch need no comparison among themselves.
     """
     cols = list(bronze.columns)
     out_cols = cols + [key_column, EXEC_DATE, VALID_FROM, VALID_TO, IS_CURRENT]
@@ -229,23 +228,12 @@ def scd2_load_keyed(
     if target is None:
         return added
     target = target.select(*out_cols)
-    loads_applied = bounded_broadcast(rows.select(F.col(LOAD).alias("_t")).distinct())
-    replayable = target.where(F.col(IS_CURRENT) == 1)
-    if time_column in cols:
-        replayable = replayable.join(loads_applied, F.col(time_column) == F.col("_t"), "left_semi")
+    # One row per key, so every row of the table stays exactly once, whatever earlier replays closed.
     first_match = stamped.groupBy(key_column).agg(F.min(LOAD).alias("_match_load"))
-    matched = replayable.join(first_match, key_column, "inner")
-    closed = matched.select(
-        *[
-            (
-                minus_days(midnight(F.col("_match_load")), 1)
-                if c == VALID_TO
-                else F.lit(0).cast("int")
-                if c == IS_CURRENT
-                else F.col(c)
-            ).alias(c)
-            for c in out_cols
-        ]
-    )
-    untouched = target.join(matched.select(key_column, VALID_FROM, EXEC_DATE), [key_column, VALID_FROM, EXEC_DATE], "left_anti")
-    return untouched.unionByName(closed).unionByName(added)
+    closes = (F.col(IS_CURRENT) == 1) & F.col("_match_load").isNotNull()
+    replaced = {
+        VALID_TO: F.when(closes, minus_days(midnight(F.col("_match_load")), 1)).otherwise(F.col(VALID_TO)),
+        IS_CURRENT: F.when(closes, 0).otherwise(F.col(IS_CURRENT)).cast("int"),
+    }
+    kept = target.join(first_match, key_column, "left").select(*[replaced.get(c, F.col(c)).alias(c) for c in out_cols])
+    return kept.unionByName(added)

@@ -116,7 +116,7 @@ def gold_upsert(
     dropped (pass ``flag_column=None`` when the source is already the last moves).  A new key
     gets ``meta_created_at = now`` and a NULL ``meta_updated_at``; a changed key gets every column
     overwritten and ``meta_updated_at = now``, keeping its creation time.  Nothing is deleted.
-    Rows with a NULL key part are left out, since they could never be matched again.
+    Rows with a NULL key part never match and are inserted by every load.
     """
     keys = _as_keys(keys)
     if flag_column is not None:
@@ -149,5 +149,8 @@ def gold_upsert(
         return F.when(F.col(SEED), F.col(f"{TROW}.{c}")).otherwise(F.col(f"{ROW}.{c}"))
 
     merged = stamped.select(*[value(c).alias(c) for c in out_cols])
-    return merged.unionByName(passthrough)
+    unmatched = loads.null_rows.select(
+        *loads.columns, F.col(NOW).alias(CREATED_AT), F.lit(None).cast("timestamp_ntz").alias(UPDATED_AT)
+    )
+    return merged.unionByName(passthrough).unionByName(unmatched)
 

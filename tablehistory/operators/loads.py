@@ -28,24 +28,6 @@ ROW = "_row"  # the load's row for a key, as a struct of the bronze columns
 CONFLICT = "_conflict"
 
 
-# Calendar-sized tables (one row per load) are broadcast only up to this many rows; beyond it
-# they are joined like any other table.
-MAX_BROADCAST_ROWS = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` broadcast as a local table when it has at most ``max_rows`` rows, else unchanged.
-
-    Meant for tables with one row per load or per processing time.  Counting them takes one
-    small job; reading at most ``max_rows + 1`` rows bounds what reaches the driver, and the
-    local copy is computed once instead of once per join.
-    """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return df
-    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
-
-
 @dataclass
 class Loads:
     """Bronze rows prepared for loading.

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablehistory.functions.columns import IS_CURRENT, ROW_HASH, VALID_FROM, VALID_TO, changed, date_literal, open_end
-from tablehistory.operators.loads import CONFLICT, LOAD, ROW, SEQ, bounded_broadcast, prepare_loads
+from tablehistory.operators.loads import CONFLICT, LOAD, ROW, SEQ, prepare_loads
 
 
 def batch_change_summary(
@@ -29,7 +29,7 @@ def batch_change_summary(
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     loads = prepare_loads(bronze, keys, time_column)
-    cal = bounded_broadcast(loads.calendar.select(LOAD, SEQ))
+    cal = loads.calendar.select(LOAD, SEQ)
     ev = loads.events.join(cal, LOAD, "inner").select(
         *keys, SEQ, CONFLICT, F.col(f"{ROW}.{hash_column}").alias("_hash")
     )

@@ -47,7 +47,7 @@ from tablehistory.functions.columns import (
 )
 from tablehistory.functions.keys import version_key
 from tablehistory.operators.history import empty_target, history_columns
-from tablehistory.operators.loads import CONFLICT, LOAD, NOW, ROW, SEQ, bounded_broadcast, prepare_loads
+from tablehistory.operators.loads import CONFLICT, LOAD, NOW, ROW, SEQ, prepare_loads
 
 DELETE_CLOSES = ("same_day", "day_before")
 
@@ -122,9 +122,8 @@ def scd2_soft_delete(
         later = F.when(F.col(LOAD) > ts_literal(now), F.col(SEQ))
         onward = Window.orderBy(SEQ).rowsBetween(Window.currentRow, Window.unboundedFollowing)
         cal = calendar.select(SEQ, LOAD, NOW, F.min(later).over(onward).alias("_del_seq"))
-    cal = bounded_broadcast(cal)
 
-    after = bounded_broadcast(first_load_after(seeds_src, EXEC_DATE, calendar))
+    after = first_load_after(seeds_src, EXEC_DATE, calendar)
     seeds = seeds_src.join(after, EXEC_DATE, "left").select(
         *keys,
         F.lit(0).alias("_ord"),

@@ -549,14 +549,19 @@ def vehicle_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 # ---- streams ----------------------------------------------------------------------------------
 
 
-def _stream_roots(spark: SparkSession, name: str) -> tuple[str, str]:
-    root = fresh_folder(spark, f"{name}_stream")
+# Each stream keeps its table and its progress under ``root``, so the next call with the same root goes
+# on where this one ended; without one it starts afresh.  Pass ``final=False`` while the newest load
+# may still be arriving: it is then applied by the call that sees a later one.
+
+
+def _stream_roots(spark: SparkSession, name: str, root: str | None) -> tuple[str, str]:
+    root = root or fresh_folder(spark, f"{name}_stream")
     return f"{root}/{name}", f"{root}/_stream"
 
 
-def vehicle_history_stream(spark: SparkSession, folder: str) -> DataFrame:
+def vehicle_history_stream(spark: SparkSession, folder: str, root: str | None = None, final: bool = True) -> DataFrame:
     """The day-granular vehicle history kept up to date from the vehicle feed read as a stream."""
-    target, checkpoint = _stream_roots(spark, "silver_vehicle")
+    target, checkpoint = _stream_roots(spark, "silver_vehicle", root)
 
     def load(t, batch):
         return scd2_merge(t, batch, VEHICLE_KEY, time_column=LOAD_TS, mode="day")
@@ -564,14 +569,14 @@ def vehicle_history_stream(spark: SparkSession, folder: str) -> DataFrame:
     return stream_catch_up(
         spark, folder, schemas.VEHICLE_FEED, target, checkpoint, load,
         time_column=LOAD_TS, name="silver_vehicle", description=schemas.TABLE_DESCRIPTIONS["silver_vehicle"],
-        final=True, file_glob="vehicle_feed.parquet",
+        final=final, file_glob="vehicle_feed.parquet",
         quarantine_root=f"{checkpoint}/quarantine", conflict_keys=[VEHICLE_KEY], closed=superseded(),
     )
 
 
-def vehicle_soft_delete_stream(spark: SparkSession, folder: str) -> DataFrame:
+def vehicle_soft_delete_stream(spark: SparkSession, folder: str, root: str | None = None, final: bool = True) -> DataFrame:
     """Vehicle history with soft deletes from full snapshots arriving as a stream."""
-    target, checkpoint = _stream_roots(spark, "silver_vehicle_soft_delete")
+    target, checkpoint = _stream_roots(spark, "silver_vehicle_soft_delete", root)
 
     def load(t, batch):
         return scd2_soft_delete(t, batch, VEHICLE_KEY, time_column=LOAD_TS)
@@ -580,14 +585,14 @@ def vehicle_soft_delete_stream(spark: SparkSession, folder: str) -> DataFrame:
         spark, folder, schemas.VEHICLE_FEED, target, checkpoint, load,
         time_column=LOAD_TS, name="silver_vehicle_soft_delete",
         description=schemas.TABLE_DESCRIPTIONS["silver_vehicle_soft_delete"],
-        final=True, file_glob="vehicle_feed.parquet",
+        final=final, file_glob="vehicle_feed.parquet",
         quarantine_root=f"{checkpoint}/quarantine", conflict_keys=[VEHICLE_KEY], closed=superseded(),
     )
 
 
-def contract_gold_stream(spark: SparkSession, folder: str) -> DataFrame:
+def contract_gold_stream(spark: SparkSession, folder: str, root: str | None = None, final: bool = True) -> DataFrame:
     """The gold contract table kept up to date from the contract feed read as a stream."""
-    target, checkpoint = _stream_roots(spark, "gold_contract")
+    target, checkpoint = _stream_roots(spark, "gold_contract", root)
 
     def load(t, batch):
         return gold_upsert(t, batch, CONTRACT_KEY, time_column=LOAD_TS)
@@ -595,13 +600,13 @@ def contract_gold_stream(spark: SparkSession, folder: str) -> DataFrame:
     return stream_catch_up(
         spark, folder, schemas.CONTRACT_FEED, target, checkpoint, load,
         time_column=LOAD_TS, name="gold_contract", description=schemas.TABLE_DESCRIPTIONS["gold_contract"],
-        final=True, file_glob="contract_feed.parquet",
+        final=final, file_glob="contract_feed.parquet",
     )
 
 
-def trip_append_stream(spark: SparkSession, folder: str) -> DataFrame:
+def trip_append_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Trips appended to the silver trip table as they arrive, exactly once per row."""
-    target, checkpoint = _stream_roots(spark, "silver_trip")
+    target, checkpoint = _stream_roots(spark, "silver_trip", root)
     return stream_append(
         spark, folder, schemas.TRIP_FEED, target, checkpoint, time_column=LOAD_TS, file_glob="trip_feed.parquet"
     )

@@ -1,13 +1,10 @@
 """Date-driven gold catch-up: run a model for every date missing since its progress mark.
 
-The dates come from the model's mark (see ``missing_dates``) and run oldest first, in commits
-of up to ``dates_per_commit`` dates (all of them by default).  A commit applies its dates in one
-pass of the upsert, each date as its own batch in date order, and publishes the gold table's
-next state; then the mark moves forward to its last date and one run-log record per date is
-appended, carrying the commit's status and elapsed seconds.  The first failing commit stops the
-run without moving the mark, so a restart retries from the first date after the mark.  One date
-per commit gives a mark and an elapsed time per date; more dates per commit rewrite the gold
-table fewer times.
+The dates come from the model's mark (see ``missing_dates``) and run oldest first.  After each date
+the gold table's next state is published, the mark moves forward to the date, and a run-log record
+with its status and elapsed seconds is appended.  The first failing date is logged and its error
+raised, so a restart retries from there.  ``dates_per_commit`` applies several dates in one pass
+of the upsert, each as its own batch in date order; they then succeed or fail together.
 """
 
 from __future__ import annotations
@@ -53,7 +50,7 @@ def gold_catch_up(
     keys: Sequence[str] | str,
     time_column: str,
     run_id: str | None = None,
-    dates_per_commit: int | None = None,
+    dates_per_commit: int = 1,
 ) -> DataFrame | None:
     """Run ``model``'s gold upsert for each missing date through ``exec_date``; return the gold table."""
     run_id = run_id or uuid.uuid4().hex[:18]
@@ -62,12 +59,12 @@ def gold_catch_up(
         progress = spark.createDataFrame([], schemas.PROGRESS)
     models = spark.createDataFrame([(model,)], "model string")
     dates = [r["run_date"] for r in missing_dates(models, progress, exec_date).orderBy("run_date").collect()]
-    size = dates_per_commit or max(len(dates), 1)
+    size = dates_per_commit
     for begin in range(0, len(dates), size):
         chunk = dates[begin : begin + size]
         first, last = chunk[0], chunk[-1]
         started = time.time()
-        status, message = "success", None
+        status, message, failure = "success", None, None
         try:
             gold = read_published(spark, gold_root)
             day = F.to_date(F.col(time_column))
@@ -75,14 +72,14 @@ def gold_catch_up(
             new = gold_upsert(gold, rows, keys, time_column=time_column, by_day=True)
             publish(spark, new, gold_root, last.strftime("%Y%m%d"))
         except Exception as err:
-            status, message = "error", f"{type(err).__name__}: {err}"
+            status, message, failure = "error", f"{type(err).__name__}: {err}", err
             log.error("%s: dates %s to %s failed: %s", model, first, last, message)
         elapsed = round(time.time() - started, 3)
         logged = _dt.datetime.now()
         records = [(run_id, "gold", model, status, message, d, float(elapsed), logged) for d in chunk]
         spark.createDataFrame(records, schemas.RUN_LOG).write.mode("append").parquet(run_log_root)
-        if status != "success":
-            break
+        if failure is not None:
+            raise failure
         progress = _update_mark(progress, model, last)
         publish(spark, progress, progress_root, f"{model}-{last:%Y%m%d}")
         progress = read_published(spark, progress_root)

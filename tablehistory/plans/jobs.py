@@ -59,16 +59,16 @@ def pending_loads(
     """Pending load times (or days), oldest first, as Python values.
 
     The mark is the target's newest load time: ``mark`` when ``mark_known`` (None meaning an
-    empty target), else the maximum over ``target``.  One value per load comes back, so the
+    empty target), else the maximum over ``target``.  A day is pending while any of its loads is
+    newer than the mark.  One value per load comes back, so the
     list is as long as the load calendar, not the data.
     """
     slot = _load_slot(time_column, by_day)
-    rows = bronze.select(slot.alias("_slot")).where(F.col("_slot").isNotNull())
+    rows = bronze.where(slot.isNotNull())
     if mark_known or target is not None:
         value = ts_literal(mark if mark is not None else EMPTY_MARK) if mark_known else high_water_mark(target, time_column)
-        mark_slot = F.to_date(value).cast("timestamp_ntz") if by_day else value
-        rows = rows.where(F.col("_slot") > mark_slot)
-    return [r["_slot"] for r in rows.distinct().orderBy("_slot").collect()]
+        rows = rows.where(F.col(time_column) > value)
+    return [r["_slot"] for r in rows.select(slot.alias("_slot")).distinct().orderBy("_slot").collect()]
 
 
 def _state_id(value) -> str:
@@ -103,6 +103,8 @@ def catch_up(
     if not known and target is not None:
         # A state without a recorded mark (written by hand, initialised or compacted): scan once.
         mark = target.agg(F.max(time_column)).first()[0]
+    if mark is not None:
+        bronze = bronze.where(F.col(time_column) > ts_literal(mark))
     pending = pending_loads(bronze, None, time_column, by_day=by_day, mark=mark, mark_known=True)
     if not pending:
         log.info("%s: nothing pending", name)
@@ -115,12 +117,14 @@ def catch_up(
         chunk = pending[start : start + size]
         first, last = chunk[0], chunk[-1]
         batch = bronze.where((slot >= ts_literal(first)) & (slot <= ts_literal(last)))
+        # A day may get more loads later, so its state is named by the newest load it holds.
+        newest = batch.agg(F.max(time_column)).first()[0] if by_day else last
         if quarantine_root and conflict_keys:
             conflicts = key_conflicts(batch, conflict_keys, time_column, by_day=by_day)
-            conflicts.write.mode("overwrite").parquet(f"{quarantine_root}/until-{_state_id(last)}")
+            conflicts.write.mode("overwrite").parquet(f"{quarantine_root}/until-{_state_id(newest)}")
         result = load(target, batch)
         declared = target.schema if target is not None else None
-        path = publish(spark, result, target_root, _state_id(last), closed=closed, schema=declared)
+        path = publish(spark, result, target_root, _state_id(newest), closed=closed, schema=declared)
         if path is None:
             log.info("%s: loads through %s already published", name, last)
         else:

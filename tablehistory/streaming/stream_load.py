@@ -41,10 +41,14 @@ def bronze_stream(
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Bronze Parquet files under ``source`` as a stream, read with their declared schema."""
+    """Bronze Parquet files under ``source`` as a stream, read with their declared schema.
+
+    ``file_glob`` names one table in a folder of tables; it may be a file or a folder of part files.
+    """
     reader = spark.readStream.format("parquet").schema(schema)
     if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+        # As a pattern, the path of a single file is accepted like that of a folder.
+        source = f"{source}/{file_glob[:-1]}[{file_glob[-1]}]"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.load(source)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablehistory.operators.keyless import scd2_content_keyed, scd2_load_keyed
@@ -44,11 +45,11 @@ def test_gold_catch_up_stops_at_the_first_failing_date(spark, testdata, scratch)
     )
     progress = spark.createDataFrame([("gold_contract", dt.date(2025, 1, 20))], schemas.PROGRESS)
     publish(spark, progress, f"{scratch}/progress", "given")
-    gold_catch_up(
-        spark, broken, f"{scratch}/gold", f"{scratch}/progress", f"{scratch}/run_log",
-        model="gold_contract", exec_date="2025-01-30", keys="contract_code", time_column="meta_load_ts",
-        dates_per_commit=1,
-    )
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        gold_catch_up(
+            spark, broken, f"{scratch}/gold", f"{scratch}/progress", f"{scratch}/run_log",
+            model="gold_contract", exec_date="2025-01-30", keys="contract_code", time_column="meta_load_ts",
+        )
     mark = read_published(spark, f"{scratch}/progress").where("model = 'gold_contract'").first()["last_date"]
     assert mark == dt.date(2025, 1, 24)
     log = {r["run_date"]: r["status"] for r in spark.read.parquet(f"{scratch}/run_log").collect()}
