@@ -40,6 +40,8 @@ REACH = LENGTH - HALF
 GAP, FILLER = 64, 255
 #: Positions ranked at a time, so that the work arrays stay in the processor's cache.
 CHUNK = 1 << 17
+#: Text bytes within which repeats are found before anything is sent to other tasks.
+TOGETHER = 8 << 20
 
 BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64))
 UP = powers(BASE, CHUNK + 4 * LENGTH)
@@ -129,7 +131,7 @@ def ranked_anchors(docs: DataFrame) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", limit=TOGETHER):
             found = anchors(batch.column("text"))
             text = found["text"]
             position = document_order(batch)[text]
