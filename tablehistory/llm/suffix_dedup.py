@@ -69,7 +69,8 @@ def spaced(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     n = len(offsets) - 1
     starts = offsets[:-1] + GAP * np.arange(1, n + 1)
     out = np.full(len(data) + GAP * n + 4 * LENGTH, FILLER, np.uint8)
-    out[np.arange(len(data)) + np.repeat(GAP * np.arange(1, n + 1), np.diff(offsets))] = data
+    for start, a, b in zip(starts.tolist(), offsets[:-1].tolist(), offsets[1:].tolist()):
+        out[start : start + b - a] = data[a:b]
     return out, starts, starts + np.diff(offsets)
 
 
@@ -114,7 +115,7 @@ def anchors(texts: pa.Array) -> dict[str, np.ndarray]:
         anchor = chosen[first]
         around = mixed(half[anchor - HALF] * np.uint64(3) + half[anchor]) + half[anchor + HALF]
         found.append((anchor + begin, at[first] + begin, at[last] + begin, half[anchor], around))
-    anchor, first, last, rank, around = map(np.concatenate, zip(*found)) if found else [np.zeros(0, np.int64)] * 5
+    anchor, first, last, rank, around = map(np.concatenate, zip(*found)) if found else [np.zeros(0, np.int64)] * 3 + [np.zeros(0, np.uint64)] * 2
     text = np.searchsorted(starts, anchor, "right") - 1
     origin = starts[text] if len(text) else text
     return {"text": text, "anchor": anchor - origin, "first": first - origin, "last": last - origin, "rank": rank, "around": around}

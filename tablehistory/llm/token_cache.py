@@ -19,6 +19,18 @@ import pyarrow.compute as pc
 REMEMBERED, LONGEST = 300_000, 64
 
 
+#: Marks that the tokenizers always part from the letters before them.
+MARKS = ".,!#$%&*|"
+
+
+def stem_and_marks(word: str) -> tuple[str, str]:
+    """A word of letters without the marks at its end, and these; case does not matter to the vocabularies used here."""
+    stem = word.rstrip(MARKS)
+    if not stem.isalpha():
+        return word, ""
+    return stem.lower() if stem.isascii() else stem, word[len(stem) :]
+
+
 class TokenCache:
     """Encode arrays of texts with ``encode_words``, a function from words to their ids as bytes."""
 
@@ -28,15 +40,17 @@ class TokenCache:
 
     def word_ids(self, words: list[str]) -> list[bytes]:
         known = self.known
-        found = list(map(known.get, words))
-        new = [i for i, x in enumerate(found) if x is None]
-        if new:
-            for i, ids in zip(new, self.encode_words([words[i] for i in new])):
-                found[i] = ids
-            if len(known) + len(new) > REMEMBERED:
-                known.clear()
-            known.update((words[i], found[i]) for i in new if len(words[i]) <= LONGEST)
-        return found
+        split = list(map(stem_and_marks, words))
+        needed = {x for pair in split for x in pair}
+        new = [x for x in needed if x not in known]
+        if len(known) + len(new) > REMEMBERED:
+            self.known = known = {x: known[x] for x in needed if x in known}
+        known.update(zip(new, self.encode_words(new)))
+        ids = [known[stem] + known[marks] for stem, marks in split]
+        for x in new:
+            if len(x) > LONGEST:
+                del known[x]
+        return ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The 32-bit ids of all texts, and the n + 1 offsets of the texts in them; null is empty."""
