@@ -14,6 +14,7 @@ import hashlib
 import json
 import math
 import re
+from array import array
 from functools import lru_cache
 
 import ahocorasick
@@ -95,13 +96,14 @@ class PairEncoder:
 
     def encode_piece(self, piece: str) -> tuple[int, ...]:
         text = self.symbols(piece)
+        compatible = self.compatible
         last: list[tuple[int, int] | None] = [None] * (len(text) + 1)
         for end, match in self.matches.iter(text):
             end += 1
             if last[end] is None:
                 token, length = match
                 before = last[end - length]
-                if length == end or (before is not None and self.compatible(before[0], token)):
+                if length == end or (before is not None and compatible(before[0], token)):
                     last[end] = match
         ids, at = [], len(text)
         while at:
@@ -119,6 +121,9 @@ class PairEncoder:
             known.clear()
         out = []
         for word in words:
+            if word.isascii() and word.isalpha() and word.islower():  # one piece, which nothing changes
+                out.append(array("I", self.encode_piece(word)).tobytes())
+                continue
             ids: list[int] = []
             for part in self.special_split.split(word) if self.special_split and "<" in word else (word,):
                 if part in self.special:
@@ -131,7 +136,7 @@ class PairEncoder:
                             if len(piece) <= 64:
                                 known[piece] = found
                         ids += found
-            out.append(np.array(ids, "<u4").tobytes())
+            out.append(array("I", ids).tobytes())
         return out
 
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Words remembered by a Python worker, and the longest one that is kept.
-REMEMBERED, LONGEST = 300_000, 64
+REMEMBERED, LONGEST = 450_000, 64
 
 
 #: Marks that the tokenizers always part from the letters before them.
