@@ -4,10 +4,10 @@ A *load* is the set of bronze rows sharing one value of the time column (or, for
 loads, one day of it).  Within a load, exact repeated rows count once, and a key with two or more
 different rows conflicts: the load must not apply it and leaves the key as it was.
 
-``prepare_loads`` does this with a single aggregation keyed on ``(key, load)`` that keeps the
-smallest and the largest row as structs.  Both are partial aggregates, so copies are combined
-map-side before the shuffle and a hot key cannot pile its rows into one task; a key conflicts
-exactly when the two differ.  What comes out has at most one row per key and load, which bounds
+``prepare_loads`` does this with a single aggregation keyed on ``(key, load)`` that keeps one row
+and the smallest and largest digest of all rows.  These are partial aggregates, so copies are
+combined map-side before the shuffle and a hot key cannot pile its rows into one task; a key
+conflicts when two digests differ.  What comes out has at most one row per key and load, which bounds
 the per-key windows the history loads run afterwards by the number of loads.
 """
 
@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablehistory.functions.columns import any_null, midnight, ts_literal
 
@@ -26,6 +27,7 @@ NOW = "_now"  # processing time of the load
 SEQ = "_seq"  # 1-based rank of the load among those being applied
 ROW = "_row"  # the load's row for a key, as a struct of the bronze columns
 CONFLICT = "_conflict"
+DIGEST = ("_digest_a", "_digest_b")
 
 
 @dataclass
@@ -69,6 +71,36 @@ def load_calendar(bronze: DataFrame, time_column: str, *, by_day: bool = False,
     )
 
 
+def _told_apart(value: Column, kind: T.DataType) -> list[Column]:
+    """What to hash so that different values differ: hash functions skip NULLs, so these are marked."""
+    if isinstance(kind, T.StructType):
+        return [value.isNull(), *[part for f in kind.fields for part in _told_apart(value.getField(f.name), f.dataType)]]
+    if isinstance(kind, T.ArrayType):
+        return [value.isNull(), F.size(value), F.transform(value, lambda x: F.struct(*_told_apart(x, kind.elementType)))]
+    return [value.isNull(), value]
+
+
+def with_row_digest(df: DataFrame) -> DataFrame:
+    """Append a 128-bit digest of the whole row as two numbers, ``_digest_a`` and ``_digest_b``.
+
+    Equal rows have equal digests, NULL being equal to NULL.
+    """
+    parts = [part for f in df.schema.fields for part in _told_apart(df[f"`{f.name}`"], f.dataType)]
+    return df.select("*", *[F.xxhash64(F.lit(seed), *parts).alias(name) for seed, name in enumerate(DIGEST)])
+
+
+def digests_differ() -> Column:
+    """Aggregate: whether the rows of a group are not all the same."""
+    a, b = DIGEST
+    return (F.min(a) != F.max(a)) | (F.min(b) != F.max(b))
+
+
+def _keyed_rows(bronze: DataFrame, keys: Sequence[str], time_column: str, by_day: bool) -> DataFrame:
+    """Rows with a whole key, their digest and their load."""
+    rows = with_row_digest(bronze).withColumn(LOAD, load_id(time_column, by_day))
+    return rows.where(F.col(LOAD).isNotNull() & ~any_null(keys))
+
+
 def prepare_loads(
     bronze: DataFrame,
     keys: Sequence[str],
@@ -85,16 +117,10 @@ def prepare_loads(
     rows = bronze.withColumn(LOAD, load_id(time_column, by_day)).where(F.col(LOAD).isNotNull())
     row_struct = F.struct(*[F.col(c) for c in columns])
     events = (
-        rows.where(~any_null(keys))
+        _keyed_rows(bronze, keys, time_column, by_day)
         .groupBy(*keys, LOAD)
-        .agg(F.min(row_struct).alias("_lo"), F.max(row_struct).alias("_hi"))
-        .select(
-            *keys,
-            LOAD,
-            now_column(now).alias(NOW),
-            (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias(CONFLICT),
-            F.when(F.col("_lo").eqNullSafe(F.col("_hi")), F.col("_lo")).alias(ROW),
-        )
+        .agg(digests_differ().alias(CONFLICT), F.first(row_struct).alias(ROW))
+        .select(*keys, LOAD, now_column(now).alias(NOW), CONFLICT, F.when(~F.col(CONFLICT), F.col(ROW)).alias(ROW))
     )
     null_rows = rows.where(any_null(keys)).distinct().withColumn(NOW, now_column(now))
     calendar = load_calendar(bronze, time_column, by_day=by_day, now=now)
@@ -114,19 +140,14 @@ def key_conflicts(
     Each output row carries ``count_column``, the number of distinct rows of its key in that
     load.  NULL keys never conflict.  Key text is compared exactly.
 
-    The conflicting ``(key, load)`` pairs come from the same partial min / max aggregate the
-    loads use, so the batch is shuffled once as one compact row per pair; only the rows of those
-    pairs are then fetched with a semi join (broadcast by adaptive execution when they are few)
-    and made distinct.
+    The conflicting ``(key, load)`` pairs come from an aggregate of row digests alone, so the batch
+    is shuffled once as a few numbers per pair; only the rows of those pairs are then fetched with
+    a semi join (broadcast by adaptive execution when they are few) and made distinct.
     """
     keys = list(keys)
     columns = list(bronze.columns)
-    conflicting = (
-        prepare_loads(bronze, keys, time_column, by_day=by_day)
-        .events.where(F.col(CONFLICT))
-        .select(*keys, LOAD)
-    )
-    rows = bronze.where(~any_null(keys)).withColumn(LOAD, load_id(time_column, by_day)).where(F.col(LOAD).isNotNull())
-    distinct_rows = rows.join(conflicting, keys + [LOAD], "left_semi").distinct()
+    rows = _keyed_rows(bronze, keys, time_column, by_day)
+    conflicting = rows.groupBy(*keys, LOAD).agg(digests_differ().alias(CONFLICT)).where(CONFLICT).select(*keys, LOAD)
+    distinct_rows = rows.drop(*DIGEST).join(conflicting, keys + [LOAD], "left_semi").distinct()
     counts = distinct_rows.groupBy(*keys, LOAD).agg(F.count(F.lit(1)).alias(count_column))
     return distinct_rows.join(counts, keys + [LOAD], "inner").select(*columns, count_column)

@@ -113,7 +113,9 @@ def scd2_soft_delete(
     seeds_src = target.where(flag1)
     passthrough = target.where(~flag1)
 
-    calendar = loads.calendar
+    # One row per load.  As a local table it is computed once, and Spark plans each look-up below with its
+    # true size; joined as a query of its own, it would put a scan of the feed into every one of them.
+    calendar = bronze.sparkSession.createDataFrame(loads.calendar.toArrow(), loads.calendar.schema)
     # Where a delete falls due at load s lands: the first load at or after s later than the live
     # row's processing time.  With now = each load's time that is s itself.
     if now is None:

@@ -103,10 +103,18 @@ def superseded():
     return F.col(IS_CURRENT) == 0
 
 
+# Every job below takes these options:
+#   root              folder that keeps the job's table between runs; a new one by default
+#   until             apply loads up to this time only
+#   loads_per_commit  how many loads one published state may add; all pending ones by default
+
+
 def _run_job(
-    spark, bronze, name, load, *, conflict_keys=None, loads_per_commit=None, by_day=False, closed=None
+    spark, bronze, name, load, *, root=None, until=None, loads_per_commit=None, conflict_keys=None, closed=None
 ) -> DataFrame:
-    root = fresh_folder(spark, name)
+    root = root or fresh_folder(spark, name)
+    if until is not None:
+        bronze = bronze.where(F.col(LOAD_TS) <= ts_literal(until))
     return catch_up(
         spark,
         bronze,
@@ -117,13 +125,12 @@ def _run_job(
         description=schemas.TABLE_DESCRIPTIONS.get(name, name),
         quarantine_root=f"{root}/quarantine_{name}" if conflict_keys else None,
         conflict_keys=conflict_keys,
-        by_day=by_day,
         loads_per_commit=loads_per_commit,
         closed=closed,
     )
 
 
-def vehicle_history_job(spark: SparkSession, folder: str, loads_per_commit: int | None = None) -> DataFrame:
+def vehicle_history_job(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Vehicle history: a version per change, validity from midnight, closed the day before."""
 
     def load(target, batch):
@@ -131,11 +138,11 @@ def vehicle_history_job(spark: SparkSession, folder: str, loads_per_commit: int
 
     return _run_job(
         spark, vehicle_feed(spark, folder), "silver_vehicle", load,
-        conflict_keys=[VEHICLE_KEY], loads_per_commit=loads_per_commit, closed=superseded(),
+        conflict_keys=[VEHICLE_KEY], **options, closed=superseded(),
     )
 
 
-def vehicle_history_soft_delete_job(spark: SparkSession, folder: str, loads_per_commit: int | None = None) -> DataFrame:
+def vehicle_history_soft_delete_job(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Vehicle history from full snapshots; vehicles missing from a snapshot are soft-deleted."""
 
     def load(target, batch):
@@ -143,11 +150,11 @@ def vehicle_history_soft_delete_job(spark: SparkSession, folder: str, loads_per_
 
     return _run_job(
         spark, vehicle_feed(spark, folder), "silver_vehicle_soft_delete", load,
-        conflict_keys=[VEHICLE_KEY], loads_per_commit=loads_per_commit, closed=superseded(),
+        conflict_keys=[VEHICLE_KEY], **options, closed=superseded(),
     )
 
 
-def vehicle_latest_job(spark: SparkSession, folder: str, loads_per_commit: int | None = None) -> DataFrame:
+def vehicle_latest_job(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Latest state per vehicle: new vehicles inserted, changed ones overwritten."""
 
     def load(target, batch):
@@ -155,11 +162,11 @@ def vehicle_latest_job(spark: SparkSession, folder: str, loads_per_commit: int |
 
     return _run_job(
         spark, vehicle_feed(spark, folder), "silver_vehicle_latest", load,
-        conflict_keys=[VEHICLE_KEY], loads_per_commit=loads_per_commit,
+        conflict_keys=[VEHICLE_KEY], **options,
     )
 
 
-def vehicle_snapshot_job(spark: SparkSession, folder: str, loads_per_commit: int | None = None) -> DataFrame:
+def vehicle_snapshot_job(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Every vehicle snapshot kept without keys; only the newest load is current."""
 
     def load(target, batch):
@@ -167,11 +174,11 @@ def vehicle_snapshot_job(spark: SparkSession, folder: str, loads_per_commit: int
 
     return _run_job(
         spark, vehicle_feed(spark, folder), "silver_vehicle_snapshot", load,
-        loads_per_commit=loads_per_commit, closed=superseded(),
+        **options, closed=superseded(),
     )
 
 
-def contract_history_job(spark: SparkSession, folder: str, loads_per_commit: int | None = None) -> DataFrame:
+def contract_history_job(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Contract history from the change feed, millisecond validity."""
 
     def load(target, batch):
@@ -179,11 +186,11 @@ def contract_history_job(spark: SparkSession, folder: str, loads_per_commit: int
 
     return _run_job(
         spark, contract_changes(spark, folder), "silver_contract", load,
-        conflict_keys=[CONTRACT_KEY], loads_per_commit=loads_per_commit, closed=superseded(),
+        conflict_keys=[CONTRACT_KEY], **options, closed=superseded(),
     )
 
 
-def contract_latest_job(spark: SparkSession, folder: str, loads_per_commit: int | None = None) -> DataFrame:
+def contract_latest_job(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Latest state per (contract, vehicle), with the pair's business surrogate key."""
     keys = [CONTRACT_KEY, VEHICLE_KEY]
 
@@ -192,11 +199,11 @@ def contract_latest_job(spark: SparkSession, folder: str, loads_per_commit: int
 
     return _run_job(
         spark, contract_changes(spark, folder), "silver_contract_latest", load,
-        conflict_keys=keys, loads_per_commit=loads_per_commit,
+        conflict_keys=keys, **options,
     )
 
 
-def trip_append_job(spark: SparkSession, folder: str, loads_per_commit: int | None = None) -> DataFrame:
+def trip_append_job(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Every trip load appended whole, stamped with its processing time and a current flag."""
 
     def load(target, batch):
@@ -204,11 +211,11 @@ def trip_append_job(spark: SparkSession, folder: str, loads_per_commit: int | No
 
     # Appended rows never change, so each commit writes only its own loads.
     return _run_job(
-        spark, trip_feed(spark, folder), "silver_trip", load, loads_per_commit=loads_per_commit, closed=F.lit(True)
+        spark, trip_feed(spark, folder), "silver_trip", load, **options, closed=F.lit(True)
     )
 
 
-def trip_latest_job(spark: SparkSession, folder: str, loads_per_commit: int | None = None) -> DataFrame:
+def trip_latest_job(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Latest version of each trip: corrected re-sends overwrite, unchanged ones change nothing."""
 
     def load(target, batch):
@@ -216,31 +223,18 @@ def trip_latest_job(spark: SparkSession, folder: str, loads_per_commit: int | No
 
     return _run_job(
         spark, trip_feed(spark, folder), "silver_trip_latest", load,
-        conflict_keys=[TRIP_KEY], loads_per_commit=loads_per_commit,
+        conflict_keys=[TRIP_KEY], **options,
     )
 
 
-def contract_gold_job(spark: SparkSession, folder: str, loads_per_commit: int | None = None) -> DataFrame:
+def contract_gold_job(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Gold contracts: each contract's last move upserted with created and updated stamps."""
-    source = contract_feed(spark, folder)
 
     def load(target, batch):
-        return gold_upsert(target, batch, CONTRACT_KEY, time_column=LOAD_TS)
+        return gold_upsert(target, batch, CONTRACT_KEY, time_column=LOAD_TS, flag_column=None)
 
-    root = fresh_folder(spark, "gold_contract")
-    moves = source.where(F.col(LAST_MOVE) == F.lit("Y")).drop(LAST_MOVE)
-    quarantine = key_conflicts(moves, [CONTRACT_KEY], LOAD_TS)
-    quarantine.write.mode("overwrite").parquet(f"{root}/quarantine_gold_contract")
-    return catch_up(
-        spark,
-        source,
-        f"{root}/gold_contract",
-        load,
-        time_column=LOAD_TS,
-        name="gold_contract",
-        description=schemas.TABLE_DESCRIPTIONS["gold_contract"],
-        loads_per_commit=loads_per_commit,
-    )
+    moves = contract_feed(spark, folder).where(F.col(LAST_MOVE) == F.lit("Y")).drop(LAST_MOVE)
+    return _run_job(spark, moves, "gold_contract", load, conflict_keys=[CONTRACT_KEY], **options)
 
 
 def contract_history_to_gold(spark: SparkSession, folder: str) -> DataFrame:
@@ -255,6 +249,20 @@ def contract_history_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     return read_published(spark, f"{root}/gold_contract")
 
 
+#: The job that keeps each table, in the order a refresh runs them.
+FLEET_MODELS = {
+    "silver_vehicle": vehicle_history_job,
+    "silver_vehicle_soft_delete": vehicle_history_soft_delete_job,
+    "silver_vehicle_latest": vehicle_latest_job,
+    "silver_vehicle_snapshot": vehicle_snapshot_job,
+    "silver_contract": contract_history_job,
+    "silver_contract_latest": contract_latest_job,
+    "silver_trip": trip_append_job,
+    "silver_trip_latest": trip_latest_job,
+    "gold_contract": contract_gold_job,
+}
+
+
 # ---- lookups, initialisation and descriptions -------------------------------------------------
 
 
@@ -275,6 +283,7 @@ def _silver_gold_schemas(spark: SparkSession, folder: str) -> dict:
     trip = trip_feed(spark, folder)
     return {
         "silver_vehicle": scd2_merge(None, vehicle.limit(0), VEHICLE_KEY, time_column=LOAD_TS).schema,
+        "silver_vehicle_soft_delete": scd2_soft_delete(None, vehicle.limit(0), VEHICLE_KEY, time_column=LOAD_TS).schema,
         "silver_vehicle_latest": scd1_upsert(None, vehicle.limit(0), VEHICLE_KEY, time_column=LOAD_TS).schema,
         "silver_vehicle_snapshot": snapshot_replace(None, vehicle.limit(0), time_column=LOAD_TS).schema,
         "silver_contract": scd2_merge(None, contract.limit(0), CONTRACT_KEY, time_column=LOAD_TS, mode="millis").schema,
@@ -282,6 +291,7 @@ def _silver_gold_schemas(spark: SparkSession, folder: str) -> dict:
             None, contract.limit(0), [CONTRACT_KEY, VEHICLE_KEY], time_column=LOAD_TS, surrogate_key="business_key"
         ).schema,
         "silver_trip": append_batch(None, trip.limit(0), time_column=LOAD_TS).schema,
+        "silver_trip_latest": scd1_upsert(None, trip.limit(0), TRIP_KEY, time_column=LOAD_TS).schema,
         "gold_contract": gold_upsert(None, contract_feed(spark, folder).limit(0), CONTRACT_KEY, time_column=LOAD_TS).schema,
     }
 
@@ -307,13 +317,13 @@ def target_table_init(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_descriptions(spark: SparkSession, folder: str) -> DataFrame:
     """Table and column descriptions as stored with each written silver and gold table."""
+    root = fresh_folder(spark, "described")
     rows = []
-    for job in (vehicle_history_job, vehicle_latest_job, contract_gold_job):
-        written = job(spark, folder)
-        path = written.inputFiles()[0].rsplit("/", 2)[0]
-        info = table_descriptor(spark, path) or {}
+    for name, job in FLEET_MODELS.items():
+        written = job(spark, folder, root=root)
+        info = table_descriptor(spark, f"{root}/{name}")
         for field in written.schema.fields:
-            rows.append((info.get("name"), info.get("description"), field.name, field.metadata.get("comment")))
+            rows.append((info["name"], info["description"], field.name, field.metadata.get("comment")))
     return spark.createDataFrame(rows, "table_name string, table_description string, column_name string, column_description string")
 
 
@@ -331,7 +341,7 @@ def publish_load_output(spark: SparkSession, folder: str) -> DataFrame:
 
     for _ in range(2):
         catch_up(spark, bronze, root, load, time_column=LOAD_TS, name="silver_vehicle",
-                 description=schemas.TABLE_DESCRIPTIONS["silver_vehicle"], loads_per_commit=8,
+                 description=schemas.TABLE_DESCRIPTIONS["silver_vehicle"], loads_per_commit=1,
                  closed=superseded())
     parts = []
     for number, state_id, _ in states(spark, root):
@@ -632,14 +642,14 @@ def vehicle_daily_usage(spark: SparkSession, folder: str) -> DataFrame:
 def vehicle_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """The gold vehicle dimension built from the day-granular vehicle history.
 
-    One row per version with a non-NULL code: its version surrogate key (business key text and
-    validity start), the business code, plate, segment, fuel type, brand, validity and a boolean
-    current flag, as the fleet checks read it.
+    One row per version with a non-NULL code: its version surrogate key, the business code, plate, segment, fuel type, brand, validity and a boolean
+    current flag, as the fleet checks read it.  The key is made from the exact code and the load that
+    brought the version, as two versions may start on the same day.
     """
     history = vehicle_history_job(spark, folder)
     versions = history.where(F.col(VEHICLE_KEY).isNotNull())
     return versions.select(
-        version_key([VEHICLE_KEY], VALID_FROM).alias("suk_vehicle_key"),
+        F.xxhash64(VEHICLE_KEY, LOAD_TS).alias("suk_vehicle_key"),
         F.col(VEHICLE_KEY).alias("buk_vehicle_code"),
         "license_plate",
         F.col("segment_code").alias("buk_segment_key"),

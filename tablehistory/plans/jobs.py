@@ -1,7 +1,7 @@
 """Catch-up jobs: apply every pending bronze load to a target and publish the new state.
 
-A run reads the target's newest complete state, works out the pending loads (those after its
-newest load time; all of them when the target is missing or empty), writes the rows of keys
+A run reads the target's newest complete state, works out the pending loads (those after the
+newest load it has applied; all of them when the target is missing or empty), writes the rows of keys
 that conflict within a load to a quarantine table, applies the pending loads with a load
 function in one pass, and publishes the result as the target's next state.
 
@@ -30,7 +30,6 @@ from tablehistory.sources.tables import (
     publish,
     published_mark,
     read_published,
-    state_written,
     with_descriptions,
     write_mark,
 )
@@ -58,7 +57,7 @@ def pending_loads(
 ) -> list:
     """Pending load times (or days), oldest first, as Python values.
 
-    The mark is the target's newest load time: ``mark`` when ``mark_known`` (None meaning an
+    The mark is the newest load the target has applied: ``mark`` when ``mark_known`` (None meaning an
     empty target), else the maximum over ``target``.  A day is pending while any of its loads is
     newer than the mark.  One value per load comes back, so the
     list is as long as the load calendar, not the data.
@@ -108,7 +107,10 @@ def catch_up(
     pending = pending_loads(bronze, None, time_column, by_day=by_day, mark=mark, mark_known=True)
     if not pending:
         log.info("%s: nothing pending", name)
-        return target
+        if target is None:
+            publish(spark, load(None, bronze), target_root, "empty", closed=closed)
+            describe_table(spark, target_root, name, description, read_published(spark, target_root).schema)
+        return read_published(spark, target_root)
     part = "open" if closed is not None else "all"
     target = read_published(spark, target_root, part=part)
     size = loads_per_commit or len(pending)
@@ -121,18 +123,14 @@ def catch_up(
         newest = batch.agg(F.max(time_column)).first()[0] if by_day else last
         if quarantine_root and conflict_keys:
             conflicts = key_conflicts(batch, conflict_keys, time_column, by_day=by_day)
-            conflicts.write.mode("overwrite").parquet(f"{quarantine_root}/until-{_state_id(newest)}")
+            publish(spark, conflicts, quarantine_root, _state_id(newest), closed=F.lit(True))
         result = load(target, batch)
         declared = target.schema if target is not None else None
         path = publish(spark, result, target_root, _state_id(newest), closed=closed, schema=declared)
         if path is None:
             log.info("%s: loads through %s already published", name, last)
         else:
-            # Loads never remove rows, so the new mark is the larger of the old one and the
-            # newest load time among the rows this commit wrote; only they are scanned.
-            written = state_written(spark, path).agg(F.max(time_column)).first()[0]
-            mark = max([v for v in (mark, written) if v is not None], default=None)
-            write_mark(spark, path, mark)
+            write_mark(spark, path, newest)
             if closed is not None and compact_every and parts_since_base(spark, target_root) >= compact_every:
                 compact(spark, target_root, closed)
         target = read_published(spark, target_root, part=part)
@@ -142,5 +140,6 @@ def catch_up(
     return whole
 
 
-def read_quarantine(spark: SparkSession, quarantine_root: str) -> DataFrame:
-    return spark.read.parquet(f"{quarantine_root}/until-*")
+def read_quarantine(spark: SparkSession, quarantine_root: str) -> DataFrame | None:
+    """All rows quarantined so far; each commit appends its own."""
+    return read_published(spark, quarantine_root)

@@ -152,6 +152,10 @@ TABLE_DESCRIPTIONS = {
     "silver_trip": "Every trip row as loaded, stamped with its processing time",
     "silver_trip_latest": "Latest version of each trip",
     "gold_contract": "Each contract's last move, with created and updated stamps",
+    "gold_vehicle_day": "Distance, fuel, energy, odometer and activity per vehicle version and day",
+    "gold_fleet_contract": "Contract versions, each with the key of its vehicle's version",
+    "gold_contract_mileage": "Distance driven under each contract against its limit",
+    "load_profile": "Volume, repeats and NULLs of each bronze load",
     "segment_lookup": "Vehicle segments",
     "quarantine": "Bronze rows of keys with differing rows in one load, not applied",
     "check_report": "Verdict of each data check",

@@ -197,19 +197,11 @@ def _mark_file(state_path: str) -> str:
 
 
 def write_mark(spark: SparkSession, state_path: str, value) -> None:
-    """Record a state's newest load time (None for an empty table) beside its folder."""
+    """Record the newest load a state has applied (None for an empty table) beside its folder."""
     text = "" if value is None else value.strftime("%Y-%m-%d %H:%M:%S.%f")
     write_text(spark, _mark_file(state_path), text)
 
 
-def state_written(spark: SparkSession, state_path: str) -> DataFrame:
-    """The rows one state folder itself holds (for a split table: its open and closed parts)."""
-    if not _is_split(spark, state_path):
-        return spark.read.parquet(state_path)
-    schema = T.StructType.fromJson(json.loads(read_text(spark, _schema_file(state_path))))
-    return _read_parts(spark, [f"{state_path}/{CLOSED_PART}=false", f"{state_path}/{CLOSED_PART}=true"], schema)
-
-
 def published_mark(spark: SparkSession, root: str):
     """``(found, value)``: the newest complete state's recorded load time, if it has one."""
     done = states(spark, root)
@@ -267,9 +259,9 @@ def publish(
     if any(existing == token for _, existing, _ in done):
         return None
     number = (done[-1][0] + 1) if done else 1
-    path = f"{root}/{STATE_PREFIX}{number:06d}-{token}"
-    if exists(spark, path):
-        path = f"{root}/{STATE_PREFIX}{number:06d}-{token}-{uuid.uuid4().hex[:8]}"
+    # A write that failed leaves its folder; the next try takes the next number and keeps the id.
+    while exists(spark, path := f"{root}/{STATE_PREFIX}{number:06d}-{token}"):
+        number += 1
     described = with_descriptions(df, descriptions)
     if closed is None:
         described.write.mode("errorifexists").parquet(path)
