@@ -83,7 +83,8 @@ def pattern_spans(text: str) -> list[Span]:
 
 def novelty_meter() -> Callable[[str, int, int], float]:
     """A function of (text, start, end): bytes that the string adds to its compressed surroundings, per byte of
-    information that a random string over the same kinds of characters would have."""
+    information that a random string over the same kinds of characters would have.  Other copies of the string
+    do not count as surroundings, so a secret given twice costs as much as one given once."""
     primed = zstandard.ZstdCompressor(
         level=19,
         dict_data=zstandard.ZstdCompressionDict(IDENTIFIERS.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT),
@@ -92,8 +93,11 @@ def novelty_meter() -> Callable[[str, int, int], float]:
     )
 
     def novelty(text: str, start: int, end: int) -> float:
-        around = text[max(0, start - AROUND) : start] + text[end : end + AROUND]
         value = text[start:end]
+        # Copies of the string nearby are blanked out, even those that reach into the surroundings only in part.
+        blanked = lambda part: part.replace(value, " " * len(value))
+        before, after = blanked(text[max(0, start - AROUND - len(value)) : start]), blanked(text[end : end + AROUND + len(value)])
+        around = before[-AROUND:] + after[:AROUND]
         added = len(primed.compress((around + value).encode())) - len(primed.compress(around.encode()))
         letters = 26 * (any(c.islower() for c in value) + any(c.isupper() for c in value)) + 10 * any(c.isdigit() for c in value)
         return added / (len(value) * math.log2(max(letters, 2)) / 8)
