@@ -1,10 +1,11 @@
 """Find credentials in text.
 
 Three patterns find secrets by their form: assignments to names such as ``password``, cloud
-access keys and long hex strings.  A fourth search finds secrets of unknown form: a string near
-a sensitive word is compressed by zstandard primed with a dictionary of common identifiers and
-with the text around it.  A name or a word costs few bytes beyond what its surroundings cost; a
-random secret costs nearly its full information content, and is reported.
+access keys and long hex strings.  A fourth search finds secrets of unknown form: each long
+string near a sensitive word, and each line that continues a secret, is compressed by zstandard
+primed with a dictionary of common identifiers and with the text around it.  A name or a word
+costs few bytes beyond what its surroundings cost; a random secret costs nearly its full
+information content, and is reported.
 """
 
 from __future__ import annotations
@@ -30,13 +31,22 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 
-#: A sensitive word, then up to 48 characters of the same line, then a string that may be secret.
 SENSITIVE = re.compile(
-    r"(?:authorization|bearer|credential|passphrase|passwd|password|private|secret|signature|token|api_?key|access_?key)"
-    r"[^\n]{0,48}?(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,40}[0-9])([A-Za-z0-9+/_=-]{20,})",
+    r"authorization|bearer|credential|passphrase|passwd|password|private|secret|signature|token|api_?key|access_?key",
     re.IGNORECASE | re.ASCII,
 )
 
+#: A string that may be secret, without the letter of an escaped line end before it.
+STRING = re.compile(r"(?<![A-Za-z0-9+/_=-])(?:(?<=\\)[nrt])?([A-Za-z0-9+/_=-]{20,})")
+#: Its parts, such as a name and a value, with equals signs at their end only.
+PART = re.compile(r"[A-Za-z0-9+/_-]{20,}(?:=+(?![A-Za-z0-9+/_=-]))?")
+
+#: What stands between the lines of a wrapped string: line ends, also escaped ones, quotes and comment signs.
+BREAK = r"(?:\\[nrt]|[^A-Za-z0-9]){1,24}"
+WRAPPED = re.compile(BREAK)
+#: The short last line of a wrapped key.
+LAST_LINE = re.compile(rf"{BREAK}?([A-Za-z0-9+/]{{1,19}}=*)(?={BREAK}?-----END)")
+
 #: Names that are common in code and settings; strings made of them are not secret.
 IDENTIFIERS = (
     "access account address admin api application array auth authorization base64 bearer boolean bucket buffer cache "
@@ -52,9 +62,10 @@ IDENTIFIERS = (
     "type undefined unique update upload user username value variable version virtual window workspace write your "
     "abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 0123456789 xxxxxxxxxxxxxxxx 0000000000000000"
 )
+#: Characters around a string that its size is measured against, and around a sensitive word that are searched.
 AROUND = 160
 
-#: A text without any of these (in lower case) cannot match ``ASSIGN``, or ``SENSITIVE``.
+#: A text without any of these (in lower case) cannot match ``ASSIGN``, or hold a word of ``SENSITIVE``.
 ASSIGN_HINTS = ("passw", "secret", "token", "api")
 SENSITIVE_HINTS = (*ASSIGN_HINTS, "authorization", "bearer", "credential", "passphrase", "private", "signature", "access")
 
@@ -100,7 +111,7 @@ def novelty_meter() -> Callable[[str, int, int], float]:
         around = before[-AROUND:] + after[:AROUND]
         added = len(primed.compress((around + value).encode())) - len(primed.compress(around.encode()))
         letters = 26 * (any(c.islower() for c in value) + any(c.isupper() for c in value)) + 10 * any(c.isdigit() for c in value)
-        return added / (len(value) * math.log2(max(letters, 2)) / 8)
+        return added / (len(value) * math.log2(letters or len("+/_=-")) / 8)
 
     return novelty
 
@@ -111,15 +122,27 @@ def secret_finder(least_novelty: float = 0.85) -> Callable[[str], list[Span]]:
 
     def find(text: str) -> list[Span]:
         base = pattern_spans(text)
-        novel, at = [], 0
         lowered = text.lower()
         if not any(x in lowered for x in SENSITIVE_HINTS):
             return base
-        while m := SENSITIVE.search(text, at):
+        is_free = lambda start, end: all(end <= s.start or s.end <= start for s in base)
+        is_novel = lambda start, end: is_free(start, end) and novelty(text, start, end) >= least_novelty
+        words = [m.span() for m in SENSITIVE.finditer(text)]
+        novel, word, last = [], 0, None
+        for m in STRING.finditer(text) if words else ():
             start, end = m.span(1)
-            at = end
-            if all(end <= s.start or s.end <= start for s in base) and novelty(text, start, end) >= least_novelty:
-                novel.append(Span(start, 3, end))
+            while word < len(words) and words[word][1] + AROUND <= start:
+                word += 1
+            near = word < len(words) and words[word][0] - AROUND < end
+            if not near and not (last and start - last <= 24 and WRAPPED.fullmatch(text, last, start)):
+                continue
+            parts = [x.span() for x in PART.finditer(text, start, end)]
+            found = [x for x in parts if is_novel(*x)] or [x for x in [(start, end)] if parts != [x] and is_novel(*x)]
+            if found:
+                last = end
+                if (rest := LAST_LINE.match(text, end)) and is_free(*rest.span(1)):
+                    found.append(rest.span(1))
+            novel += [Span(at, 3, to) for at, to in found]
         return sorted(base + novel)
 
     return find
