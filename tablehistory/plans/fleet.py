@@ -560,8 +560,8 @@ def vehicle_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Each stream keeps its table and its progress under ``root``, so the next call with the same root goes
-# on where this one ended; without one it starts afresh.  Pass ``final=False`` while the newest load
-# may still be arriving: it is then applied by the call that sees a later one.
+# on where this one ended; without one it starts afresh.  The newest load may still be arriving, so it is
+# applied by the call that sees a later one; pass ``final=True`` only where the source is known to be complete.
 
 
 def _stream_roots(spark: SparkSession, name: str, root: str | None) -> tuple[str, str]:
@@ -569,7 +569,7 @@ def _stream_roots(spark: SparkSession, name: str, root: str | None) -> tuple[str
     return f"{root}/{name}", f"{root}/_stream"
 
 
-def vehicle_history_stream(spark: SparkSession, folder: str, root: str | None = None, final: bool = True) -> DataFrame:
+def vehicle_history_stream(spark: SparkSession, folder: str, root: str | None = None, final: bool = False) -> DataFrame:
     """The day-granular vehicle history kept up to date from the vehicle feed read as a stream."""
     target, checkpoint = _stream_roots(spark, "silver_vehicle", root)
 
@@ -584,7 +584,7 @@ def vehicle_history_stream(spark: SparkSession, folder: str, root: str | None =
     )
 
 
-def vehicle_soft_delete_stream(spark: SparkSession, folder: str, root: str | None = None, final: bool = True) -> DataFrame:
+def vehicle_soft_delete_stream(spark: SparkSession, folder: str, root: str | None = None, final: bool = False) -> DataFrame:
     """Vehicle history with soft deletes from full snapshots arriving as a stream."""
     target, checkpoint = _stream_roots(spark, "silver_vehicle_soft_delete", root)
 
@@ -600,7 +600,7 @@ def vehicle_soft_delete_stream(spark: SparkSession, folder: str, root: str | Non
     )
 
 
-def contract_gold_stream(spark: SparkSession, folder: str, root: str | None = None, final: bool = True) -> DataFrame:
+def contract_gold_stream(spark: SparkSession, folder: str, root: str | None = None, final: bool = False) -> DataFrame:
     """The gold contract table kept up to date from the contract feed read as a stream."""
     target, checkpoint = _stream_roots(spark, "gold_contract", root)
 

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from compare import bag
 from tablehistory.operators.keyless import scd2_load_keyed
 from tablehistory.operators.latest import gold_upsert, scd1_upsert
 from tablehistory.plans import fleet
@@ -58,3 +59,19 @@ def test_streams_resume_read_part_files_and_wait_for_whole_snapshots(spark, scra
     expected = stream("once", "in", True)
     arriving.write.mode("append").parquet(f"{scratch}/in/vehicle_feed.parquet")
     assert stream("waiting", "in", False) == expected
+
+
+def test_streams_apply_a_load_that_arrives_in_two_halves_whole(spark, scratch, testdata):
+    feed = spark.read.parquet(f"{testdata}/sf0.001/vehicle_feed.parquet")
+    times = [r[0] for r in feed.select("meta_load_ts").distinct().orderBy("meta_load_ts").limit(3).collect()]
+    early = F.crc32("vehicle_code") % 2 == 0
+    newest = F.col("meta_load_ts") == F.lit(times[1])
+    parts = [
+        feed.where((F.col("meta_load_ts") == F.lit(times[0])) | (newest & early)),
+        feed.where((newest & F.coalesce(~early, F.lit(True))) | (F.col("meta_load_ts") == F.lit(times[2]))),
+    ]
+    for part in parts:
+        part.write.mode("append").parquet(f"{scratch}/in/vehicle_feed.parquet")
+        found = fleet.vehicle_soft_delete_stream(spark, f"{scratch}/in", f"{scratch}/kept")
+    expected = fleet.vehicle_history_soft_delete_job(spark, f"{scratch}/in", until=times[1])
+    assert bag(found.collect()) == bag(expected.collect())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from compare import bag, duckdb_rows, spark_rows
@@ -36,8 +38,8 @@ CASES = {
     "vehicle_state_as_of": (fleet.vehicle_state_as_of, fleet_sql.VEHICLE_STATE_AS_OF_SQL),
     "segment_lookup": (fleet.segment_seed_job, fleet_sql.SEGMENT_LOOKUP_SQL),
     "gold_from_history": (fleet.contract_history_to_gold, fleet_sql.GOLD_CONTRACT_FROM_HISTORY_SQL),
-    "vehicle_history_stream": (fleet.vehicle_history_stream, fleet_sql.VEHICLE_HISTORY_SQL),
-    "contract_gold_stream": (fleet.contract_gold_stream, fleet_sql.CONTRACT_GOLD_SQL),
+    "vehicle_history_stream": (partial(fleet.vehicle_history_stream, final=True), fleet_sql.VEHICLE_HISTORY_SQL),
+    "contract_gold_stream": (partial(fleet.contract_gold_stream, final=True), fleet_sql.CONTRACT_GOLD_SQL),
     "trip_append_stream": (fleet.trip_append_stream, fleet_sql.TRIP_APPEND_SQL),
     "soft_delete": (fleet.vehicle_history_soft_delete_job, fleet_sql.VEHICLE_SOFT_DELETE_SQL),
     "soft_delete_day_before": (fleet.scd2_soft_delete_day_before, fleet_sql.VEHICLE_SOFT_DELETE_DAY_BEFORE_SQL),
