@@ -130,14 +130,16 @@ def code_lengths(model: LanguageModel, texts: pa.Array) -> np.ndarray:
 def fit(docs: DataFrame, text_column: str = "text", language_column: str = "lang", per_language: int = 1500) -> LanguageModel:
     """Learn from labelled texts; rows without text or language are left out.
 
-    About ``per_language`` texts of each language are used, chosen by a hash of the text; this
-    bounds the size of the model and of what the driver receives.
+    About ``per_language`` different texts of each language are used, all if it has no more, chosen by
+    a hash of the text; this bounds the size of the model and of what the driver receives.  Copies
+    of a text count once.
     """
     labelled = docs.select(F.col(text_column).alias("text"), F.col(language_column).alias("language")).where("text is not null and language is not null")
-    sizes = labelled.groupBy("language").count()
-    share = F.broadcast(sizes.select("language", (F.lit(float(per_language)) / F.col("count")).alias("share")))
+    # Hashes stand for the texts here, so that only the chosen texts are shuffled.
+    sizes = labelled.groupBy("language").agg(F.count_distinct(F.xxhash64("text")).alias("texts"))
+    share = F.broadcast(sizes.select("language", (F.lit(float(per_language)) / F.col("texts")).alias("share")))
     chosen = labelled.join(share, "language").where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < F.col("share") * 1_000_003)
-    counts = count_grams(chosen.select("text", "language"), "text", "language").toArrow()
+    counts = count_grams(chosen.select("text", "language").distinct(), "text", "language").toArrow()
     if not counts.num_rows:
         raise ValueError("there is no labelled text to learn languages from")
     return build_model(
