@@ -40,7 +40,7 @@ def driven_trips(spark: SparkSession, folder: str) -> DataFrame:
     """The latest state of each trip that was not cancelled, with its ``day`` and the ``km`` that count."""
     latest = scd1_upsert(None, fleet.trip_feed(spark, folder), fleet.TRIP_KEY, time_column=LOAD_TS)
     km = F.when(F.col("distance_km") > 0, F.col("distance_km")).otherwise(0.0)
-    return latest.where("trip_status <> 'cancelled'").withColumns({"day": F.to_date("trip_start"), "km": km})
+    return latest.where(~F.col("trip_status").eqNullSafe("cancelled")).withColumns({"day": F.to_date("trip_start"), "km": km})
 
 
 def vehicle_daily_snapshot(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from tablehistory.plans.fleet_sql import CONTRACT_GOLD_SQL, CONTRACT_HISTORY_SQL
 
 _TRIPS = f"""t AS (
   SELECT *, CAST(trip_start AS DATE) AS day, greatest(distance_km, 0.0) AS km
-  FROM ({TRIP_LATEST_SQL}) WHERE trip_status <> 'cancelled')"""
+  FROM ({TRIP_LATEST_SQL}) WHERE trip_status IS DISTINCT FROM 'cancelled')"""
 
 VEHICLE_DAY_SQL = f"""
 WITH {_TRIPS},

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import shutil
+
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from compare import bag, duckdb_rows, spark_rows
 from tablehistory.plans import fleet, fleet_gold, fleet_gold_sql
@@ -28,6 +33,19 @@ def test_table_matches_duckdb(spark, testdata, name, scale):
     assert bag(rows) == bag(expected)
 
 
+def test_trips_without_a_status_count(spark, testdata, scratch):
+    folder = shutil.copytree(f"{testdata}/sf0.001", f"{scratch}/in")
+    trips = pq.read_table(f"{folder}/trip_feed.parquet")
+    trip = trips["trip_id"][0].as_py()
+    at = trips.schema.get_field_index("trip_status")
+    status = pc.if_else(pc.equal(trips["trip_id"], trip), None, trips["trip_status"])
+    pq.write_table(trips.set_column(at, trips.schema.field(at), status), f"{folder}/trip_feed.parquet")
+    assert fleet_gold.driven_trips(spark, folder).where(F.col("trip_id") == trip).count() == 1
+    for name in ("vehicle_day", "contract_mileage"):
+        query, sql, _ = CASES[name]
+        assert bag(spark_rows(query(spark, folder))[1]) == bag(duckdb_rows(folder, sql)[1])
+
+
 def test_a_refresh_goes_on_where_the_last_one_ended(spark, testdata, scratch, monkeypatch):
     jobs = {n: fleet.FLEET_MODELS[n] for n in ("silver_vehicle", "silver_trip", "gold_contract")}
     monkeypatch.setattr(fleet, "FLEET_MODELS", jobs)
