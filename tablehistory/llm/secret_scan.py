@@ -3,15 +3,15 @@
 Three patterns find secrets by their form: assignments to names such as ``password``, cloud
 access keys and long hex strings.  A fourth search finds secrets of unknown form: each long
 string near a sensitive word, and each line that continues a secret, is compressed by zstandard
-primed with a dictionary of common identifiers and with the text around it.  A name or a word
-costs few bytes beyond what its surroundings cost; a random secret costs nearly its full
-information content, and is reported.
+primed with a dictionary of common identifiers and ordinary text, and with the text around it.  Names,
+paths and words in any of several languages cost few bytes beyond what their surroundings cost; a
+random secret costs more than its length in characters of ordinary text would, and is reported.
 """
 
 from __future__ import annotations
 
-import math
 import re
+from bisect import bisect_right
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -38,6 +38,7 @@ SENSITIVE = re.compile(
 
 #: A string that may be secret, without the letter of an escaped line end before it.
 STRING = re.compile(r"(?<![A-Za-z0-9+/_=-])(?:(?<=\\)[nrt])?([A-Za-z0-9+/_=-]{20,})")
+LONG = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 #: Its parts, such as a name and a value, with equals signs at their end only.
 PART = re.compile(r"[A-Za-z0-9+/_-]{20,}(?:=+(?![A-Za-z0-9+/_=-]))?")
 
@@ -62,6 +63,29 @@ IDENTIFIERS = (
     "type undefined unique update upload user username value variable version virtual window workspace write your "
     "abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 0123456789 xxxxxxxxxxxxxxxx 0000000000000000"
 )
+#: Made-up lines in several languages, addresses, paths and code: the words and the letter frequencies of ordinary text.
+ORDINARY = """
+The committee will publish its report next week, and readers are invited to send their comments before the end of the month.
+After the storm the ferry was late again; nobody on the island knew whether the doctor would arrive in time.
+Most of these questions have a simple answer, although the reasons behind it are rarely explained in the handbook.
+Die Verwaltung der Stadt hat gestern beschlossen, die Versicherung der Gesellschaft für ein weiteres Jahr zu übernehmen.
+Wissenschaftliche Untersuchungen zeigen, dass Schifffahrt und Wirtschaft zwischen den beiden Ländern zugenommen haben.
+La municipalité a annoncé que les travaux commenceront après les vacances, lorsque les élèves seront revenus de la montagne.
+Les voyageurs attendaient devant la gare, mais aucun train ne pouvait partir avant la fin de la matinée.
+El ayuntamiento informó que las obras de la estación terminarán antes del verano y que no habrá retrasos importantes.
+Nuestra investigación demuestra que los habitantes prefieren caminar cuando las calles están limpias y tranquilas.
+A câmara municipal anunciou que a construção da ponte será concluída depois das chuvas, segundo a informação publicada.
+https://www.example.com/news/politics/government-announces-new-measures-for-housing-and-energy.html
+https://docs.example.org/en/latest/user-guide/getting-started/installation-and-configuration/index.html
+/usr/local/share/applications/resources/templates/default-settings/application.properties
+public static void main(String[] arguments) throws IllegalArgumentException { return new AbstractConfigurationProvider(); }
+def find_customer_by_address(self, customer_id, include_inactive=False): raise NotImplementedError("not supported")
+import org.example.context.annotation.ConditionalOnMissingBean; private final TransactionManagerFactory managerFactory;
+const responseHandler = async (request, options) => { console.log('Connection refused'); await database.findOneAndUpdate(query); };
+"""
+LETTER = re.compile("[A-Za-z]")
+#: Where a name in mixed case begins its next word.
+NEXT_WORD = re.compile("(?<=[a-z0-9])(?=[A-Z])")
 #: Characters around a string that its size is measured against, and around a sensitive word that are searched.
 AROUND = 160
 
@@ -93,31 +117,48 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def novelty_meter() -> Callable[[str, int, int], float]:
-    """A function of (text, start, end): bytes that the string adds to its compressed surroundings, per byte of
-    information that a random string over the same kinds of characters would have.  Other copies of the string
-    do not count as surroundings, so a secret given twice costs as much as one given once."""
-    primed = zstandard.ZstdCompressor(
-        level=19,
-        dict_data=zstandard.ZstdCompressionDict(IDENTIFIERS.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT),
-        write_checksum=False,
-        write_content_size=False,
-    )
+    """A function of (text, start, end): bits that the string adds to its compressed surroundings, per character.
+
+    Letters are compared in lower case with words parted, as names are written in many ways.  Reversed
+    ordinary text goes before the surroundings: it repeats nothing of the dictionary, so letters cost what they
+    cost in ordinary text, and rare ones more.  Other long strings do not count as surroundings, so a secret
+    given twice, or among others, costs as much as one given once.
+    """
+    plain = lambda part: NEXT_WORD.sub("_", part).lower()
+    known = zstandard.ZstdCompressionDict(plain(ORDINARY + IDENTIFIERS).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    primed = zstandard.ZstdCompressor(level=6, dict_data=known, write_checksum=False, write_content_size=False)
+    letters = ORDINARY.lower()[::-1]
+    size = lambda part: len(primed.compress((letters + plain(part)).encode()))
 
     def novelty(text: str, start: int, end: int) -> float:
         value = text[start:end]
         # Copies of the string nearby are blanked out, even those that reach into the surroundings only in part.
         blanked = lambda part: part.replace(value, " " * len(value))
         before, after = blanked(text[max(0, start - AROUND - len(value)) : start]), blanked(text[end : end + AROUND + len(value)])
-        around = before[-AROUND:] + after[:AROUND]
-        added = len(primed.compress((around + value).encode())) - len(primed.compress(around.encode()))
-        letters = 26 * (any(c.islower() for c in value) + any(c.isupper() for c in value)) + 10 * any(c.isdigit() for c in value)
-        return added / (len(value) * math.log2(letters or len("+/_=-")) / 8)
+        around = LONG.sub(" ", before[-AROUND:] + " " + after[:AROUND]) + " "
+        return 8 * (size(around + value) - size(around)) / len(value)
 
     return novelty
 
 
-def secret_finder(least_novelty: float = 0.85) -> Callable[[str], list[Span]]:
-    """A function from a text to all its spans, in order.  Novel spans never overlap those of the patterns."""
+def joined(spans: list[Span]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the stretches that sorted spans cover."""
+    starts, ends = [], []
+    for span in spans:
+        if ends and span.start < ends[-1]:
+            ends[-1] = max(ends[-1], span.end)
+        else:
+            starts.append(span.start)
+            ends.append(span.end)
+    return starts, ends
+
+
+def secret_finder(least_novelty: float = 7.0) -> Callable[[str], list[Span]]:
+    """A function from a text to all its spans, in order.  Novel spans never overlap those of the patterns.
+
+    Names, paths and long words of ordinary text add up to six bits a character, random letters and digits seven
+    or more.  Strings without a letter are numbers or rules and are never novel.
+    """
     novelty = novelty_meter()
 
     def find(text: str) -> list[Span]:
@@ -125,8 +166,9 @@ def secret_finder(least_novelty: float = 0.85) -> Callable[[str], list[Span]]:
         lowered = text.lower()
         if not any(x in lowered for x in SENSITIVE_HINTS):
             return base
-        is_free = lambda start, end: all(end <= s.start or s.end <= start for s in base)
-        is_novel = lambda start, end: is_free(start, end) and novelty(text, start, end) >= least_novelty
+        starts, ends = joined(base)
+        is_free = lambda start, end: bisect_right(ends, start) == bisect_right(starts, end - 1)
+        is_novel = lambda start, end: is_free(start, end) and LETTER.search(text, start, end) and novelty(text, start, end) >= least_novelty
         words = [m.span() for m in SENSITIVE.finditer(text)]
         novel, word, last = [], 0, None
         for m in STRING.finditer(text) if words else ():
