@@ -160,6 +160,8 @@ def decode(tokens: list[str], ids: np.ndarray) -> str:
 def with_token_ids(docs: DataFrame, vocabulary: str, text_column: str = "text", keep_text: bool = True) -> DataFrame:
     """Append ``ids``, the token ids of each text; a null text has none.
 
+    A column called ``ids`` is replaced, and an empty table gives no rows.
+
     ``vocabulary`` is the path of a tokenizer file that every executor can open.
     """
 
@@ -176,7 +178,10 @@ def with_token_ids(docs: DataFrame, vocabulary: str, text_column: str = "text",
 
 
 def with_round_trip(docs: DataFrame, vocabulary: str, text_column: str = "text", keep_text: bool = True) -> DataFrame:
-    """Append ``n_tokens`` and digests of each text's ids and of the text decoded from them."""
+    """Append ``n_tokens`` and digests of each text's ids and of the text decoded from them.
+
+    Columns of these names are replaced, and an empty table gives no rows.  A null text counts as an empty one.
+    """
 
     def make():
         cache, tokens = pair_cache(vocabulary)

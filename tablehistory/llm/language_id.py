@@ -132,7 +132,7 @@ def fit(docs: DataFrame, text_column: str = "text", language_column: str = "lang
 
     About ``per_language`` different texts of each language are used, all if it has no more, chosen by
     a hash of the text; this bounds the size of the model and of what the driver receives.  Copies
-    of a text count once.
+    of a text count once.  Without any labelled text the model knows no language.
     """
     labelled = docs.select(F.col(text_column).alias("text"), F.col(language_column).alias("language")).where("text is not null and language is not null")
     # Hashes stand for the texts here, so that only the chosen texts are shuffled.
@@ -141,7 +141,7 @@ def fit(docs: DataFrame, text_column: str = "text", language_column: str = "lang
     chosen = labelled.join(share, "language").where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < F.col("share") * 1_000_003)
     counts = count_grams(chosen.select("text", "language").distinct(), "text", "language").toArrow()
     if not counts.num_rows:
-        raise ValueError("there is no labelled text to learn languages from")
+        return LanguageModel([], [], [], [], [])
     return build_model(
         counts["language"].to_numpy(), counts["gram"].to_numpy().astype(np.uint64), counts["n"].to_numpy()
     )
@@ -150,7 +150,8 @@ def fit(docs: DataFrame, text_column: str = "text", language_column: str = "lang
 def with_language(docs: DataFrame, model: LanguageModel, text_column: str = "text", keep_text: bool = True) -> DataFrame:
     """Append ``lang_pred`` and ``score``, the probability that the code lengths give the prediction.
 
-    A null text, or one without a letter, is ``und`` with score 0.
+    A null text, one without a letter, and any text if the model knows no language, is ``und`` with
+    score 0.  Columns of these names are replaced, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -159,6 +160,8 @@ def with_language(docs: DataFrame, model: LanguageModel, text_column: str = "tex
         names = np.array(model.languages, object)
 
         def compute(texts: pa.Array) -> list:
+            if not model.languages:
+                return [pa.array([UNKNOWN] * len(texts), pa.string()), np.zeros(len(texts))]
             bits = code_lengths(model, texts)
             best = bits.argmin(1)
             score = 1 / np.exp2(np.maximum(bits.min(1, keepdims=True) - bits, -1000)).sum(1)

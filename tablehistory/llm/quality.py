@@ -148,7 +148,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> QualityMode
     """Learn from (doc_id, quality) labels and (doc_id, text) documents.
 
     About ``sample`` labelled documents are used, chosen by a hash of doc_id, which bounds what
-    is broadcast and what the driver receives.  Null labels and ids are left out.
+    is broadcast and what the driver receives.  Null labels and ids are left out.  Without any labelled
+    document the model scores every text 0.5.
     """
     known = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     share = sample / max(known.count(), 1)
@@ -157,13 +158,16 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> QualityMode
     fields = [T.StructField("features", T.ArrayType(T.DoubleType()))]
     rows = with_text_columns(texts, "text", fields, lambda: lambda x: [pa.array(list(describe(x)), pa.list_(pa.float64()))], keep_text=False).toArrow()
     if not rows.num_rows:
-        raise ValueError("there is no labelled document to learn quality from")
+        return QualityModel(0.0, [], [], [], [])
     features = rows["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
     return fit_tables(features, rows["quality"].to_numpy().astype(np.float64))
 
 
 def with_quality(docs: DataFrame, model: QualityModel, text_column: str = "text", name: str = "score", keep_text: bool = True) -> DataFrame:
-    """Append the probability that a text is of good quality; null and empty texts have one too."""
+    """Append the probability that a text is of good quality; null and empty texts have one too.
+
+    A column called ``name`` is replaced, and an empty table gives no rows.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return with_text_columns(docs, text_column, [T.StructField(name, T.DoubleType())], lambda: lambda x: [shared.value.score(describe(x))], keep_text)
 

@@ -196,7 +196,10 @@ SPAN_TYPE = T.ArrayType(
 
 
 def with_secrets(docs: DataFrame, text_column: str = "text", keep_text: bool = True) -> DataFrame:
-    """Append ``secrets``, the array of (kind, start, end) found in each text; a null or empty text has none."""
+    """Append ``secrets``, the array of (kind, start, end) found in each text.
+
+    A null or empty text has none, an empty table gives no rows, and a column called ``secrets`` is replaced.
+    """
 
     def make() -> Callable[[pa.Array], list]:
         find = secret_finder()

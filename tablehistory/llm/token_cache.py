@@ -8,6 +8,7 @@ tokenized, and the ids of all texts are gathered with numpy.
 from __future__ import annotations
 
 import os
+import unicodedata
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 REMEMBERED, LONGEST = 450_000, 64
 
 
-#: Marks that the tokenizers always part from the letters before them.
+#: Marks that the tokenizers always part from the letters before them, but not from accents that stand alone.
 MARKS = ".,!#$%&*|"
 
 
@@ -28,7 +29,11 @@ def stem_and_marks(word: str) -> tuple[str, str]:
     stem = word.rstrip(MARKS)
     if not stem.isalpha():
         return word, ""
-    return stem.lower() if stem.isascii() else stem, word[len(stem) :]
+    if stem.isascii():
+        return stem.lower(), word[len(stem) :]
+    # Some letters, such as a capital I with a dot, become a letter and an accent, which then joins the marks.
+    whole = unicodedata.normalize("NFC", stem[-1].lower())[-1].isalpha()
+    return (stem, word[len(stem) :]) if whole else (word, "")
 
 
 class TokenCache:

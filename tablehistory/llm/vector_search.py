@@ -41,12 +41,12 @@ def matrix(column: pa.Array) -> np.ndarray:
     return values / np.sqrt((values * values).sum(1, keepdims=True))
 
 
-def choose_pivots(vectors: DataFrame, count: int) -> np.ndarray:
-    """Up to ``PIVOTS`` vectors from a sample of about four times as many, chosen by hash.
+def choose_pivots(vectors: DataFrame, different: int) -> np.ndarray:
+    """Up to ``PIVOTS`` of about ``different`` different vectors, from a sample four times as large, chosen by hash.
 
     None is within ``APART`` of another, or a group of near copies would take many places in every order.
     """
-    share = 4 * PIVOTS / max(count, 1)
+    share = 4 * PIVOTS / max(different, 1)
     hashed = vectors.withColumn("hash", F.xxhash64("vector")).where(F.pmod("hash", F.lit(1_000_003)) <= share * 1_000_003)
     sample = matrix(hashed.groupBy("hash").agg(F.first("vector").alias("vector")).orderBy("hash").toArrow()["vector"].combine_chunks())
     free = np.ones(len(sample), bool)
@@ -79,12 +79,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """
     spark = vectors.sparkSession
     vectors, queries = (x.select("id", "vector").where(USABLE) for x in (vectors, queries))
-    length = vectors.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
+    different = F.approx_count_distinct(F.xxhash64("vector")).alias("different")
+    length = vectors.groupBy(F.size("vector").alias("n")).agg(F.count("*").alias("count"), different).orderBy(F.desc("count"), "n").first()
     schema = "query_id long, vec_id long, score double"
     if not length:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     vectors, queries = (x.where(F.size("vector") == length["n"]) for x in (vectors, queries))
-    shared_pivots = spark.sparkContext.broadcast(choose_pivots(vectors, length["count"]))
+    shared_pivots = spark.sparkContext.broadcast(choose_pivots(vectors, length["different"]))
     blocks = max(1, -(-queries.count() * 5 // (4 * QUERIES_AT_ONCE)))
 
     def search(block: int) -> DataFrame:
