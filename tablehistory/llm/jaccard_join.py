@@ -165,8 +165,8 @@ def linked_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         with written_for_now(whole.where("node is not null").groupBy("node").agg(F.min("id").alias("id"), *first), "nodes") as whole:
             nodes = written(whole.drop("prefix"), "nodes")
             entries = whole.select("node", F.col("n").cast("int").alias("n"), F.posexplode("prefix").alias("place", "ngram"))
-            shared = F.count("*").over(Window.partitionBy("ngram")) > 1
-            index = written(entries.withColumn("shared", shared).where("shared").drop("shared"), "index")
+            # Counts combine before they are shuffled, and a join can split the rows of a common n-gram.
+            index = written(entries.join(entries.groupBy("ngram").count().where("count > 1"), "ngram", "left_semi"), "index")
     filled = described.where("node is not null")
 
     links, hubs, most_pairs = None, 1, PAIRS_PER_ROW * index.count()
@@ -174,19 +174,19 @@ def linked_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     last = False
     while not last:
         # Lists whose nodes are all connected have nothing more to tell.
-        inside = Window.partitionBy("ngram")
         lists = index.join(group_of, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        lists = lists.withColumns({"low": F.min("component").over(inside), "high": F.max("component").over(inside)}).where("low <> high")
-        # The text that near copies come from has few n-grams of its own, so common ones stand early in its prefix.
-        lists = lists.withColumn("turn", F.row_number().over(inside.orderBy("place", "node")))
-        lists = written(lists.select("ngram", F.struct("node", "n", "place", "component").alias("x"), "turn"), "lists")
+        open_lists = lists.groupBy("ngram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+        lists = lists.join(open_lists, "ngram", "left_semi")
+        lists = written(lists.select("ngram", F.struct("node", "n", "place", "component").alias("x")), "lists")
         sizes = lists.groupBy("ngram", "x.component").count().groupBy("ngram").agg(F.sum("count").alias("all"), F.sum(F.col("count") * F.col("count")).alias("within"))
         pairs = sizes.agg(F.sum((F.col("all") * F.col("all") - F.col("within")) / 2)).first()[0]
         if not pairs:
             break
         last = links is not None and pairs <= most_pairs
-        hub = lists if last else lists.where(F.col("turn") <= hubs)
-        met = lists.drop("turn").join(hub.select("ngram", F.col("x").alias("hub")), "ngram")
+        # The text that near copies come from has few n-grams of its own, so common ones stand early in its prefix.
+        turn = F.row_number().over(Window.partitionBy("ngram").orderBy("x.place", "x.node"))
+        hub = lists if last else written(lists.withColumn("turn", turn).where(F.col("turn") <= hubs).drop("turn"), "hubs")
+        met = lists.join(hub.select("ngram", F.col("x").alias("hub")), "ngram")
         met = met.where("hub.component <> x.component").where(may_be_similar("hub", "x"))
         pairs = met.select(F.least("hub.node", "x.node").alias("a"), F.greatest("hub.node", "x.node").alias("b")).distinct()
         pairs = written(likely_pairs(pairs, nodes), "pairs")
@@ -195,7 +195,7 @@ def linked_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str =
             found = written(similar(pairs, sets), "links")
         links = found if links is None else links.unionAll(found)
         group_of = connected_components(links)
-        index = lists.where(F.col("turn") > hubs).select("x.node", "x.n", "x.place", "ngram")
+        index = lists.select("x.node", "x.n", "x.place", "ngram").join(hub.select("ngram", "x.node"), ["ngram", "node"], "left_anti")
         hubs *= 4
 
     named = nodes.join(group_of, "node", "left").select("node", "id", F.coalesce("component", "node").alias("component"))

@@ -144,7 +144,9 @@ def near_groups(vectors: DataFrame, least: float = 0.95) -> DataFrame:
 
     # A ball's members stand in the tables under the code of one of them.
     ball_codes = members.where(is_ball).groupBy("part_of").agg(F.min_by("code", F.struct("off", "node")).alias("ball_code"))
-    entries = members.join(ball_codes, "part_of", "left").select("part_of", F.coalesce("ball_code", "code").alias("code"), F.explode("entries").alias("entry")).distinct()
+    own_code = F.when(~is_ball, F.col("code")).alias("code")
+    entries = members.select("part_of", own_code, F.explode("entries").alias("entry")).distinct()  # a ball has few different ones
+    entries = entries.join(ball_codes, "part_of", "left").select("part_of", F.coalesce("code", "ball_code").alias("code"), "entry")
     a, b = (entries.select("entry", F.col("part_of").alias(x), F.col("code").alias(f"{x}_code")) for x in "ab")
     apart = F.bit_count(F.col("a_code").bitwiseXOR(F.col("b_code")))
     allowed = DIFFERENT + BALL_DIFFERENT * ((F.col("a") >= 0).cast("int") + (F.col("b") >= 0).cast("int"))

@@ -1,10 +1,10 @@
-"""Remove every passage of a corpus that has occurred before, by distributed prefix doubling.
+"""Remove every passage of a corpus that has occurred before.
 
-A suffix array finds repeated passages by sorting all suffixes.  Prefix doubling sorts them in
-rounds: suffixes are ranked by their first bytes, and pairs of ranks at a growing offset rank
-them by ever longer prefixes, until each is unique or the prefixes reach the length that counts.
-Only the equality of ranks matters here, so a rank is a 64-bit hash and Spark sorts (rank,
-position) rows.  Three rounds suffice for passages of ``LENGTH`` bytes:
+A suffix array finds repeated passages by sorting all suffixes, for instance in rounds that double the
+length compared.  A row for every byte would take many times the disk of the texts, so here only sampled
+positions, the anchors, are sorted, by hashes of the text around them.  Only the equality of ranks matters,
+so a rank is a 64-bit hash and Spark sorts (rank, position) rows.  Three rounds suffice for passages of
+``LENGTH`` bytes:
 
 1. Suffixes are ranked by half of ``LENGTH``.  Of all positions only anchors take part: the one
    with the smallest rank in each passage.  As the passage alone decides which position that is,
