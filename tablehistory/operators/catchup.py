@@ -86,16 +86,16 @@ def advance_progress(models: DataFrame, progress: DataFrame, runs: DataFrame) ->
     Only records dated after the old mark count.  ``f`` is the earliest of them whose status is
     not exactly ``'success'``; the new mark is the later of the old mark and the latest success
     before ``f`` (any success when there is no failure).  Marks never move back, and repeated
-    records change nothing.  One shuffle: the failure date is a window over the model's records.
+    records change nothing.  Records combine to one row per model and date before they are shuffled.
     """
     marks = models.join(progress.select("model", "last_date"), "model", "left")
     records = runs.select("model", "status", "run_date").join(marks, "model", "inner")
     records = records.where(F.col("last_date").isNull() | (F.col("run_date") > F.col("last_date")))
-    by_model = Window.partitionBy("model")
-    first_failure = F.min(F.when(F.col("status") != F.lit(SUCCESS), F.col("run_date"))).over(by_model)
-    records = records.select("*", first_failure.alias("_f"))
-    ok = (F.col("status") == F.lit(SUCCESS)) & (F.col("_f").isNull() | (F.col("run_date") < F.col("_f")))
-    reached = records.groupBy("model").agg(F.max(F.when(ok, F.col("run_date"))).alias("_s"))
+    ok = F.col("status") == F.lit(SUCCESS)
+    dates = records.groupBy("model", "run_date").agg(F.bool_and(ok).alias("_whole"), F.bool_or(ok).alias("_any"))
+    failures = dates.where(~F.col("_whole")).groupBy("model").agg(F.min("run_date").alias("_f"))
+    before = F.col("_any") & (F.col("_f").isNull() | (F.col("run_date") < F.col("_f")))
+    reached = dates.join(failures, "model", "left").where(before).groupBy("model").agg(F.max("run_date").alias("_s"))
     out = marks.join(reached, "model", "left")
     new_mark = F.when(F.col("last_date").isNull(), F.col("_s")).when(
         F.col("_s").isNull(), F.col("last_date")

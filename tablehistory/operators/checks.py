@@ -174,13 +174,14 @@ def ratio_outliers(
     the sample standard deviation of those means; groups with fewer than two entities drop out.
     The threshold is ``k`` deviations, plus the group mean when ``center``.
 
-    The per-entity means are a partial aggregate; the group statistics are a second aggregate
-    over one row per entity, joined back on the group.
+    Facts are aggregated per key before they meet the dimension, so a key that is in no dimension row, or
+    has very many facts, costs one row in the join.  The group statistics are a second aggregate over one
+    row per entity, joined back on the group.
     """
     dims = dim.where(_pred(dim_filter)).select(key, *label_columns, group)
-    joined = fact.where(_pred(fact_filter)).select(key, numerator, denominator).join(dims, key, "inner")
     ratio = F.when(F.col(denominator) != 0, F.col(numerator) / F.col(denominator))
-    means = joined.groupBy(key, *label_columns, group).agg(F.avg(ratio).alias(mean_name))
+    per_key = fact.where(_pred(fact_filter)).groupBy(key).agg(F.avg(ratio).alias(mean_name))
+    means = per_key.join(dims.distinct(), key, "inner").select(key, *label_columns, group, mean_name)
     stats = (
         means.where(F.col(group).isNotNull() & F.col(mean_name).isNotNull())
         .groupBy(group)

@@ -139,8 +139,8 @@ def scd2_content_keyed(
         F.struct(*[F.col(c) for c in out_cols]).alias("_trow"),
     )
     elements = events.unionByName(seeds, allowMissingColumns=True)
-    w = Window.partitionBy(*content).orderBy("_day")
-    later = w.rangeBetween(1, Window.unboundedFollowing)
+    # From the last day back, so that the frame only grows and its minimum is kept as it does.
+    later = Window.partitionBy(*content).orderBy(F.desc("_day")).rangeBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*content)
     first_seen = F.min(F.when(~F.col("_seed"), F.col("_day"))).over(whole)
     next_seen = F.min("_day").over(later)
@@ -210,8 +210,8 @@ def scd2_load_keyed(
     stamped = stamped.withColumn(key_column, load_key(cols, stamps))
 
     if time_column not in cols:
-        w = Window.partitionBy(key_column).orderBy(F.unix_micros(F.col(LOAD)))
-        next_load = F.min(F.col(LOAD)).over(w.rangeBetween(1, Window.unboundedFollowing))
+        w = Window.partitionBy(key_column).orderBy(F.desc(F.unix_micros(F.col(LOAD))))
+        next_load = F.min(F.col(LOAD)).over(w.rangeBetween(Window.unboundedPreceding, -1))
     else:
         next_load = F.lit(None).cast(TS)
     stamped = stamped.withColumn("_next_load", next_load)

@@ -110,7 +110,7 @@ def superseded():
 
 
 def _run_job(
-    spark, bronze, name, load, *, root=None, until=None, loads_per_commit=None, conflict_keys=None, closed=None
+    spark, bronze, name, load, *, root=None, until=None, loads_per_commit=None, conflict_keys=None, closed=None, take=None
 ) -> DataFrame:
     root = root or fresh_folder(spark, name)
     if until is not None:
@@ -127,6 +127,7 @@ def _run_job(
         conflict_keys=conflict_keys,
         loads_per_commit=loads_per_commit,
         closed=closed,
+        take=take,
     )
 
 
@@ -233,8 +234,13 @@ def contract_gold_job(spark: SparkSession, folder: str, **options) -> DataFrame:
     def load(target, batch):
         return gold_upsert(target, batch, CONTRACT_KEY, time_column=LOAD_TS, flag_column=None)
 
-    moves = contract_feed(spark, folder).where(F.col(LAST_MOVE) == F.lit("Y")).drop(LAST_MOVE)
-    return _run_job(spark, moves, "gold_contract", load, conflict_keys=[CONTRACT_KEY], **options)
+    def last_moves(batch):
+        return batch.where(F.col(LAST_MOVE) == F.lit("Y")).drop(LAST_MOVE)
+
+    return _run_job(
+        spark, contract_feed(spark, folder), "gold_contract", load,
+        conflict_keys=[CONTRACT_KEY], **options, take=last_moves,
+    )
 
 
 def contract_history_to_gold(spark: SparkSession, folder: str) -> DataFrame:

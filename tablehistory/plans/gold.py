@@ -1,10 +1,10 @@
 """Date-driven gold catch-up: run a model for every date missing since its progress mark.
 
-The dates come from the model's mark (see ``missing_dates``) and run oldest first.  After each date
-the gold table's next state is published, the mark moves forward to the date, and a run-log record
-with its status and elapsed seconds is appended.  The first failing date is logged and its error
-raised, so a restart retries from there.  ``dates_per_commit`` applies several dates in one pass
-of the upsert, each as its own batch in date order; they then succeed or fail together.
+The dates come from the model's mark (see ``missing_dates``) and run oldest first, each as its own batch.
+One pass of the upsert applies ``dates_per_commit`` of them, all by default; then the gold table's next
+state is published, the mark moves forward, and a run-log record is appended for each date.  If a pass over
+several dates fails, nothing of it is kept and its dates run one at a time, so everything before the first failing
+date is applied.  That date is logged and its error raised, and a restart retries from there.
 """
 
 from __future__ import annotations
@@ -50,7 +50,7 @@ def gold_catch_up(
     keys: Sequence[str] | str,
     time_column: str,
     run_id: str | None = None,
-    dates_per_commit: int = 1,
+    dates_per_commit: int | None = None,
 ) -> DataFrame | None:
     """Run ``model``'s gold upsert for each missing date through ``exec_date``; return the gold table."""
     run_id = run_id or uuid.uuid4().hex[:18]
@@ -59,9 +59,10 @@ def gold_catch_up(
         progress = spark.createDataFrame([], schemas.PROGRESS)
     models = spark.createDataFrame([(model,)], "model string")
     dates = [r["run_date"] for r in missing_dates(models, progress, exec_date).orderBy("run_date").collect()]
-    size = dates_per_commit
-    for begin in range(0, len(dates), size):
-        chunk = dates[begin : begin + size]
+    size = dates_per_commit or max(len(dates), 1)
+    chunks = [dates[i : i + size] for i in range(0, len(dates), size)]
+    while chunks:
+        chunk = chunks.pop(0)
         first, last = chunk[0], chunk[-1]
         started = time.time()
         status, message, failure = "success", None, None
@@ -72,9 +73,13 @@ def gold_catch_up(
             new = gold_upsert(gold, rows, keys, time_column=time_column, by_day=True)
             publish(spark, new, gold_root, last.strftime("%Y%m%d"))
         except Exception as err:
+            if len(chunk) > 1:
+                log.warning("%s: dates %s to %s failed together and run one at a time: %s", model, first, last, err)
+                chunks = [[day] for day in chunk] + chunks
+                continue
             status, message, failure = "error", f"{type(err).__name__}: {err}", err
             log.error("%s: dates %s to %s failed: %s", model, first, last, message)
-        elapsed = round(time.time() - started, 3)
+        elapsed = round((time.time() - started) / len(chunk), 3)
         logged = _dt.datetime.now()
         records = [(run_id, "gold", model, status, message, d, float(elapsed), logged) for d in chunk]
         spark.createDataFrame(records, schemas.RUN_LOG).write.mode("append").parquet(run_log_root)

@@ -24,12 +24,12 @@ from tablehistory.functions.columns import midnight, ts_literal
 from tablehistory.operators.catchup import high_water_mark
 from tablehistory.operators.loads import key_conflicts
 from tablehistory.sources.tables import (
-    compact,
     describe_table,
-    parts_since_base,
     publish,
     published_mark,
     read_published,
+    read_state,
+    states,
     with_descriptions,
     write_mark,
 )
@@ -74,6 +74,15 @@ def _state_id(value) -> str:
     return value.strftime("%Y%m%dT%H%M%S%f") if hasattr(value, "strftime") else str(value)
 
 
+def _state_before_day(spark: SparkSession, root: str, mark) -> tuple[tuple[DataFrame | None], object]:
+    """The whole table as it was before the day of ``mark``, and its own newest load."""
+    for number, _, _ in reversed(states(spark, root)):
+        known, earlier = published_mark(spark, root, number)
+        if known and (earlier is None or earlier.date() < mark.date()):
+            return (read_state(spark, root, number),), earlier
+    return (None,), None
+
+
 def catch_up(
     spark: SparkSession,
     bronze: DataFrame,
@@ -88,31 +97,37 @@ def catch_up(
     by_day: bool = False,
     loads_per_commit: int | None = None,
     closed: Column | None = None,
-    compact_every: int | None = None,
+    take: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame | None:
     """Run one catch-up of ``target_root`` from ``bronze``; return the newest published state.
 
     ``closed`` marks rows that a load never changes again (for example superseded versions);
     the table is then kept as append-only closed parts plus a rewritten open part, and the load
-    only reads the open part (see ``sources.tables``).  ``compact_every`` rewrites the closed
-    parts into one once that many commits have added parts since the last compaction.
+    only reads the open part (see ``sources.tables``).  ``take`` picks and shapes the rows of a load that
+    this table uses; a load without any still counts as applied.  With ``by_day`` the loads of a day are applied
+    together: when more of them arrive later, the table goes back to its state before that day.
     """
     target = read_published(spark, target_root)
     known, mark = published_mark(spark, target_root)
     if not known and target is not None:
-        # A state without a recorded mark (written by hand, initialised or compacted): scan once.
+        # A state without a recorded mark (written by hand or initialised): scan once.
         mark = target.agg(F.max(time_column)).first()[0]
+    earlier = None
+    if by_day and mark is not None:
+        same_day = (midnight(time_column) == midnight(ts_literal(mark))) & (F.col(time_column) > ts_literal(mark))
+        if not bronze.where(same_day).isEmpty():
+            earlier, mark = _state_before_day(spark, target_root, mark)
     if mark is not None:
         bronze = bronze.where(F.col(time_column) > ts_literal(mark))
     pending = pending_loads(bronze, None, time_column, by_day=by_day, mark=mark, mark_known=True)
     if not pending:
         log.info("%s: nothing pending", name)
         if target is None:
-            publish(spark, load(None, bronze), target_root, "empty", closed=closed)
+            publish(spark, load(None, take(bronze) if take else bronze), target_root, "empty", closed=closed)
             describe_table(spark, target_root, name, description, read_published(spark, target_root).schema)
         return read_published(spark, target_root)
     part = "open" if closed is not None else "all"
-    target = read_published(spark, target_root, part=part)
+    target = read_published(spark, target_root, part=part) if earlier is None else earlier[0]
     size = loads_per_commit or len(pending)
     slot = _load_slot(time_column, by_day)
     for start in range(0, len(pending), size):
@@ -121,18 +136,18 @@ def catch_up(
         batch = bronze.where((slot >= ts_literal(first)) & (slot <= ts_literal(last)))
         # A day may get more loads later, so its state is named by the newest load it holds.
         newest = batch.agg(F.max(time_column)).first()[0] if by_day else last
+        batch = take(batch) if take else batch
         if quarantine_root and conflict_keys:
             conflicts = key_conflicts(batch, conflict_keys, time_column, by_day=by_day)
             publish(spark, conflicts, quarantine_root, _state_id(newest), closed=F.lit(True))
         result = load(target, batch)
         declared = target.schema if target is not None else None
-        path = publish(spark, result, target_root, _state_id(newest), closed=closed, schema=declared)
+        whole = earlier is not None and start == 0
+        path = publish(spark, result, target_root, _state_id(newest), closed=closed, schema=declared, whole=whole)
         if path is None:
             log.info("%s: loads through %s already published", name, last)
         else:
             write_mark(spark, path, newest)
-            if closed is not None and compact_every and parts_since_base(spark, target_root) >= compact_every:
-                compact(spark, target_root, closed)
         target = read_published(spark, target_root, part=part)
         log.info("%s: applied %d load(s) through %s", name, len(chunk), last)
     whole = read_published(spark, target_root)

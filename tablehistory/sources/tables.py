@@ -161,7 +161,7 @@ def _base_file(state_path: str) -> str:
 
 
 def _is_base(spark: SparkSession, state_path: str) -> bool:
-    """A state that holds the whole table by itself: unsplit, or written by ``compact``."""
+    """A state that holds the whole table by itself: unsplit, or published as ``whole``."""
     return not _is_split(spark, state_path) or exists(spark, _base_file(state_path))
 
 
@@ -202,9 +202,9 @@ def write_mark(spark: SparkSession, state_path: str, value) -> None:
     write_text(spark, _mark_file(state_path), text)
 
 
-def published_mark(spark: SparkSession, root: str):
-    """``(found, value)``: the newest complete state's recorded load time, if it has one."""
-    done = states(spark, root)
+def published_mark(spark: SparkSession, root: str, number: int | None = None):
+    """``(found, value)``: the recorded load time of a complete state (the newest by default), if it has one."""
+    done = [s for s in states(spark, root) if number is None or s[0] == number]
     if not done:
         return False, None
     text = read_text(spark, _mark_file(done[-1][2]))
@@ -242,12 +242,14 @@ def publish(
     descriptions: Mapping[str, str] | None = None,
     closed: Column | None = None,
     schema: T.StructType | None = None,
+    whole: bool = False,
 ) -> str | None:
     """Write ``df`` as the table's next state; skip when ``state_id`` is already complete.
 
     Returns the new state's path, or None when skipped.  The write is one Spark job, so every
     row of the state commits together.  With ``closed``, ``df`` must be the previous state's
-    open part after the load, and rows where ``closed`` holds go to the append-only part.
+    open part after the load, and rows where ``closed`` holds go to the append-only part.  With
+    ``whole``, ``df`` is the whole table instead and takes the place of all earlier states.
     ``schema`` is the table's declared schema; a result with other columns or types raises.
     """
     if schema is not None:
@@ -267,41 +269,13 @@ def publish(
         described.write.mode("errorifexists").parquet(path)
         return path
     write_text(spark, _schema_file(path), described.schema.json())
+    if whole:
+        write_text(spark, _base_file(path), "whole table")
     flagged = described.withColumn(CLOSED_PART, F.coalesce(closed.cast("boolean"), F.lit(False)))
     flagged.write.mode("errorifexists").partitionBy(CLOSED_PART).parquet(path)
     return path
 
 
-def parts_since_base(spark: SparkSession, root: str) -> int:
-    """How many states have been published since the newest one that holds the whole table."""
-    done = states(spark, root)
-    bases = [i for i, (_, _, path) in enumerate(done) if _is_base(spark, path)]
-    return len(done) - 1 - (bases[-1] if bases else -1)
-
-
-def compact(spark: SparkSession, root: str, closed: Column, state_id: str = "compacted") -> str | None:
-    """Rewrite a split table's closed parts into one, as a new state that readers start from.
-
-    The new state holds every row once (closed rows in its closed part, the open part copied),
-    so later reads skip the per-commit folders before it.  Older folders are left in place for
-    readers that still hold them; nothing is deleted.
-    """
-    done = states(spark, root)
-    if not done or not _is_split(spark, done[-1][2]):
-        return None
-    whole = read_state(spark, root)
-    number = done[-1][0] + 1
-    path = f"{root}/{STATE_PREFIX}{number:06d}-{_token(state_id)}-{uuid.uuid4().hex[:8]}"
-    found, mark = published_mark(spark, root)
-    write_text(spark, _base_file(path), "compacted")
-    write_text(spark, _schema_file(path), whole.schema.json())
-    flagged = whole.withColumn(CLOSED_PART, F.coalesce(closed.cast("boolean"), F.lit(False)))
-    flagged.write.mode("errorifexists").partitionBy(CLOSED_PART).parquet(path)
-    if found:
-        write_mark(spark, path, mark)
-    return path
-
-
 def init_table(
     spark: SparkSession,
     root: str,

@@ -29,8 +29,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablehistory.functions.columns import EXEC_DATE, IS_CURRENT
+from tablehistory.functions.columns import EXEC_DATE, IS_CURRENT, date_literal, ts_literal
 from tablehistory.plans.jobs import catch_up
+from tablehistory.sources.tables import published_mark
+
+LANDED_DAY = "_landed_day"
 
 
 def bronze_stream(
@@ -54,9 +57,10 @@ def bronze_stream(
     return reader.load(source)
 
 
-def _run_available(stream: DataFrame, path: str, checkpoint: str) -> None:
+def _run_available(stream: DataFrame, path: str, checkpoint: str, partitions: Sequence[str] = ()) -> None:
     query = (
         stream.writeStream.format("parquet")
+        .partitionBy(*partitions)
         .option("path", path)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -92,13 +96,21 @@ def land(
     landing: str,
     checkpoint: str,
     *,
+    time_column: str,
+    after=None,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Land newly arrived bronze rows exactly once; return the whole landing table."""
+    """Land newly arrived bronze rows exactly once; return the landed loads later than ``after``.
+
+    The landing table is partitioned by the day of the load, so only the files of later loads are read.
+    """
     stream = bronze_stream(spark, source, schema, file_glob=file_glob, max_files_per_trigger=max_files_per_trigger)
-    _run_available(stream, landing, checkpoint)
-    return spark.read.schema(schema).parquet(landing)
+    _run_available(stream.withColumn(LANDED_DAY, F.to_date(time_column)), landing, checkpoint, [LANDED_DAY])
+    landed = spark.read.schema(T.StructType([*schema.fields, T.StructField(LANDED_DAY, T.DateType())])).parquet(landing)
+    if after is not None:
+        landed = landed.where((F.col(LANDED_DAY) >= date_literal(after.date())) & (F.col(time_column) > ts_literal(after)))
+    return landed.drop(LANDED_DAY)
 
 
 def stream_catch_up(
@@ -125,12 +137,15 @@ def stream_catch_up(
 
     ``prepare`` shapes the landed rows before loading (for example dropping a flag column).
     """
+    _, mark = published_mark(spark, target_root)
     landed = land(
         spark,
         source,
         schema,
         f"{checkpoint_root}/landing",
         f"{checkpoint_root}/landing_checkpoint",
+        time_column=time_column,
+        after=mark,
         file_glob=file_glob,
         max_files_per_trigger=max_files_per_trigger,
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 
 import pyarrow.compute as pc
@@ -34,7 +35,10 @@ def test_table_matches_duckdb(spark, testdata, name, scale):
 
 
 def test_trips_without_a_status_count(spark, testdata, scratch):
-    folder = shutil.copytree(f"{testdata}/sf0.001", f"{scratch}/in")
+    folder = f"{scratch}/in"
+    os.mkdir(folder)
+    for name in os.listdir(f"{testdata}/sf0.001"):  # contents only, as the given files may be read-only
+        shutil.copyfile(f"{testdata}/sf0.001/{name}", f"{folder}/{name}")
     trips = pq.read_table(f"{folder}/trip_feed.parquet")
     trip = trips["trip_id"][0].as_py()
     at = trips.schema.get_field_index("trip_status")

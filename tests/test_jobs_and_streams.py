@@ -57,28 +57,6 @@ def test_restart_resumes_and_equals_an_uninterrupted_run(spark, feed, scratch, s
         assert open_part.count() == whole.where("meta_is_current = 1").count()
 
 
-def test_compaction_keeps_the_table(spark, feed, scratch):
-    from tablehistory.sources.tables import compact
-
-    closed = F.col("meta_is_current") == 0
-    root = f"{scratch}/t"
-    run(spark, feed.where("meta_load_ts < '2025-01-13'"), root, loads_per_commit=4, closed=closed)
-    before = bag(read_published(spark, root))
-    assert compact(spark, root, closed) is not None
-    assert bag(read_published(spark, root)) == before
-    resumed = run(spark, feed, root, loads_per_commit=4, closed=closed)
-    assert bag(resumed) == bag(run(spark, feed, f"{scratch}/whole"))
-
-
-def test_catch_up_compacts_every_few_commits(spark, feed, scratch):
-    from tablehistory.sources.tables import parts_since_base
-
-    closed = F.col("meta_is_current") == 0
-    out = run(spark, feed, f"{scratch}/t", loads_per_commit=3, closed=closed, compact_every=4)
-    assert parts_since_base(spark, f"{scratch}/t") < 4
-    assert bag(out) == bag(run(spark, feed, f"{scratch}/whole"))
-
-
 def test_a_partial_state_is_never_read(spark, feed, scratch):
     root = f"{scratch}/t"
     run(spark, feed.where("meta_load_ts < '2025-01-05'"), root)

@@ -78,6 +78,13 @@ def test_vehicle_dimension_keeps_history_integrity(spark, testdata):
     history = fleet.vehicle_history_job(spark, f"{testdata}/odd")
     assert dim.count() == history.where("vehicle_code IS NOT NULL").count()
     assert checks.dimension_integrity(dim).count() == 0
-    for r in dim.limit(20).collect():
-        text = r["buk_vehicle_code"].strip(" ").upper() + "|" + r["meta_valid_from"].strftime("%Y-%m-%d %H:%M:%S")
-        assert r["suk_vehicle_key"] == signed64(text)
+    assert dim.select("suk_vehicle_key").distinct().count() == dim.count()
+
+
+def test_vehicle_keys_stay_when_later_loads_arrive(spark, testdata, scratch, monkeypatch):
+    keys = lambda dim: {(r["buk_vehicle_code"], r["meta_valid_from"], r["license_plate"]): r["suk_vehicle_key"] for r in dim.collect()}
+    whole = keys(fleet.vehicle_dimension(spark, f"{testdata}/sf0.001"))
+    job = fleet.vehicle_history_job
+    monkeypatch.setattr(fleet, "vehicle_history_job", lambda spark, folder: job(spark, folder, until="2025-01-15 06:00:00"))
+    earlier = keys(fleet.vehicle_dimension(spark, f"{testdata}/sf0.001"))
+    assert earlier and earlier.items() <= whole.items()

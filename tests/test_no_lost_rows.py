@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import bag
+from tablehistory.operators.history import scd2_merge
 from tablehistory.operators.keyless import scd2_load_keyed
 from tablehistory.operators.latest import gold_upsert, scd1_upsert
 from tablehistory.plans import fleet
@@ -44,6 +46,22 @@ def test_a_second_load_of_a_day_is_applied(spark, scratch):
     assert run(rows(spark, ("a", 1, first), ("b", 2, second))).count() == 2
 
 
+@pytest.mark.parametrize("split", [False, True])
+def test_a_day_that_arrives_in_two_runs_gives_the_same_table(spark, scratch, split):
+    day = lambda d, h: dt.datetime(2025, 1, d, h)
+    before = [("a", 1, day(1, 6)), ("b", 1, day(1, 6)), ("a", 2, day(2, 6)), ("c", 5, day(2, 6))]
+    after = [("a", 3, day(2, 18)), ("b", 4, day(2, 18)), ("c", 6, day(3, 6))]
+    load = lambda target, batch: scd2_merge(target, batch, "code", time_column="meta_load_ts", mode="half_open")
+    closed = F.col("meta_is_current") == 0 if split else None
+
+    def run(root, *loads):
+        options = {"time_column": "meta_load_ts", "name": "t", "description": "", "by_day": True, "closed": closed}
+        return sorted(map(str, catch_up(spark, rows(spark, *loads), f"{scratch}/{root}", load, **options).collect()))
+
+    run("twice", *before)
+    assert run("twice", *before, *after) == run("once", *before, *after)
+
+
 def test_streams_resume_read_part_files_and_wait_for_whole_snapshots(spark, scratch, testdata):
     feed = spark.read.parquet(f"{testdata}/sf0.001/vehicle_feed.parquet")
     times = [r[0] for r in feed.select("meta_load_ts").distinct().orderBy("meta_load_ts").limit(4).collect()]
