@@ -47,7 +47,7 @@ from tablehistory.functions.columns import (
 )
 from tablehistory.functions.keys import version_key
 from tablehistory.operators.history import empty_target, history_columns
-from tablehistory.operators.loads import CONFLICT, LOAD, NOW, ROW, SEQ, prepare_loads
+from tablehistory.operators.loads import CONFLICT, LOAD, NOW, ROW, SEQ, load_calendar, prepare_loads
 
 DELETE_CLOSES = ("same_day", "day_before")
 
@@ -92,6 +92,7 @@ def scd2_soft_delete(
     hash_column: str = ROW_HASH,
     surrogate_key: str | None = None,
     conflicts_count_as_present: bool = True,
+    all_loads: DataFrame | None = None,
 ) -> DataFrame:
     """Fold every snapshot in ``bronze`` into the history ``target``, oldest first, in one pass.
 
@@ -99,7 +100,8 @@ def scd2_soft_delete(
     the day-granular history does; deletes always follow ``delete_close``.  ``now`` is the
     processing time (None: each load's own time).  ``target=None`` is an empty target.
     ``conflicts_count_as_present=False`` treats a key whose rows conflict in a snapshot as
-    missing from it, so it can be deleted there.
+    missing from it, so it can be deleted there.  Where ``bronze`` holds the rows of some keys only,
+    ``all_loads`` is the table that has every load, so that a load without any of these keys counts too.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     if delete_close not in DELETE_CLOSES:
@@ -115,7 +117,8 @@ def scd2_soft_delete(
 
     # One row per load.  As a local table it is computed once, and Spark plans each look-up below with its
     # true size; joined as a query of its own, it would put a scan of the feed into every one of them.
-    calendar = bronze.sparkSession.createDataFrame(loads.calendar.toArrow(), loads.calendar.schema)
+    calendar = loads.calendar if all_loads is None else load_calendar(all_loads, time_column, now=now)
+    calendar = bronze.sparkSession.createDataFrame(calendar.toArrow(), calendar.schema)
     # Where a delete falls due at load s lands: the first load at or after s later than the live
     # row's processing time.  With now = each load's time that is s itself.
     if now is None:

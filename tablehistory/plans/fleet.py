@@ -42,6 +42,7 @@ from tablehistory.operators.loads import key_conflicts
 from tablehistory.operators.profiling import batch_change_summary, daily_usage, live_rows, state_as_of
 from tablehistory.operators.softdelete import scd2_soft_delete
 from tablehistory.plans.jobs import catch_up
+from tablehistory.plans.repair import repair_snapshot
 from tablehistory.sources import schemas
 from tablehistory.sources.tables import (
     describe_table,
@@ -155,6 +156,16 @@ def vehicle_history_soft_delete_job(spark: SparkSession, folder: str, **options)
     )
 
 
+def repair_vehicle_snapshot(spark: SparkSession, folder: str, root: str, arrived: DataFrame, load_time) -> DataFrame:
+    """Put right the soft-delete history under ``root`` after the snapshot of ``load_time`` arrived incomplete.
+
+    ``arrived`` holds the rows that came first; ``folder`` has the feed with the whole snapshot.  Returns a row for
+    each vehicle whose history changed.
+    """
+    feed = vehicle_feed(spark, folder)
+    return repair_snapshot(spark, root, "silver_vehicle_soft_delete", feed, arrived, load_time, VEHICLE_KEY, superseded())
+
+
 def vehicle_latest_job(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Latest state per vehicle: new vehicles inserted, changed ones overwritten."""
 
