@@ -71,12 +71,12 @@ def load_calendar(bronze: DataFrame, time_column: str, *, by_day: bool = False,
     )
 
 
-def _told_apart(value: Column, kind: T.DataType) -> list[Column]:
+def told_apart(value: Column, kind: T.DataType) -> list[Column]:
     """What to hash so that different values differ: hash functions skip NULLs, so these are marked."""
     if isinstance(kind, T.StructType):
-        return [value.isNull(), *[part for f in kind.fields for part in _told_apart(value.getField(f.name), f.dataType)]]
+        return [value.isNull(), *[part for f in kind.fields for part in told_apart(value.getField(f.name), f.dataType)]]
     if isinstance(kind, T.ArrayType):
-        return [value.isNull(), F.size(value), F.transform(value, lambda x: F.struct(*_told_apart(x, kind.elementType)))]
+        return [value.isNull(), F.size(value), F.transform(value, lambda x: F.struct(*told_apart(x, kind.elementType)))]
     return [value.isNull(), value]
 
 
@@ -85,7 +85,7 @@ def with_row_digest(df: DataFrame) -> DataFrame:
 
     Equal rows have equal digests, NULL being equal to NULL.
     """
-    parts = [part for f in df.schema.fields for part in _told_apart(df[f"`{f.name}`"], f.dataType)]
+    parts = [part for f in df.schema.fields for part in told_apart(df[f"`{f.name}`"], f.dataType)]
     return df.select("*", *[F.xxhash64(F.lit(seed), *parts).alias(name) for seed, name in enumerate(DIGEST)])
 
 

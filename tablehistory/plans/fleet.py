@@ -44,6 +44,7 @@ from tablehistory.operators.softdelete import scd2_soft_delete
 from tablehistory.plans.jobs import catch_up
 from tablehistory.plans.repair import repair_snapshot
 from tablehistory.sources import schemas
+from tablehistory.sources.catalog import database_folder, name_table, open_database, save_table
 from tablehistory.sources.tables import (
     describe_table,
     fresh_folder,
@@ -105,18 +106,19 @@ def superseded():
 
 
 # Every job below takes these options:
-#   root              folder that keeps the job's table between runs; a new one by default
+#   database          catalog database that keeps the job's table between runs (see ``sources.catalog``)
+#   root              or a folder that does, without a name in the catalog; a new one by default
 #   until             apply loads up to this time only
 #   loads_per_commit  how many loads one published state may add; all pending ones by default
 
 
 def _run_job(
-    spark, bronze, name, load, *, root=None, until=None, loads_per_commit=None, conflict_keys=None, closed=None, take=None
+    spark, bronze, name, load, *, database=None, root=None, until=None, loads_per_commit=None, conflict_keys=None, closed=None, take=None
 ) -> DataFrame:
-    root = root or fresh_folder(spark, name)
+    root = database_folder(spark, database) if database else root or fresh_folder(spark, name)
     if until is not None:
         bronze = bronze.where(F.col(LOAD_TS) <= ts_literal(until))
-    return catch_up(
+    table = catch_up(
         spark,
         bronze,
         f"{root}/{name}",
@@ -130,6 +132,7 @@ def _run_job(
         closed=closed,
         take=take,
     )
+    return name_table(spark, database, name) if database else table
 
 
 def vehicle_history_job(spark: SparkSession, folder: str, **options) -> DataFrame:
@@ -544,20 +547,34 @@ def missing_run_dates(spark: SparkSession, folder: str) -> DataFrame:
     return missing_dates(fleet_models(spark, folder), table(spark, folder, "progress_marks"), EXEC_DATE_OF_RUN)
 
 
-def advanced_progress(spark: SparkSession, folder: str) -> DataFrame:
-    """New progress marks, written as the next state of the progress table."""
-    marks = advance_progress(fleet_models(spark, folder), table(spark, folder, "progress_marks"), table(spark, folder, "run_log"))
-    root = f"{fresh_folder(spark, 'progress')}/progress_marks"
-    publish(spark, marks, root, "advanced")
-    return read_published(spark, root)
+def new_database(spark: SparkSession, name: str) -> str:
+    """A database over a new folder, for a run that need not last."""
+    root = fresh_folder(spark, name)
+    database = root.rpartition("/")[2].replace("-", "_")
+    open_database(spark, database, root)
+    return database
+
+
+def advanced_progress(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """New progress marks, which replace the table ``progress_marks`` of the database.
+
+    The old marks are those of the database, or the given ones while it has none.
+    """
+    database = database or new_database(spark, "progress")
+    kept = spark.catalog.tableExists(f"{database}.progress_marks")
+    progress = spark.table(f"{database}.progress_marks") if kept else table(spark, folder, "progress_marks")
+    runs = table(spark, folder, "run_log")
+    marks = advance_progress(catalogue_models(progress, runs), progress, runs)
+    return save_table(marks, database, "progress_marks", schemas.TABLE_DESCRIPTIONS["progress_marks"])
 
 
-def summarised_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Run summaries, appended to the run-log summary table."""
+def summarised_runs(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """Run summaries, appended to the table ``run_summary`` of the database; runs that it has are not added again."""
+    database = database or new_database(spark, "run_summary")
     summary = run_summary(table(spark, folder, "run_log"))
-    root = f"{fresh_folder(spark, 'run_summary')}/run_summary"
-    summary.write.mode("append").parquet(root)
-    return spark.read.parquet(root)
+    if spark.catalog.tableExists(f"{database}.run_summary"):
+        summary = summary.join(spark.table(f"{database}.run_summary").select("run_id", "stage"), ["run_id", "stage"], "left_anti")
+    return save_table(summary, database, "run_summary", schemas.TABLE_DESCRIPTIONS["run_summary"], append=True)
 
 
 def vehicle_batch_changes(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from tablehistory.functions.columns import IS_CURRENT, LOAD_TS, VALID_FROM, VALID_TO, business_columns, open_end, ts_literal
 from tablehistory.operators.latest import scd1_upsert
-from tablehistory.operators.loads import DIGEST, key_conflicts, with_row_digest
+from tablehistory.operators.loads import DIGEST, key_conflicts, told_apart, with_row_digest
 from tablehistory.plans import fleet
 from tablehistory.sources import schemas
+from tablehistory.sources.catalog import database_folder, name_table, save_table
 from tablehistory.sources.tables import describe_table, fresh_folder, publish, published_mark, read_published
 
 log = logging.getLogger(__name__)
@@ -233,33 +234,70 @@ FEED_OF = {name: fleet.vehicle_feed for name in fleet.FLEET_MODELS if "vehicle"
 } | {name: fleet.trip_feed for name in fleet.FLEET_MODELS if "trip" in name}
 
 
-def refresh_fleet(spark: SparkSession, folder: str, root: str, until=None) -> DataFrame:
-    """Bring every silver table and then the gold contract table under ``root`` up to date.
+def refresh_fleet(spark: SparkSession, folder: str, database: str, until=None) -> DataFrame:
+    """Bring every silver table and then the gold contract table of a catalog database up to date.
 
-    Each table goes on after the newest load it has applied.  A record per table is appended to the
-    run log in ``root/run_log``; the first failure is logged there and raised, and the next call
-    continues from it.  Returns a row per table: stage, model, status, loads_applied, table_rows.
+    Each table goes on after the newest load it has applied, and is read and written by name.  A record per
+    table is appended to the database's ``run_log``; the first failure is logged there and raised, and the next
+    call continues from it.  Returns a row per table: stage, model, status, loads_applied, table_rows.
     """
     run_id = uuid.uuid4().hex[:18]
     report = []
     for name, job in fleet.FLEET_MODELS.items():
         stage, model, started = name.split("_")[0], job.__name__, time.time()
         loads = FEED_OF[name](spark, folder).select(LOAD_TS).distinct()
-        _, mark = published_mark(spark, f"{root}/{name}")
+        _, mark = published_mark(spark, f"{database_folder(spark, database)}/{name}")
         for limit, after in ((mark, True), (until, False)):
             if limit is not None:
                 loads = loads.where(F.col(LOAD_TS) > ts_literal(limit) if after else F.col(LOAD_TS) <= ts_literal(limit))
         failure = None
         try:
             pending = loads.count()
-            report.append((stage, model, "success", pending, job(spark, folder, root=root, until=until).count()))
+            report.append((stage, model, "success", pending, job(spark, folder, database=database, until=until).count()))
         except Exception as err:
             failure = err
             log.error("%s failed: %s", model, err)
         status, message = ("error", f"{type(failure).__name__}: {failure}") if failure else ("success", None)
         now = datetime.now()
         record = (run_id, stage, model, status, message, now.date(), round(now.timestamp() - started, 3), now)
-        spark.createDataFrame([record], schemas.RUN_LOG).write.mode("append").parquet(f"{root}/run_log")
+        save_table(spark.createDataFrame([record], schemas.RUN_LOG), database, "run_log", schemas.TABLE_DESCRIPTIONS["run_log"], append=True)
         if failure:
             raise failure
     return spark.createDataFrame(report, "stage string, model string, status string, loads_applied bigint, table_rows bigint")
+
+
+def column_counts(df: DataFrame) -> DataFrame:
+    """Per column: rows, NULLs and different values, from one aggregate over digests of the values."""
+    entry = lambda f: F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).isNull().alias("missing"), *[
+        F.xxhash64(F.lit(seed), *told_apart(df[f"`{f.name}`"], f.dataType)).alias(digest) for seed, digest in enumerate(DIGEST)])
+    values = df.select(F.explode(F.array(*map(entry, df.schema.fields))).alias("v")).groupBy("v").count()
+    return values.groupBy("v.column_name").agg(
+        F.sum("count").alias("row_count"),
+        F.sum(F.when(F.col("v.missing"), F.col("count")).otherwise(0)).alias("null_count"),
+        F.count_if(~F.col("v.missing")).alias("distinct_count"),
+    )
+
+
+def data_dictionary(spark: SparkSession, database: str, tables: list[str]) -> DataFrame:
+    """Types, descriptions and counts of tables as the catalog has them, written as the table ``data_dictionary``."""
+    found = None
+    for name in tables:
+        df = spark.table(f"{database}.{name}")
+        about = spark.catalog.getTable(f"{database}.{name}").description
+        notes = {c.name: (i, c.dataType, c.description) for i, c in enumerate(spark.catalog.listColumns(f"{database}.{name}"))}
+        columns = spark.createDataFrame([(name, c, t, about, d) for c, (_, t, d) in notes.items()],
+                                        "table_name string, column_name string, data_type string, table_description string, column_description string")
+        counts = columns.join(column_counts(df), "column_name", "left").fillna(0, ["row_count", "null_count", "distinct_count"])
+        found = counts if found is None else found.unionByName(counts)
+    order = ["table_name", "column_name", "data_type", "table_description", "column_description", "row_count", "null_count", "distinct_count"]
+    return save_table(found.select(*order), database, "data_dictionary", schemas.TABLE_DESCRIPTIONS["data_dictionary"])
+
+
+def fleet_dictionary(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """Publish every fleet table under the name of its job, and describe what a new session finds in the catalog."""
+    database = database or fleet.new_database(spark, "dictionary")
+    refresh_fleet(spark, folder, database)
+    for table, job in fleet.FLEET_MODELS.items():
+        name_table(spark, database, table, job.__name__)
+    data_dictionary(spark.newSession(), database, [job.__name__ for job in fleet.FLEET_MODELS.values()])
+    return spark.table(f"{database}.data_dictionary")

@@ -139,6 +139,26 @@ COLUMN_DESCRIPTIONS = {
     "business_key": "Surrogate key of the business key",
     "content_key": "Surrogate key of the business columns",
     "load_key": "Surrogate key of the row and its load stamps",
+    "run_id": "Identifier of a run",
+    "stage": "Layer that a run works on: silver, gold or test",
+    "model": "Job that keeps a table",
+    "status": "How the job ended",
+    "message": "Text of the error; NULL if there was none",
+    "run_date": "Date that the run processed",
+    "elapsed": "Seconds that the job took",
+    "logged_at": "When the record was written",
+    "last_date": "Last date processed with success; NULL if none was",
+    "successful": "Seconds of each model that succeeded",
+    "failed_models": "Models that did not succeed",
+    "errors": "Shortened error text of each model that has one",
+    "table_name": "Name of the table",
+    "column_name": "Name of the column",
+    "data_type": "Type of the column",
+    "table_description": "What the table holds",
+    "column_description": "What the column holds",
+    "row_count": "Rows, repeats included",
+    "null_count": "Rows in which the column is NULL",
+    "distinct_count": "Different values that are not NULL",
     "rows_in_load": "Distinct rows of the key in its load",
 }
 
@@ -156,6 +176,10 @@ TABLE_DESCRIPTIONS = {
     "gold_fleet_contract": "Contract versions, each with the key of its vehicle's version",
     "gold_contract_mileage": "Distance driven under each contract against its limit",
     "load_profile": "Volume, repeats and NULLs of each bronze load",
+    "run_log": "One record per job and run",
+    "run_summary": "What succeeded and failed in each run and stage",
+    "progress_marks": "Last processed date of each model",
+    "data_dictionary": "Tables and columns with their types, descriptions and counts",
     "segment_lookup": "Vehicle segments",
     "quarantine": "Bronze rows of keys with differing rows in one load, not applied",
     "check_report": "Verdict of each data check",

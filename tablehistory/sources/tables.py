@@ -117,10 +117,13 @@ def with_descriptions(df: DataFrame, descriptions: Mapping[str, str] | None = No
     return df.select(*cols)
 
 
-def describe_table(spark: SparkSession, root: str, name: str, description: str, schema: T.StructType) -> None:
+def describe_table(
+    spark: SparkSession, root: str, name: str, description: str, schema: T.StructType, descriptions: Mapping[str, str] | None = None
+) -> None:
     """Write the table descriptor: its name, description, and each column's type and description."""
+    notes = {**COLUMN_DESCRIPTIONS, **(descriptions or {})}
     columns = [
-        {"name": f.name, "type": f.dataType.simpleString(), "description": f.metadata.get("comment", COLUMN_DESCRIPTIONS.get(f.name, ""))}
+        {"name": f.name, "type": f.dataType.simpleString(), "description": f.metadata.get("comment", notes.get(f.name, ""))}
         for f in schema.fields
     ]
     write_text(spark, f"{root}/{DESCRIPTOR}", json.dumps({"name": name, "description": description, "columns": columns}))
@@ -131,6 +134,12 @@ def table_descriptor(spark: SparkSession, root: str) -> dict | None:
     return json.loads(text) if text else None
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in a folder."""
+    fs, p, _ = _fs(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()) if fs.exists(p) else []
+
+
 def states(spark: SparkSession, root: str) -> list[tuple[int, str, str]]:
     """Complete states of a table as ``(number, id, path)``, oldest first."""
     fs, p, jvm = _fs(spark, root)
@@ -165,11 +174,19 @@ def _is_base(spark: SparkSession, state_path: str) -> bool:
     return not _is_split(spark, state_path) or exists(spark, _base_file(state_path))
 
 
-def _read_parts(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:
-    present = [p for p in paths if exists(spark, p)]
-    if not present:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*present)
+def state_paths(spark: SparkSession, root: str, number: int | None = None, *, part: str = "all") -> list[str]:
+    """The folders that hold a complete state of a table (the newest by default); see ``read_state``."""
+    done = [s for s in states(spark, root) if number is None or s[0] <= number]
+    if not done:
+        return []
+    newest = done[-1][2]
+    if not _is_split(spark, newest):
+        return [newest]
+    paths = [f"{newest}/{CLOSED_PART}=false"]
+    if part == "all":
+        start = max((i for i, (_, _, path) in enumerate(done) if _is_base(spark, path)), default=0)
+        paths += [f"{path}/{CLOSED_PART}=true" for _, _, path in done[start:] if _is_split(spark, path)]
+    return [p for p in paths if exists(spark, p)]
 
 
 def read_state(spark: SparkSession, root: str, number: int | None = None, *, part: str = "all") -> DataFrame | None:
@@ -185,11 +202,8 @@ def read_state(spark: SparkSession, root: str, number: int | None = None, *, par
     if not _is_split(spark, newest):
         return spark.read.parquet(newest)
     schema = T.StructType.fromJson(json.loads(read_text(spark, _schema_file(newest))))
-    paths = [f"{newest}/{CLOSED_PART}=false"]
-    if part == "all":
-        start = max((i for i, (_, _, path) in enumerate(done) if _is_base(spark, path)), default=0)
-        paths += [f"{path}/{CLOSED_PART}=true" for _, _, path in done[start:] if _is_split(spark, path)]
-    return _read_parts(spark, paths, schema)
+    paths = state_paths(spark, root, number, part=part)
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def _mark_file(state_path: str) -> str:

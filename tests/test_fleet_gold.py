@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from compare import bag, duckdb_rows, spark_rows
 from tablehistory.plans import fleet, fleet_gold, fleet_gold_sql
+from tablehistory.sources.catalog import open_database
 from tablehistory.sources.tables import read_published
 
 CASES = {
@@ -54,12 +55,14 @@ def test_a_refresh_goes_on_where_the_last_one_ended(spark, testdata, scratch, mo
     jobs = {n: fleet.FLEET_MODELS[n] for n in ("silver_vehicle", "silver_trip", "gold_contract")}
     monkeypatch.setattr(fleet, "FLEET_MODELS", jobs)
     folder = f"{testdata}/sf0.001"
-    first = fleet_gold.refresh_fleet(spark, folder, scratch, until="2025-01-15 06:00:00").collect()
-    second = fleet_gold.refresh_fleet(spark, folder, scratch).collect()
-    third = fleet_gold.refresh_fleet(spark, folder, scratch).collect()
+    open_database(spark, "fleet_refreshed", scratch)
+    first = fleet_gold.refresh_fleet(spark, folder, "fleet_refreshed", until="2025-01-15 06:00:00").collect()
+    second = fleet_gold.refresh_fleet(spark, folder, "fleet_refreshed").collect()
+    third = fleet_gold.refresh_fleet(spark, folder, "fleet_refreshed").collect()
     for (name, job), a, b, c in zip(jobs.items(), first, second, third):
         loads = fleet_gold.FEED_OF[name](spark, folder).select("meta_load_ts").distinct().count()
         assert a["loads_applied"] > 0 and a["loads_applied"] + b["loads_applied"] == loads
         assert c["loads_applied"] == 0 and c["table_rows"] == b["table_rows"]
         assert bag(read_published(spark, f"{scratch}/{name}").collect()) == bag(job(spark, folder).collect())
-    assert spark.read.parquet(f"{scratch}/run_log").where("status = 'success'").count() == 9
+        assert bag(spark.table(f"fleet_refreshed.{name}").collect()) == bag(job(spark, folder).collect())
+    assert spark.table("fleet_refreshed.run_log").where("status = 'success'").count() == 9
