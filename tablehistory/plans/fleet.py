@@ -317,21 +317,26 @@ def _silver_gold_schemas(spark: SparkSession, folder: str) -> dict:
 
 
 def target_table_init(spark: SparkSession, folder: str) -> DataFrame:
-    """Create every silver and gold target once, empty, with declared columns and descriptions.
+    """Create every silver and gold target once, with declared columns and descriptions, and load it.
 
-    Returns one row per table and column as written, and whether this run created the table
-    (a second initialisation changes nothing).
+    The first loads go into the tables as created, so a load that gave other columns or types would fail.
+    Returns one row per table and column as they are after these loads: whether this run created the table (a
+    second initialisation changes nothing), its rows, and the rows with a value in the column.
     """
     root = fresh_folder(spark, "warehouse")
     rows = []
     for name, schema in _silver_gold_schemas(spark, folder).items():
         created = init_table(spark, f"{root}/{name}", name, schemas.TABLE_DESCRIPTIONS[name], schema)
         again = init_table(spark, f"{root}/{name}", name, schemas.TABLE_DESCRIPTIONS[name], schema)
-        written = read_published(spark, f"{root}/{name}")
+        written = FLEET_MODELS[name](spark, folder, root=root)
+        counts = written.agg(F.count("*"), *[F.count(c) for c in written.columns]).first()
+        notes = {c["name"]: c["description"] for c in table_descriptor(spark, f"{root}/{name}")["columns"]}
         for pos, field in enumerate(written.schema.fields, 1):
-            rows.append((name, pos, field.name, field.dataType.simpleString(), field.metadata.get("comment"), created and not again))
+            rows.append((name, pos, field.name, field.dataType.simpleString(), notes[field.name], created and not again, counts[0], counts[pos]))
     return spark.createDataFrame(
-        rows, "table_name string, position int, column_name string, data_type string, description string, created boolean"
+        rows,
+        "table_name string, position int, column_name string, data_type string, description string, created boolean, "
+        "row_count bigint, value_count bigint",
     )
 
 
