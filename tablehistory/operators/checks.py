@@ -204,10 +204,13 @@ def repeated_rows(
     row_filter: Column | str | None = None,
     distinct_counts: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Keys with more than one row passing ``row_filter``: ``dup`` and distinct counts of columns."""
+    """Keys with more than one row passing ``row_filter``: ``dup`` and distinct counts of columns.
+
+    A key's different values are kept as small sets, as several distinct counts would copy every row for each.
+    """
     aggs = [F.count(F.lit(1)).alias("dup")]
     for name, col in (distinct_counts or {}).items():
-        aggs.append(F.count_distinct(F.col(col)).alias(name))
+        aggs.append(F.size(F.collect_set(F.col(col))).cast("bigint").alias(name))
     return df.where(_pred(row_filter)).groupBy(key).agg(*aggs).where(F.col("dup") > 1)
 
 
