@@ -6,26 +6,24 @@ Vectors that are near each other see the pivots in a similar order, so a query f
 vectors by the footrule distance of these orders, read from the files of its own nearest pivots,
 and then compares itself exactly with the best share of them.
 
-The queries are taken in blocks of bounded size; each block is searched in one pass over the
-vectors, with no shuffle but that of the results.
+Queries and vectors are cut into blocks of bounded size.  Every block of vectors has an index of its own, and
+each pair of blocks is searched by itself, so neither side passes through the driver or a single task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablehistory.llm.block_pairs import for_block_pairs
+
 #: Pivots, how many of them an order holds, and the share of vectors that is compared exactly.  At the default
 #: values, recall is 0.99 or more on vectors of 64 independent components.
 PIVOTS, NEAREST, SHARE = 512, 128, 0.25
-QUERIES_AT_ONCE = 4096
-#: Vectors indexed together, and the fewest of them that are compared exactly.
-INDEXED, AT_LEAST = 8192, 256
+#: The fewest vectors of a block that are compared exactly.
+AT_LEAST = 256
 #: Vectors this near in footrule distance, as a share of the greatest one, are all compared, however many they are.
 CLOSE = 0.15
 #: The greatest cosine between two pivots.
@@ -81,42 +79,32 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     vectors, queries = (x.select("id", "vector").where(USABLE) for x in (vectors, queries))
     different = F.approx_count_distinct(F.xxhash64("vector")).alias("different")
     length = vectors.groupBy(F.size("vector").alias("n")).agg(F.count("*").alias("count"), different).orderBy(F.desc("count"), "n").first()
-    schema = "query_id long, vec_id long, score double"
     if not length:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     vectors, queries = (x.where(F.size("vector") == length["n"]) for x in (vectors, queries))
     shared_pivots = spark.sparkContext.broadcast(choose_pivots(vectors, length["different"]))
-    blocks = max(1, -(-queries.count() * 5 // (4 * QUERIES_AT_ONCE)))
-
-    def search(block: int) -> DataFrame:
-        asked = queries.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).toArrow()
-        shared = spark.sparkContext.broadcast((asked["id"].to_numpy(), matrix(asked["vector"].combine_chunks()) if asked.num_rows else None))
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            pivots, (query_ids, asked) = shared_pivots.value, shared.value
-            if asked is None:
-                return
-            orders = pivot_order(asked, pivots)
+    def search(asked: pa.Table, block: pa.Table) -> pa.Table:
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        if len(asked) and len(block):
+            pivots, ids = shared_pivots.value, block["id"].to_numpy()
+            queries, known = (matrix(x["vector"].combine_chunks()) for x in (asked, block))
+            files, orders = inverted_files(pivot_order(known, pivots), len(pivots)), pivot_order(queries, pivots)
             places = np.arange(orders.shape[1], dtype=np.int16)[:, None]
-            for batch in (b.slice(i, INDEXED) for b in batches for i in range(0, b.num_rows, INDEXED)):
-                ids, known = batch.column("id").to_numpy(), matrix(batch.column("vector"))
-                files = inverted_files(pivot_order(known, pivots), len(pivots))
-                compared = min(len(ids), max(AT_LEAST, int(SHARE * len(ids))))
-                rows = []
-                least = orders.shape[1] * (orders.shape[1] - 1) // 2  # the sum below for two equal orders
-                for query, vector, order in zip(query_ids, asked, orders):
-                    listed = files[order]
-                    # Pivots that only the vector lists add what these leave of its constant total.
-                    footrule = (np.abs(listed - places) + listed).sum(0, dtype=np.int32)
-                    limit = max(np.partition(footrule, compared - 1)[compared - 1], least + CLOSE * 2 * (least + len(order)))
-                    near = np.flatnonzero(footrule <= limit)
-                    near = near[ids[near] != query]
-                    rows.append((np.full(min(k, len(near)), query), *best(ids[near], known[near], vector, k)))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*rows)], ["query_id", "vec_id", "score"])
-
-        return vectors.mapInArrow(run, schema)
-
-    found = reduce(DataFrame.unionAll, map(search, range(blocks)))
+            compared = min(len(ids), max(AT_LEAST, int(SHARE * len(ids))))
+            least = orders.shape[1] * (orders.shape[1] - 1) // 2  # the sum below for two equal orders
+            for query, vector, order in zip(asked["id"].to_numpy(), queries, orders):
+                listed = files[order]
+                # Pivots that only the vector lists add what these leave of its constant total.
+                footrule = (np.abs(listed - places) + listed).sum(0, dtype=np.int32)
+                limit = max(np.partition(footrule, compared - 1)[compared - 1], least + CLOSE * 2 * (least + len(order)))
+                near = np.flatnonzero(footrule <= limit)
+                near = near[ids[near] != query]
+                found.append((np.full(min(k, len(near)), query), *best(ids[near], known[near], vector, k)))
+        return pa.table([pa.array(np.concatenate(x)) for x in zip(*found)], ["query_id", "vec_id", "score"])
+
+    sized = [x.withColumn("length", F.size("vector")) for x in (queries, vectors)]
+    found = for_block_pairs(*sized, ["length"], search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
