@@ -14,7 +14,7 @@ DOCS = "doc_id long, text string, lang string, source string, n_chars int"
 
 
 def written_tables(spark, folder: str, docs: list[tuple], labels: list[tuple]) -> None:
-    spark.createDataFrame([(i, t, "en", "web", t and len(t)) for i, t in docs], DOCS).write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(i, t, "en", "web", None if t is None else len(t)) for i, t in docs], DOCS).write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
 
 
