@@ -9,6 +9,7 @@ published table; reports return lazy DataFrames.
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,7 @@ from tablehistory.operators.latest import gold_upsert, scd1_upsert
 from tablehistory.operators.loads import key_conflicts
 from tablehistory.operators.profiling import batch_change_summary, daily_usage, live_rows, state_as_of
 from tablehistory.operators.softdelete import scd2_soft_delete
+from tablehistory.operators.usage import running_usage, usage_changes
 from tablehistory.plans.jobs import catch_up
 from tablehistory.plans.repair import repair_snapshot
 from tablehistory.sources import schemas
@@ -242,6 +244,30 @@ def trip_latest_job(spark: SparkSession, folder: str, **options) -> DataFrame:
     )
 
 
+def trip_history_job(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """Every version of each trip, with the loads that brought and replaced it."""
+
+    def load(target, batch):
+        return scd2_merge(target, batch, TRIP_KEY, time_column=LOAD_TS, mode="millis")
+
+    return _run_job(
+        spark, trip_feed(spark, folder), "silver_trip_history", load,
+        conflict_keys=[TRIP_KEY], **options, closed=superseded(),
+    )
+
+
+def vehicle_usage_job(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """Trips and distance per vehicle and day after each load that changed them.
+
+    Rows with flag 1 are the daily usage as it is now; those with ``is_restated`` are the log of published
+    days that a load changed.  Both are one table, so they are committed together.
+    """
+    if not options.get("database"):
+        options["root"] = options.get("root") or fresh_folder(spark, "vehicle_usage")
+    trips = trip_history_job(spark, folder, **options)
+    return _run_job(spark, usage_changes(trips, VEHICLE_KEY), "gold_vehicle_usage", partial(running_usage, entity=VEHICLE_KEY), **options, closed=superseded())
+
+
 def contract_gold_job(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Gold contracts: each contract's last move upserted with created and updated stamps."""
 
@@ -678,14 +704,14 @@ def vehicle_daily_usage(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def vehicle_dimension(spark: SparkSession, folder: str) -> DataFrame:
+def vehicle_dimension(spark: SparkSession, folder: str, **options) -> DataFrame:
     """The gold vehicle dimension built from the day-granular vehicle history.
 
     One row per version with a non-NULL code: its version surrogate key, the business code, plate, segment, fuel type, brand, validity and a boolean
     current flag, as the fleet checks read it.  The key is made from the exact code and the load that
     brought the version, as two versions may start on the same day.
     """
-    history = vehicle_history_job(spark, folder)
+    history = vehicle_history_job(spark, folder, **options)
     versions = history.where(F.col(VEHICLE_KEY).isNotNull())
     return versions.select(
         F.xxhash64(VEHICLE_KEY, LOAD_TS).alias("suk_vehicle_key"),

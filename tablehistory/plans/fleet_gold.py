@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 import time
 import uuid
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -29,7 +30,8 @@ USUAL_LOADS = 7  # earlier loads that a load's volume is compared with
 ALERT_DEVIATIONS = 3
 
 
-def _published(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+def published_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write a table under a new folder, with its descriptions, and return it as written."""
     root = f"{fresh_folder(spark, name)}/{name}"
     publish(spark, df, root, "built")
     written = read_published(spark, root)
@@ -37,23 +39,27 @@ def _published(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return written
 
 
-def driven_trips(spark: SparkSession, folder: str) -> DataFrame:
+def loaded_until(feed: DataFrame, until) -> DataFrame:
+    return feed if until is None else feed.where(F.col(LOAD_TS) <= ts_literal(until))
+
+
+def driven_trips(spark: SparkSession, folder: str, until=None) -> DataFrame:
     """The latest state of each trip that was not cancelled, with its ``day`` and the ``km`` that count."""
-    latest = scd1_upsert(None, fleet.trip_feed(spark, folder), fleet.TRIP_KEY, time_column=LOAD_TS)
+    latest = scd1_upsert(None, loaded_until(fleet.trip_feed(spark, folder), until), fleet.TRIP_KEY, time_column=LOAD_TS)
     km = F.when(F.col("distance_km") > 0, F.col("distance_km")).otherwise(0.0)
     return latest.where(~F.col("trip_status").eqNullSafe("cancelled")).withColumns({"day": F.to_date("trip_start"), "km": km})
 
 
-def vehicle_daily_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """The gold daily fact: a row per vehicle version and day, idle days included.
+def vehicle_days(spark: SparkSession, folder: str, vehicles: DataFrame, until=None) -> DataFrame:
+    """The gold daily fact for a vehicle dimension: a row per vehicle version and day, idle days included.
 
     Days are those with a trip or a vehicle load.  Trips of vehicles without a version that day are
     summed under the key -1.
     """
-    trips = driven_trips(spark, folder).select(
+    trips = driven_trips(spark, folder, until).select(
         fleet.VEHICLE_KEY, "day", "fuel_l", "energy_kwh", "km", "odometer_end_km", F.lit(1).alias("trips")
     )
-    seen = fleet.vehicle_feed(spark, folder).select(fleet.VEHICLE_KEY, F.to_date(LOAD_TS).alias("day"))
+    seen = loaded_until(fleet.vehicle_feed(spark, folder), until).select(fleet.VEHICLE_KEY, F.to_date(LOAD_TS).alias("day"))
     usage = trips.unionByName(seen, allowMissingColumns=True).groupBy(fleet.VEHICLE_KEY, "day").agg(
         *[F.sum(c).alias(c) for c in ("fuel_l", "energy_kwh", "km", "trips")], F.max("odometer_end_km").alias("odometer")
     )
@@ -65,8 +71,7 @@ def vehicle_daily_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     start = F.greatest(F.to_date(VALID_FROM), F.lit(first).cast("date"))
     end = F.least(F.to_date(VALID_TO), F.lit(last).cast("date"))
     valid = (
-        fleet.table(spark, folder, "dim_vehicle")
-        .where(start <= end)
+        vehicles.where(start <= end)
         .select(
             F.col("buk_vehicle_code").alias(fleet.VEHICLE_KEY),
             F.struct(VALID_FROM, "suk_vehicle_key").alias("version"),
@@ -98,28 +103,35 @@ def vehicle_daily_snapshot(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(None).cast("bigint").alias("nm_odometer_km"),
         F.lit(1).alias("flg_is_active_vehicle"),
     )
-    return _published(spark, known.unionByName(unknown), "gold_vehicle_day")
+    return known.unionByName(unknown)
 
 
-def fleet_contract_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    """The gold contract dimension: every contract version, pointing at the vehicle version valid at its end.
+def vehicle_daily_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    return published_table(spark, vehicle_days(spark, folder, fleet.table(spark, folder, "dim_vehicle")), "gold_vehicle_day")
+
+
+def contract_versions(spark: SparkSession, folder: str, vehicles: DataFrame, **options) -> DataFrame:
+    """The gold contract dimension for a vehicle dimension: every contract version, pointing at the vehicle version valid at its end.
 
     ``suk_contract_key`` hashes the exact code and start, so it stays the same when later loads arrive.
     """
-    versions = fleet.table(spark, folder, "dim_vehicle").groupBy("buk_vehicle_code").agg(
+    versions = vehicles.groupBy("buk_vehicle_code").agg(
         F.collect_list(F.struct(VALID_FROM, "suk_vehicle_key", VALID_TO)).alias("versions")
     )
-    history = fleet.contract_history_job(spark, folder)
+    history = fleet.contract_history_job(spark, folder, **options)
     day = F.to_date(history[VALID_TO])
     fits = F.filter("versions", lambda v: (F.to_date(v[VALID_FROM]) <= day) & (day <= F.to_date(v[VALID_TO])))
-    rows = history.join(versions, history[fleet.VEHICLE_KEY] == F.col("buk_vehicle_code"), "left").select(
+    return history.join(versions, history[fleet.VEHICLE_KEY] == F.col("buk_vehicle_code"), "left").select(
         F.xxhash64(fleet.CONTRACT_KEY, VALID_FROM).alias("suk_contract_key"),
         F.col(fleet.CONTRACT_KEY).alias("buk_contract_code"),
         F.coalesce(F.array_max(fits)["suk_vehicle_key"], F.lit(UNKNOWN_VEHICLE)).alias("suk_vehicle_key"),
         "contract_type", "contract_status", "contract_start_date", "contract_end_date", "km_limit", VALID_FROM, VALID_TO,
         (F.col(IS_CURRENT) == 1).alias(IS_CURRENT),
     )
-    return _published(spark, rows, "gold_fleet_contract")
+
+
+def fleet_contract_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    return published_table(spark, contract_versions(spark, folder, fleet.table(spark, folder, "dim_vehicle")), "gold_fleet_contract")
 
 
 def contract_mileage(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,7 +152,7 @@ def contract_mileage(spark: SparkSession, folder: str) -> DataFrame:
     )
     share = F.when(F.col("km_limit") != 0, F.col("driven_km") / F.col("km_limit"))
     rows = rows.withColumns({"limit_share": share, "over_limit": F.col("driven_km") > F.col("km_limit")})
-    return _published(spark, rows, "gold_contract_mileage")
+    return published_table(spark, rows, "gold_contract_mileage")
 
 
 def vehicle_change_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,7 +234,7 @@ def bronze_load_monitor(spark: SparkSession, folder: str) -> DataFrame:
         .unionByName(load_profile(fleet.contract_feed(spark, folder), "contract_feed", fleet.CONTRACT_KEY))
         .unionByName(load_profile(fleet.trip_feed(spark, folder), "trip_feed", fleet.TRIP_KEY))
     )
-    written = _published(spark, profile, "load_profile")
+    written = published_table(spark, profile, "load_profile")
     for row in written.where("volume_alert").select("feed", "load_ts", "row_count", "usual_rows").toLocalIterator():
         log.warning("%s: load %s has %d rows, usually %.0f", *row)
     return written
@@ -234,6 +246,22 @@ FEED_OF = {name: fleet.vehicle_feed for name in fleet.FLEET_MODELS if "vehicle"
 } | {name: fleet.trip_feed for name in fleet.FLEET_MODELS if "trip" in name}
 
 
+@contextmanager
+def recorded_run(spark: SparkSession, database: str, run_id: str, stage: str, model: str):
+    """Append a record of the work inside to the database's ``run_log``; an error is recorded and raised."""
+    started, status, message = time.time(), "success", None
+    try:
+        yield
+    except Exception as err:
+        status, message = "error", f"{type(err).__name__}: {err}"
+        log.error("%s failed: %s", model, err)
+        raise
+    finally:
+        now = datetime.now()
+        record = (run_id, stage, model, status, message, now.date(), round(now.timestamp() - started, 3), now)
+        save_table(spark.createDataFrame([record], schemas.RUN_LOG), database, "run_log", schemas.TABLE_DESCRIPTIONS["run_log"], append=True)
+
+
 def refresh_fleet(spark: SparkSession, folder: str, database: str, until=None) -> DataFrame:
     """Bring every silver table and then the gold contract table of a catalog database up to date.
 
@@ -244,25 +272,15 @@ def refresh_fleet(spark: SparkSession, folder: str, database: str, until=None) -
     run_id = uuid.uuid4().hex[:18]
     report = []
     for name, job in fleet.FLEET_MODELS.items():
-        stage, model, started = name.split("_")[0], job.__name__, time.time()
+        stage, model = name.split("_")[0], job.__name__
         loads = FEED_OF[name](spark, folder).select(LOAD_TS).distinct()
         _, mark = published_mark(spark, f"{database_folder(spark, database)}/{name}")
         for limit, after in ((mark, True), (until, False)):
             if limit is not None:
                 loads = loads.where(F.col(LOAD_TS) > ts_literal(limit) if after else F.col(LOAD_TS) <= ts_literal(limit))
-        failure = None
-        try:
+        with recorded_run(spark, database, run_id, stage, model):
             pending = loads.count()
             report.append((stage, model, "success", pending, job(spark, folder, database=database, until=until).count()))
-        except Exception as err:
-            failure = err
-            log.error("%s failed: %s", model, err)
-        status, message = ("error", f"{type(failure).__name__}: {failure}") if failure else ("success", None)
-        now = datetime.now()
-        record = (run_id, stage, model, status, message, now.date(), round(now.timestamp() - started, 3), now)
-        save_table(spark.createDataFrame([record], schemas.RUN_LOG), database, "run_log", schemas.TABLE_DESCRIPTIONS["run_log"], append=True)
-        if failure:
-            raise failure
     return spark.createDataFrame(report, "stage string, model string, status string, loads_applied bigint, table_rows bigint")
 
 

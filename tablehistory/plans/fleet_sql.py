@@ -285,6 +285,10 @@ CONTRACT_HISTORY_SQL = _history(
     "{}", "{} - INTERVAL 1 MILLISECOND",
 )
 
+TRIP_HISTORY_SQL = _history(
+    _TRIP_COLUMNS, "trip_id", f"SELECT {_TRIP_COLUMNS} FROM trip_feed", "meta_load_ts", "{}", "{} - INTERVAL 1 MILLISECOND"
+)
+
 VEHICLE_LATEST_SQL = _latest(_VEHICLE_COLUMNS, "vehicle_code", f"SELECT {_VEHICLE_COLUMNS} FROM vehicle_feed")
 
 TRIP_LATEST_SQL = _latest(_TRIP_COLUMNS, "trip_id", f"SELECT {_TRIP_COLUMNS} FROM trip_feed")

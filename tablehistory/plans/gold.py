@@ -27,7 +27,7 @@ from tablehistory.sources.tables import publish, read_published
 log = logging.getLogger(__name__)
 
 
-def _update_mark(progress: DataFrame, model: str, day: _dt.date) -> DataFrame:
+def moved_mark(progress: DataFrame, model: str, day: _dt.date) -> DataFrame:
     """The progress table with ``model``'s mark moved forward to ``day``, never back."""
     others = progress.where(F.col("model") != F.lit(model))
     mine = progress.where(F.col("model") == F.lit(model)).select(
@@ -85,7 +85,7 @@ def gold_catch_up(
         spark.createDataFrame(records, schemas.RUN_LOG).write.mode("append").parquet(run_log_root)
         if failure is not None:
             raise failure
-        progress = _update_mark(progress, model, last)
+        progress = moved_mark(progress, model, last)
         publish(spark, progress, progress_root, f"{model}-{last:%Y%m%d}")
         progress = read_published(spark, progress_root)
     return read_published(spark, gold_root)

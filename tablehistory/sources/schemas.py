@@ -159,6 +159,12 @@ COLUMN_DESCRIPTIONS = {
     "row_count": "Rows, repeats included",
     "null_count": "Rows in which the column is NULL",
     "distinct_count": "Different values that are not NULL",
+    "trip_day": "Day on which the trips started",
+    "trips_before": "Trips of the day before the load",
+    "trips_after": "Trips of the day after the load",
+    "km_before": "Distance of the day before the load",
+    "km_after": "Distance of the day after the load",
+    "is_restated": "Whether the day had been published before the load",
     "rows_in_load": "Distinct rows of the key in its load",
 }
 
@@ -174,6 +180,11 @@ TABLE_DESCRIPTIONS = {
     "gold_contract": "Each contract's last move, with created and updated stamps",
     "gold_vehicle_day": "Distance, fuel, energy, odometer and activity per vehicle version and day",
     "gold_fleet_contract": "Contract versions, each with the key of its vehicle's version",
+    "silver_trip_history": "Every version of each trip, with the loads that brought and replaced it",
+    "gold_vehicle_usage": "Trips and distance per vehicle and day after each load that changed them",
+    "gold_vehicle_timeline": "Attributes, active contracts and monthly fee of each vehicle over time",
+    "gold_layer": "The gold dimensions and the daily fact, as one complete state",
+    "silver_drift": "Vehicles on which a silver table differs from the newest snapshot",
     "gold_contract_mileage": "Distance driven under each contract against its limit",
     "load_profile": "Volume, repeats and NULLs of each bronze load",
     "run_log": "One record per job and run",
