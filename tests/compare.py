@@ -36,6 +36,26 @@ def bag(rows):
     return sorted((tuple(norm(x) for x in r) for r in rows), key=repr)
 
 
+def without_floats(v):
+    if isinstance(v, tuple):
+        return tuple(without_floats(x) for x in v)
+    return None if isinstance(v, float) else v
+
+
+def close(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(close, a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def same_rows(rows, expected) -> bool:
+    """Whether two bags of rows are equal but for the last digits of sums, which depend on the order of addition."""
+    first, second = (sorted(bag(x), key=lambda r: (repr(without_floats(r)), repr(r))) for x in (rows, expected))
+    return close(tuple(first), tuple(second))
+
+
 def duckdb_rows(folder: str, sql: str):
     con = duckdb.connect()
     for t in FLEET_TABLES:

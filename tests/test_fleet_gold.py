@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from compare import bag, duckdb_rows, spark_rows
+from compare import bag, duckdb_rows, same_rows, spark_rows
 from tablehistory.plans import fleet, fleet_gold, fleet_gold_sql
 from tablehistory.sources.catalog import open_database
 from tablehistory.sources.tables import read_published
@@ -32,7 +32,7 @@ def test_table_matches_duckdb(spark, testdata, name, scale):
     columns, rows = spark_rows(query(spark, f"{testdata}/{scale}").drop(*not_stated))
     expected_columns, expected = duckdb_rows(f"{testdata}/{scale}", sql)
     assert columns == expected_columns
-    assert bag(rows) == bag(expected)
+    assert same_rows(rows, expected)
 
 
 def test_trips_without_a_status_count(spark, testdata, scratch):
@@ -48,7 +48,7 @@ def test_trips_without_a_status_count(spark, testdata, scratch):
     assert fleet_gold.driven_trips(spark, folder).where(F.col("trip_id") == trip).count() == 1
     for name in ("vehicle_day", "contract_mileage"):
         query, sql, _ = CASES[name]
-        assert bag(spark_rows(query(spark, folder))[1]) == bag(duckdb_rows(folder, sql)[1])
+        assert same_rows(spark_rows(query(spark, folder))[1], duckdb_rows(folder, sql)[1])
 
 
 def test_a_refresh_goes_on_where_the_last_one_ended(spark, testdata, scratch, monkeypatch):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from compare import bag, duckdb_rows, spark_rows
+from compare import duckdb_rows, same_rows, spark_rows
 from tablehistory.plans import fleet_reports, fleet_reports_sql
 
 CASES = {
@@ -15,11 +15,6 @@ CASES = {
 }
 
 
-def rounded(rows):
-    """Sums of floating-point numbers differ in their last digits with the order of addition."""
-    return bag([[round(v, 6) if isinstance(v, float) else v for v in row] for row in rows])
-
-
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_report_matches_duckdb(spark, testdata, name, scale):
@@ -27,13 +22,13 @@ def test_report_matches_duckdb(spark, testdata, name, scale):
     columns, rows = spark_rows(query(spark, f"{testdata}/{scale}"))
     expected_columns, expected = duckdb_rows(f"{testdata}/{scale}", sql)
     assert columns == expected_columns
-    assert rounded(rows) == rounded(expected) and rows
+    assert same_rows(rows, expected) and rows
 
 
 def test_restatements_are_the_same_in_steps_and_at_once(spark, testdata, scratch):
     folder = f"{testdata}/odd"
-    whole = rounded(fleet_reports.usage_restatements(spark, folder).collect())
+    whole = fleet_reports.usage_restatements(spark, folder).collect()
     first = fleet_reports.usage_restatements(spark, folder, root=scratch, until="2025-01-12 06:00:00").count()
     assert 0 < first < len(whole)
-    assert rounded(fleet_reports.usage_restatements(spark, folder, root=scratch).collect()) == whole
-    assert rounded(fleet_reports.usage_restatements(spark, folder, root=scratch).collect()) == whole
+    assert same_rows(fleet_reports.usage_restatements(spark, folder, root=scratch).collect(), whole)
+    assert same_rows(fleet_reports.usage_restatements(spark, folder, root=scratch).collect(), whole)
