@@ -32,3 +32,10 @@ def test_restatements_are_the_same_in_steps_and_at_once(spark, testdata, scratch
     assert 0 < first < len(whole)
     assert same_rows(fleet_reports.usage_restatements(spark, folder, root=scratch).collect(), whole)
     assert same_rows(fleet_reports.usage_restatements(spark, folder, root=scratch).collect(), whole)
+
+
+def test_empty_tables_give_no_rows(spark, testdata, scratch):
+    for name in ("vehicle_feed", "contract_feed", "trip_feed", "segment_seed", "dim_vehicle", "fact_vehicle_daily_snapshot"):
+        spark.read.parquet(f"{testdata}/odd/{name}.parquet").limit(0).write.parquet(f"{scratch}/{name}.parquet")
+    for query, _ in CASES.values():
+        assert query(spark, scratch).count() == 0
