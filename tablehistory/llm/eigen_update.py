@@ -97,7 +97,8 @@ def secular(d: np.ndarray, z: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         with np.errstate(all="ignore"):
             spread = np.sqrt(np.maximum(q * q - 4 * p * r, 0))
             after = root + np.where(q <= 0, (q - spread) / (2 * p), 2 * r / (q + spread))
-        before, root = root, np.where((after >= low) & (after <= high), after, (low + high) / 2)
+        # A root much closer to its pole than this point may come out as the pole itself, which it never is.
+        before, root = root, np.where((after >= low) & (after <= high) & (after != 0), after, (low + high) / 2)
         if (np.abs(root - before) <= 1e-6 * np.abs(root)).all():  # steps shrink quadratically
             break
     gaps = to_poles - root[:, None]  # d - eigenvalue, free of cancellation

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablehistory.llm import block_pairs
-from tablehistory.llm.eigen_update import empty_spectrum, merged, with_vector
+from tablehistory.llm.eigen_update import empty_spectrum, merged, updated, with_vector
 from tablehistory.llm.hard_negatives import hard_negatives
 from tablehistory.llm.near_vectors import near_groups
 from tablehistory.llm.whitening import whitened
@@ -78,6 +78,15 @@ def test_spectra_of_parts_merge_to_that_of_the_whole():
         assert np.allclose(basis.T @ basis, np.eye(x.shape[1]), atol=1e-12)
 
 
+def test_eigenvectors_stay_exact_when_a_vector_barely_touches_one():
+    values = np.linspace(5e8, 1.5e9, 8)
+    added = np.full(8, 30.0)
+    added[2], added[5] = 1e-6, -1e-3
+    found, basis = updated(values, np.eye(8), added)
+    assert np.allclose(basis * found @ basis.T, np.diag(values) + np.outer(added, added), rtol=0, atol=1e-5)
+    assert np.allclose(basis.T @ basis, np.eye(8), atol=1e-12)
+
+
 def test_whitened_coordinates_match_numpy(spark):
     made = rows()
     found = whitened(spark.createDataFrame(made, SCHEMA).repartition(40))
