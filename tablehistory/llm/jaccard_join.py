@@ -18,6 +18,7 @@ compared, so no two groups with a link between them stay apart.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tablehistory.llm.components import connected_components
 from tablehistory.llm.shingles import WORD_SLICE, mixed, shingle_hashes, word_hashes
-from tablehistory.llm.texts import column, slices, text_bytes, unused, written, written_for_now
+from tablehistory.llm.texts import column, slices, text_bytes, unused, written, written_for_now, written_in_parts
 
 SIZE = 5
 #: Similarity of at least PARTS / WHOLE.
@@ -37,6 +38,10 @@ COUNT_BITS = 18
 RANGES = 16
 #: The remaining pairs are all compared when there are no more than this for each row of the index.
 PAIRS_PER_ROW = 64
+#: The index is built, and pairs are verified, in so many parts, so that only one part's shuffle files exist at a time.
+INDEX_PARTS = VERIFIED_PARTS = 8
+#: Fewer pairs than this are not split further.
+PART_PAIRS = 5000
 
 
 def ngram_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -130,7 +135,7 @@ def likely_pairs(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the pairs (a, b) whose sets are similar enough."""
+    """Those of the pairs (a, b) whose sets are similar enough, written."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,8 +146,16 @@ def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 keep.append(shared * WHOLE >= (len(x) + len(y) - shared) * PARTS)
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    ngrams = lambda x: sets.select(F.col("node").alias(x), F.col("ngrams").alias(f"set_{x}"))
-    return pairs.join(ngrams("a"), "a").join(ngrams("b"), "b").mapInArrow(run, "a long, b long")
+    parts = min(VERIFIED_PARTS, 1 + pairs.count() // PART_PAIRS)
+
+    def verified(part: int) -> DataFrame:
+        some = pairs.where(F.pmod(F.xxhash64("a"), F.lit(parts)) == part)
+        # Most sets belong to pairs of one part only, so each is shuffled about once.
+        own = sets.join(some.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi") if parts > 1 else sets
+        ngrams = lambda x: own.select(F.col("node").alias(x), F.col("ngrams").alias(f"set_{x}"))
+        return some.join(ngrams("a"), "a").join(ngrams("b"), "b").mapInArrow(run, "a long, b long")
+
+    return written_in_parts(verified, parts, "links")
 
 
 def may_be_similar(first: str, second: str) -> Column:
@@ -162,22 +175,32 @@ def linked_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     with written_for_now(described_sets(docs, ngram_counts(docs.select("text"))), "sets") as whole:
         described = written(whole.select("id", "node", "n"), "documents")
         first = [F.any_value(x).alias(x) for x in ("n", "spread", "prefix")]
-        with written_for_now(whole.where("node is not null").groupBy("node").agg(F.min("id").alias("id"), *first), "nodes") as whole:
-            nodes = written(whole.drop("prefix"), "nodes")
-            entries = whole.select("node", F.col("n").cast("int").alias("n"), F.posexplode("prefix").alias("place", "ngram"))
+        held = ExitStack()
+        prefixes = held.enter_context(written_for_now(whole.where("node is not null").groupBy("node").agg(F.min("id").alias("id"), *first), "nodes"))
+    with held:
+        nodes = written(prefixes.drop("prefix"), "nodes")
+        every = prefixes.select("node", F.col("n").cast("int").alias("n"), F.posexplode("prefix").alias("place", "ngram"))
+
+        def shared_entries(part: int) -> DataFrame:
+            entries = every.where(F.pmod("ngram", F.lit(INDEX_PARTS)) == part)
             # Counts combine before they are shuffled, and a join can split the rows of a common n-gram.
-            index = written(entries.join(entries.groupBy("ngram").count().where("count > 1"), "ngram", "left_semi"), "index")
+            return entries.join(entries.groupBy("ngram").count().where("count > 1"), "ngram", "left_semi")
+
+        index = written_in_parts(shared_entries, INDEX_PARTS, "index")
     filled = described.where("node is not null")
 
     links, hubs, most_pairs = None, 1, PAIRS_PER_ROW * index.count()
     group_of = nodes.select("node", F.col("node").alias("component")).limit(0)
-    last = False
+    last, before = False, ExitStack()
     while not last:
+        now = ExitStack()  # tables that only this round and the start of the next one read
         # Lists whose nodes are all connected have nothing more to tell.
         lists = index.join(group_of, "node", "left").withColumn("component", F.coalesce("component", "node"))
         open_lists = lists.groupBy("ngram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
         lists = lists.join(open_lists, "ngram", "left_semi")
-        lists = written(lists.select("ngram", F.struct("node", "n", "place", "component").alias("x")), "lists")
+        lists = now.enter_context(written_for_now(lists.select("ngram", F.struct("node", "n", "place", "component").alias("x")), "lists"))
+        before.close()
+        before = now
         sizes = lists.groupBy("ngram", "x.component").count().groupBy("ngram").agg(F.sum("count").alias("all"), F.sum(F.col("count") * F.col("count")).alias("within"))
         pairs = sizes.agg(F.sum((F.col("all") * F.col("all") - F.col("within")) / 2)).first()[0]
         if not pairs:
@@ -185,18 +208,19 @@ def linked_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         last = links is not None and pairs <= most_pairs
         # The text that near copies come from has few n-grams of its own, so common ones stand early in its prefix.
         turn = F.row_number().over(Window.partitionBy("ngram").orderBy("x.place", "x.node"))
-        hub = lists if last else written(lists.withColumn("turn", turn).where(F.col("turn") <= hubs).drop("turn"), "hubs")
+        hub = lists if last else now.enter_context(written_for_now(lists.withColumn("turn", turn).where(F.col("turn") <= hubs).drop("turn"), "hubs"))
         met = lists.join(hub.select("ngram", F.col("x").alias("hub")), "ngram")
         met = met.where("hub.component <> x.component").where(may_be_similar("hub", "x"))
         pairs = met.select(F.least("hub.node", "x.node").alias("a"), F.greatest("hub.node", "x.node").alias("b")).distinct()
         pairs = written(likely_pairs(pairs, nodes), "pairs")
         wanted = nodes.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi").select("id", "node")
         with written_for_now(full_sets(docs, wanted), "ngrams") as sets:
-            found = written(similar(pairs, sets), "links")
+            found = similar(pairs, sets)
         links = found if links is None else links.unionAll(found)
         group_of = connected_components(links)
         index = lists.select("x.node", "x.n", "x.place", "ngram").join(hub.select("ngram", "x.node"), ["ngram", "node"], "left_anti")
         hubs *= 4
+    before.close()
 
     named = nodes.join(group_of, "node", "left").select("node", "id", F.coalesce("component", "node").alias("component"))
     smallest = named.groupBy("component").agg(F.min("id").alias("group"))

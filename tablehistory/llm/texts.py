@@ -127,6 +127,16 @@ def written(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def written_in_parts(make: Callable[[int], DataFrame], count: int, name: str) -> DataFrame:
+    """The rows of ``make(0)`` to ``make(count - 1)``, written one after the other; shuffle files of one part are gone before the next."""
+    paths = []
+    for part in range(count):
+        df = make(part)
+        paths.append(new_path(df.sparkSession, name))
+        written(df, name, paths[-1])
+    return df.sparkSession.read.schema(df.schema).parquet(*paths)
+
+
 @contextmanager
 def written_for_now(df: DataFrame, name: str) -> Iterator[DataFrame]:
     """Like ``written``, but the table is deleted at the end; what is made from it must be written by then."""
