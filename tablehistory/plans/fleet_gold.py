@@ -28,6 +28,7 @@ log = logging.getLogger(__name__)
 UNKNOWN_VEHICLE = -1
 USUAL_LOADS = 7  # earlier loads that a load's volume is compared with
 ALERT_DEVIATIONS = 3
+VERSION_DAYS_PER_TASK = 500_000
 
 
 def published_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -70,14 +71,17 @@ def vehicle_days(spark: SparkSession, folder: str, vehicles: DataFrame, until=No
     first, last = usage.agg(F.min("day"), F.max("day")).first()
     start = F.greatest(F.to_date(VALID_FROM), F.lit(first).cast("date"))
     end = F.least(F.to_date(VALID_TO), F.lit(last).cast("date"))
+    # A small file of vehicles becomes many rows, one for each day, so they are dealt to several tasks first.
+    version_days = vehicles.where(start <= end).agg(F.sum(F.date_diff(end, start) + 1)).first()[0] or 0
     valid = (
         vehicles.where(start <= end)
+        .repartition(1 + version_days // VERSION_DAYS_PER_TASK, "suk_vehicle_key")
         .select(
             F.col("buk_vehicle_code").alias(fleet.VEHICLE_KEY),
             F.struct(VALID_FROM, "suk_vehicle_key").alias("version"),
             F.explode(F.sequence(start, end)).alias("day"),
         )
-        .join(usage.select("day").distinct(), "day")
+        .join(F.broadcast(usage.select("day").distinct()), "day")
     )
     so_far = Window.partitionBy(fleet.VEHICLE_KEY).orderBy("day")
     days = (

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from tablehistory.operators.history import scd2_merge
 from tablehistory.operators.softdelete import scd2_soft_delete
-from tablehistory.plans import fleet
+from tablehistory.plans import fleet, fleet_gold
 
 LAZY_REPORTS = [
     fleet.one_active_record,
@@ -72,3 +75,14 @@ def test_history_shuffles_only_on_keys(spark, testdata):
         shuffles = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line]
         assert all("vehicle_code" in line or "_load" in line or "segment_code" in line for line in shuffles)
         assert "SortMergeJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_days_of_many_vehicle_versions_are_made_by_several_tasks(spark, testdata, monkeypatch):
+    monkeypatch.setattr(fleet_gold, "VERSION_DAYS_PER_TASK", 100, raising=False)
+    versions = spark.range(50).select(
+        F.col("id").alias("suk_vehicle_key"), F.concat(F.lit("V"), "id").alias("buk_vehicle_code"),
+        F.lit("2025-01-01").cast("timestamp_ntz").alias("meta_valid_from"), F.lit("9999-12-31").cast("timestamp_ntz").alias("meta_valid_to"),
+    )
+    days = fleet_gold.vehicle_days(spark, f"{testdata}/sf0.001", versions)
+    tasks = re.search(r"hashpartitioning\(suk_vehicle_key#\d+L?, (\d+)\), REPARTITION_BY_NUM", physical(days))
+    assert tasks and int(tasks[1]) > 10
