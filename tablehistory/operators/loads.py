@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablehistory.functions.columns import any_null, midnight, ts_literal
+from tablehistory.sources.tables import fresh_folder
 
 LOAD = "_load"  # batch identity: the load time, or midnight of its day for calendar-day loads
 NOW = "_now"  # processing time of the load
@@ -141,13 +142,16 @@ def key_conflicts(
     load.  NULL keys never conflict.  Key text is compared exactly.
 
     The conflicting ``(key, load)`` pairs come from an aggregate of row digests alone, so the batch
-    is shuffled once as a few numbers per pair; only the rows of those pairs are then fetched with
-    a semi join (broadcast by adaptive execution when they are few) and made distinct.
+    is shuffled once as a few numbers per pair.  These pairs are written first, so that Spark knows
+    how few they are and fetches their rows without shuffling all others.
     """
     keys = list(keys)
     columns = list(bronze.columns)
     rows = _keyed_rows(bronze, keys, time_column, by_day)
     conflicting = rows.groupBy(*keys, LOAD).agg(digests_differ().alias(CONFLICT)).where(CONFLICT).select(*keys, LOAD)
+    path = f"{fresh_folder(bronze.sparkSession, 'key_conflicts')}/pairs"
+    conflicting.write.parquet(path)
+    conflicting = bronze.sparkSession.read.schema(conflicting.schema).parquet(path)
     distinct_rows = rows.drop(*DIGEST).join(conflicting, keys + [LOAD], "left_semi").distinct()
     counts = distinct_rows.groupBy(*keys, LOAD).agg(F.count(F.lit(1)).alias(count_column))
     return distinct_rows.join(counts, keys + [LOAD], "inner").select(*columns, count_column)

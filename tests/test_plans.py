@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablehistory.operators.history import scd2_merge
+from tablehistory.operators.loads import key_conflicts
 from tablehistory.operators.softdelete import scd2_soft_delete
 from tablehistory.plans import fleet, fleet_gold
 
@@ -77,6 +78,21 @@ def test_history_shuffles_only_on_keys(spark, testdata):
         assert "SortMergeJoin" not in plan and "CartesianProduct" not in plan
 
 
+def test_few_conflicts_are_found_without_shuffling_all_rows(spark, scratch):
+    rows = spark.range(20000).select("id", F.lit("2025-01-01").cast("timestamp_ntz").alias("loaded"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    rows.unionAll(rows.where("id = 7").withColumn("text", F.lit("other"))).write.parquet(f"{scratch}/feed")
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "50k")
+    try:
+        found = key_conflicts(spark.read.parquet(f"{scratch}/feed"), ["id"], "loaded")
+        join = next(line for line in physical(found).split("\n") if "LeftSemi" in line)
+        assert "BroadcastHashJoin" in join
+        assert [(r["id"], r["rows_in_load"]) for r in found.collect()] == [(7, 2), (7, 2)]
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_days_of_many_vehicle_versions_are_made_by_several_tasks(spark, testdata, monkeypatch):
     monkeypatch.setattr(fleet_gold, "VERSION_DAYS_PER_TASK", 100, raising=False)
     versions = spark.range(50).select(
