@@ -51,16 +51,14 @@ def seed_rows(target: DataFrame, keys: Sequence[str], hash_column: str) -> DataF
 def split_touched(candidates: DataFrame, loads: Loads) -> tuple[DataFrame, DataFrame]:
     """Split target rows into those whose key appears in the loads and those it does not.
 
-    Only touched rows need to meet the loads; the others pass through unchanged.  It is one
-    left join against the loads' distinct keys, which adaptive execution broadcasts when the
-    batch is small next to the target (a change feed), so the target is not shuffled for it.
+    Only touched rows need to meet the loads; the others pass through unchanged.  Both parts look
+    their keys up in the loads' distinct keys, which adaptive execution broadcasts when the
+    batch is small next to the target (a change feed), so the target is not shuffled for it.  The target
+    itself, whose rows are wide, is never broadcast.
     """
     keys = loads.keys
-    batch_keys = loads.events.select(*keys).distinct().withColumn("_touched", F.lit(True))
-    marked = candidates.join(batch_keys, keys, "left")
-    touched = marked.where(F.col("_touched").isNotNull()).drop("_touched")
-    untouched = marked.where(F.col("_touched").isNull()).drop("_touched")
-    return touched.select(*candidates.columns), untouched.select(*candidates.columns)
+    batch_keys = loads.events.select(*keys).distinct()
+    return candidates.join(batch_keys, keys, "left_semi"), candidates.join(batch_keys, keys, "left_anti")
 
 
 def event_rows(loads: Loads, hash_column: str) -> DataFrame:

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablehistory.operators.history import scd2_merge
-from tablehistory.operators.loads import key_conflicts
+from tablehistory.operators.loads import key_conflicts, prepare_loads
 from tablehistory.operators.softdelete import scd2_soft_delete
+from tablehistory.operators.versions import split_touched
 from tablehistory.plans import fleet, fleet_gold
 
 LAZY_REPORTS = [
@@ -102,3 +103,11 @@ def test_days_of_many_vehicle_versions_are_made_by_several_tasks(spark, testdata
     days = fleet_gold.vehicle_days(spark, f"{testdata}/sf0.001", versions)
     tasks = re.search(r"hashpartitioning\(suk_vehicle_key#\d+L?, (\d+)\), REPARTITION_BY_NUM", physical(days))
     assert tasks and int(tasks[1]) > 10
+
+
+def test_a_small_target_is_not_broadcast_to_find_touched_rows(spark):
+    load = spark.range(5000).select("id", F.lit("2025-01-02").cast("timestamp_ntz").alias("loaded"))
+    target = spark.range(4999, 5001)  # the last one of the load, and one that is absent
+    touched, untouched = split_touched(target, prepare_loads(load, ["id"], "loaded"))
+    assert "BuildLeft" not in physical(touched) + physical(untouched)
+    assert [r["id"] for r in touched.collect()] == [4999] and [r["id"] for r in untouched.collect()] == [5000]
