@@ -36,6 +36,8 @@ PARTS, WHOLE = 3, 4
 COUNT_BITS = 18
 #: The spread of a set is its number of n-grams in so many ranges of the hash.
 RANGES = 16
+#: Counts in so many ranges, up to 127 each, also tell long sets apart that have nothing in common.
+FINE_RANGES = 128
 #: The remaining pairs are all compared when there are no more than this for each row of the index.
 PAIRS_PER_ROW = 64
 #: The index is built, and pairs are verified, in so many parts, so that only one part's shuffle files exist at a time.
@@ -80,12 +82,12 @@ def ngram_counts(texts: DataFrame) -> np.ndarray:
 
 
 def described_sets(docs: DataFrame, counts: np.ndarray) -> DataFrame:
-    """For each document: id, ``node`` (its set's name), ``n`` n-grams, their ``spread`` and the ``prefix``, rarest first.
+    """For each document: id, ``node`` (its set's name), ``n`` n-grams, their ``spread`` and ``fine_spread``, and the ``prefix``, rarest first.
 
     A document without words has a null node.
     """
     shared = docs.sparkSession.sparkContext.broadcast(counts)
-    names = ["id", "node", "n", "spread", "prefix"]
+    names = ["id", "node", "n", "spread", "fine_spread", "prefix"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = shared.value
@@ -93,49 +95,56 @@ def described_sets(docs: DataFrame, counts: np.ndarray) -> DataFrame:
             hashes, offsets = ngram_sets(batch.column("text"))
             n = np.diff(offsets)
             owner = np.repeat(np.arange(len(n)), n)
-            spread = np.bincount(owner * RANGES + (hashes >> np.uint64(60)).astype(np.int64), minlength=len(n) * RANGES).astype(np.int32)
+            spread, fine = (
+                np.bincount(owner * ranges + (hashes >> np.uint64(65 - ranges.bit_length())).astype(np.int64), minlength=len(n) * ranges)
+                for ranges in (RANGES, FINE_RANGES)
+            )
             rarest = np.lexsort((hashes, counts[(hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64)], owner))
             place = np.arange(len(hashes)) - np.repeat(offsets[:-1], n)
             length = np.where(n > 0, n - -(-PARTS * n // WHOLE) + 1, 0)
             prefix = hashes[rarest][place < length[owner]]
             lists = [pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(values)) for ends, values in (
-                (np.arange(len(n) + 1) * RANGES, spread), (np.concatenate([[0], np.cumsum(length)]), prefix.view(np.int64)))]
+                (np.arange(len(n) + 1) * RANGES, spread.astype(np.int32)),
+                (np.arange(len(n) + 1) * FINE_RANGES, np.minimum(fine, 127).astype(np.int8)),
+                (np.concatenate([[0], np.cumsum(length)]), prefix.view(np.int64)))]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(set_names(hashes, offsets), mask=n == 0), pa.array(n), *lists], names)
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"id {kind}, node long, n long, spread array<int>, prefix array<long>")
+    return docs.mapInArrow(run, f"id {kind}, node long, n long, spread array<int>, fine_spread array<tinyint>, prefix array<long>")
 
 
 def full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The whole set of each wanted (id, node), as ``node`` and ``ngrams`` in bytes."""
+    """The whole set of each wanted (id, node, parts), as ``node`` and ``ngrams`` in bytes, once for each ``part``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()  # rows that repeat an id and its text come to one task
         for batch in slices(batches, "text", limit=WORD_SLICE):
             hashes, offsets = ngram_sets(batch.column("text"))
-            nodes, sets = [], []
+            nodes, sets, rows = [], [], []
             for i, (name, node) in enumerate(zip(set_names(hashes, offsets).tolist(), batch.column("node").to_pylist())):
                 if name == node and node not in done:  # an id may have several texts
                     done.add(node)
                     nodes.append(node)
                     sets.append(hashes[offsets[i] : offsets[i + 1]].tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(sets, pa.binary())], ["node", "ngrams"])
+                    rows.append(i)
+            parts = batch.column("parts").take(pa.array(rows, pa.int64()))
+            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(sets, pa.binary()), parts], ["node", "ngrams", "parts"])
 
-    texts = docs.join(wanted.withColumnRenamed("id", "at"), F.col("id").eqNullSafe(F.col("at"))).select("node", "text")
-    return texts.mapInArrow(run, "node long, ngrams binary")
+    texts = docs.join(wanted.withColumnRenamed("id", "at"), F.col("id").eqNullSafe(F.col("at"))).select("node", "parts", "text")
+    return texts.mapInArrow(run, "node long, ngrams binary, parts array<int>").select("node", "ngrams", F.explode("parts").alias("part"))
 
 
-def likely_pairs(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+def likely_pairs(pairs: DataFrame, nodes: DataFrame, spread: str = "spread") -> DataFrame:
     """Those of the pairs (a, b) whose n-grams are spread alike over the ranges of the hash."""
-    about = lambda x: nodes.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("spread").alias(f"spread_{x}"))
+    about = lambda x: nodes.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col(spread).alias(f"spread_{x}"))
     apart = F.aggregate(F.zip_with("spread_a", "spread_b", lambda x, y: F.abs(x - y)), F.lit(0), lambda x, y: x + y)
     # Sets of n_a and n_b with the least overlap allowed differ in (n_a + n_b) * (WHOLE - PARTS) / (WHOLE + PARTS) n-grams.
     alike = apart * (WHOLE + PARTS) <= (F.col("n_a") + F.col("n_b")) * (WHOLE - PARTS)
     return pairs.join(about("a"), "a").join(about("b"), "b").where(alike).select("a", "b")
 
 
-def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the pairs (a, b) whose sets are similar enough, written."""
+def similar(pairs: DataFrame, sets: DataFrame, parts: int) -> DataFrame:
+    """Those of the pairs (a, b, part) whose sets are similar enough, written; ``sets`` has the sets that each part needs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,12 +155,8 @@ def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 keep.append(shared * WHOLE >= (len(x) + len(y) - shared) * PARTS)
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    parts = min(VERIFIED_PARTS, 1 + pairs.count() // PART_PAIRS)
-
     def verified(part: int) -> DataFrame:
-        some = pairs.where(F.pmod(F.xxhash64("a"), F.lit(parts)) == part)
-        # Most sets belong to pairs of one part only, so each is shuffled about once.
-        own = sets.join(some.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi") if parts > 1 else sets
+        some, own = (df.where(F.col("part") == part).drop("part") for df in (pairs, sets))
         ngrams = lambda x: own.select(F.col("node").alias(x), F.col("ngrams").alias(f"set_{x}"))
         return some.join(ngrams("a"), "a").join(ngrams("b"), "b").mapInArrow(run, "a long, b long")
 
@@ -174,7 +179,7 @@ def linked_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     docs = docs.select(F.col(column(id_column)).alias("id"), F.col(column(text_column)).alias("text"))
     with written_for_now(described_sets(docs, ngram_counts(docs.select("text"))), "sets") as whole:
         described = written(whole.select("id", "node", "n"), "documents")
-        first = [F.any_value(x).alias(x) for x in ("n", "spread", "prefix")]
+        first = [F.any_value(x).alias(x) for x in ("n", "spread", "fine_spread", "prefix")]
         held = ExitStack()
         prefixes = held.enter_context(written_for_now(whole.where("node is not null").groupBy("node").agg(F.min("id").alias("id"), *first), "nodes"))
     with held:
@@ -212,10 +217,14 @@ def linked_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         met = lists.join(hub.select("ngram", F.col("x").alias("hub")), "ngram")
         met = met.where("hub.component <> x.component").where(may_be_similar("hub", "x"))
         pairs = met.select(F.least("hub.node", "x.node").alias("a"), F.greatest("hub.node", "x.node").alias("b")).distinct()
-        pairs = written(likely_pairs(pairs, nodes), "pairs")
-        wanted = nodes.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi").select("id", "node")
-        with written_for_now(full_sets(docs, wanted), "ngrams") as sets:
-            found = similar(pairs, sets)
+        # The short counts go with many pairs, the long ones only with those that are left.
+        pairs = written(likely_pairs(likely_pairs(pairs, nodes), nodes, "fine_spread"), "pairs")
+        parts = min(VERIFIED_PARTS, 1 + pairs.count() // PART_PAIRS)
+        pairs = pairs.withColumn("part", F.pmod(F.xxhash64("a"), F.lit(parts)).cast("int"))
+        members = pairs.select(F.explode(F.array("a", "b")).alias("node"), "part").groupBy("node").agg(F.collect_set("part").alias("parts"))
+        # A folder for each part, so that no part reads or shuffles the sets of another.
+        with written_for_now(full_sets(docs, nodes.select("id", "node").join(members, "node")), "ngrams", "part") as sets:
+            found = similar(pairs, sets, parts)
         links = found if links is None else links.unionAll(found)
         group_of = connected_components(links)
         index = lists.select("x.node", "x.n", "x.place", "ngram").join(hub.select("ngram", "x.node"), ["ngram", "node"], "left_anti")

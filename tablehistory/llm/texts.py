@@ -118,12 +118,15 @@ def new_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def written(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
-    """Write an intermediate table to the shared folder and read it back, which cuts its lineage."""
+def written(df: DataFrame, name: str, path: str | None = None, by: str | None = None) -> DataFrame:
+    """Write an intermediate table to the shared folder and read it back, which cuts its lineage.
+
+    ``by`` names a column whose values get a folder each.
+    """
     spark = df.sparkSession
     path = path or new_path(spark, name)
     with shuffles_removed(spark):
-        df.write.parquet(path)
+        df.write.parquet(path, partitionBy=by)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -138,12 +141,12 @@ def written_in_parts(make: Callable[[int], DataFrame], count: int, name: str) ->
 
 
 @contextmanager
-def written_for_now(df: DataFrame, name: str) -> Iterator[DataFrame]:
+def written_for_now(df: DataFrame, name: str, by: str | None = None) -> Iterator[DataFrame]:
     """Like ``written``, but the table is deleted at the end; what is made from it must be written by then."""
     spark = df.sparkSession
     path = new_path(spark, name)
     try:
-        yield written(df, name, path)
+        yield written(df, name, path, by)
     finally:
         folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
         folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
