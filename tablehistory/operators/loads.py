@@ -5,10 +5,11 @@ loads, one day of it).  Within a load, exact repeated rows count once, and a key
 different rows conflicts: the load must not apply it and leaves the key as it was.
 
 ``prepare_loads`` does this with a single aggregation keyed on ``(key, load)`` that keeps one row
-and the smallest and largest digest of all rows.  These are partial aggregates, so copies are
-combined map-side before the shuffle and a hot key cannot pile its rows into one task; a key
-conflicts when two digests differ.  What comes out has at most one row per key and load, which bounds
-the per-key windows the history loads run afterwards by the number of loads.
+and the smallest and largest digest of all rows; a key conflicts when two digests differ.  What comes
+out has at most one row per key and load, which bounds the per-key windows the history loads run
+afterwards by the number of loads.  The rows are distributed by key alone, once: both the aggregation
+and these windows find them in place, so whole rows are shuffled a single time.  A key's rows meet in
+one task, which sorts them and holds one at a time, however many there are.
 """
 
 from __future__ import annotations
@@ -118,7 +119,7 @@ def prepare_loads(
     rows = bronze.withColumn(LOAD, load_id(time_column, by_day)).where(F.col(LOAD).isNotNull())
     row_struct = F.struct(*[F.col(c) for c in columns])
     events = (
-        _keyed_rows(bronze, keys, time_column, by_day)
+        _keyed_rows(bronze.where(~any_null(keys)).repartition(*keys), keys, time_column, by_day)
         .groupBy(*keys, LOAD)
         .agg(digests_differ().alias(CONFLICT), F.first(row_struct).alias(ROW))
         .select(*keys, LOAD, now_column(now).alias(NOW), CONFLICT, F.when(~F.col(CONFLICT), F.col(ROW)).alias(ROW))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablehistory.operators.history import scd2_merge
+from tablehistory.operators.latest import scd1_upsert
 from tablehistory.operators.loads import key_conflicts, prepare_loads
 from tablehistory.operators.softdelete import scd2_soft_delete
 from tablehistory.operators.versions import split_touched
@@ -111,3 +112,32 @@ def test_a_small_target_is_not_broadcast_to_find_touched_rows(spark):
     touched, untouched = split_touched(target, prepare_loads(load, ["id"], "loaded"))
     assert "BuildLeft" not in physical(touched) + physical(untouched)
     assert [r["id"] for r in touched.collect()] == [4999] and [r["id"] for r in untouched.collect()] == [5000]
+
+
+def loaded_rows(spark, folder, day):
+    """Rows with a key, as a table that a load reads."""
+    rows = spark.range(100).select(
+        "id", F.lit(day).cast("timestamp_ntz").alias("loaded"), F.sha2(F.col("id").cast("string"), 256).alias("meta_row_hash")
+    )
+    rows.write.parquet(f"{folder}/{day}")
+    return spark.read.parquet(f"{folder}/{day}").where("id is not null")
+
+
+def planned(df) -> list:
+    """All nodes of the physical plan as it is before the query runs."""
+    nodes = [df._jdf.queryExecution().executedPlan().initialPlan()]
+    for node in nodes:
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return nodes
+
+
+def row_shuffles(df) -> list[str]:
+    """What rows with a key are distributed by, for each shuffle of whole rows."""
+    whole = [n.simpleString(99) for n in planned(df) if n.nodeName() == "Exchange" and re.search("meta_row_hash|_row|first", n.output().mkString())]
+    by = [re.sub(r"#\d+L?", "", m[1]) for text in whole if (m := re.search(r"hashpartitioning\((.*?), \d+\)", text))]
+    return [columns for columns in by if "meta_row_hash" not in columns]  # these compare rows without a key
+
+
+def test_a_first_load_shuffles_whole_rows_once(spark, scratch):
+    load = loaded_rows(spark, scratch, "2025-01-01")
+    assert row_shuffles(scd1_upsert(None, load, "id", time_column="loaded")) == ["id"]
