@@ -141,3 +141,17 @@ def row_shuffles(df) -> list[str]:
 def test_a_first_load_shuffles_whole_rows_once(spark, scratch):
     load = loaded_rows(spark, scratch, "2025-01-01")
     assert row_shuffles(scd1_upsert(None, load, "id", time_column="loaded")) == ["id"]
+
+
+def test_a_large_load_and_its_target_are_not_shuffled_again_together(spark, scratch):
+    target = scd1_upsert(None, loaded_rows(spark, scratch, "2025-01-01"), "id", time_column="loaded")
+    target.write.parquet(f"{scratch}/target")
+    target, load = spark.read.parquet(f"{scratch}/target"), loaded_rows(spark, scratch, "2025-01-02")
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        # The load, and the target for its touched and for its untouched rows, which Spark shuffles as one.
+        assert row_shuffles(scd1_upsert(target, load, "id", time_column="loaded")) == ["id"] * 3
+    finally:
+        spark.conf.set(setting, before)
