@@ -14,6 +14,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablehistory.functions.columns import IS_CURRENT, LOAD_TS, VALID_FROM, VALID_TO, business_columns, open_end, ts_literal
 from tablehistory.operators.latest import scd1_upsert
@@ -29,6 +30,8 @@ UNKNOWN_VEHICLE = -1
 USUAL_LOADS = 7  # earlier loads that a load's volume is compared with
 ALERT_DEVIATIONS = 3
 VERSION_DAYS_PER_TASK = 500_000
+#: Types of at most eight bytes, of which no two values have the same 64-bit hash.
+HASHED_ONE_TO_ONE = (T.IntegralType, T.FloatType, T.DoubleType, T.DateType, T.TimestampType, T.TimestampNTZType, T.BooleanType)
 
 
 def published_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -289,15 +292,26 @@ def refresh_fleet(spark: SparkSession, folder: str, database: str, until=None) -
 
 
 def column_counts(df: DataFrame) -> DataFrame:
-    """Per column: rows, NULLs and different values, from one aggregate over digests of the values."""
-    entry = lambda f: F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).isNull().alias("missing"), *[
-        F.xxhash64(F.lit(seed), *told_apart(df[f"`{f.name}`"], f.dataType)).alias(digest) for seed, digest in enumerate(DIGEST)])
-    values = df.select(F.explode(F.array(*map(entry, df.schema.fields))).alias("v")).groupBy("v").count()
-    return values.groupBy("v.column_name").agg(
+    """Per column: rows, NULLs and different values, from one aggregate over digests of the values.
+
+    Every different value is shuffled, so it is kept small: its column's number and a 64-bit hash, NULL for a NULL.
+    Types of which two values can have the same hash get 32 more bits from another one.
+    """
+    def entry(number, f):
+        value = df[f"`{f.name}`"]
+        parts = told_apart(value, f.dataType)
+        more = F.lit(0) if isinstance(f.dataType, HASHED_ONE_TO_ONE) else F.hash(*parts)
+        return F.struct(F.lit(number).alias("number"), F.when(value.isNotNull(), F.xxhash64(*parts)).alias("digest"), more.alias("more"))
+
+    entries = F.array(*[entry(number, f) for number, f in enumerate(df.schema.fields)])
+    values = df.select(F.inline(entries)).groupBy("number", "digest", "more").count()
+    missing = F.col("digest").isNull()
+    counts = values.groupBy("number").agg(
         F.sum("count").alias("row_count"),
-        F.sum(F.when(F.col("v.missing"), F.col("count")).otherwise(0)).alias("null_count"),
-        F.count_if(~F.col("v.missing")).alias("distinct_count"),
+        F.sum(F.when(missing, F.col("count")).otherwise(0)).alias("null_count"),
+        F.count_if(~missing).alias("distinct_count"),
     )
+    return counts.select(F.array(*map(F.lit, df.columns))[F.col("number")].alias("column_name"), "row_count", "null_count", "distinct_count")
 
 
 def data_dictionary(spark: SparkSession, database: str, tables: list[str]) -> DataFrame:

@@ -155,3 +155,16 @@ def test_a_large_load_and_its_target_are_not_shuffled_again_together(spark, scra
         assert row_shuffles(scd1_upsert(target, load, "id", time_column="loaded")) == ["id"] * 3
     finally:
         spark.conf.set(setting, before)
+
+
+def test_values_are_counted_without_shuffling_text(spark):
+    rows = spark.sql(
+        "SELECT * FROM VALUES (1L, 'a', 1.5D, 12345678901234567890123BD, array(1, NULL)), (2L, 'A', 1.5D, 12345678901234567890124BD, array(1)), "
+        "(2L, NULL, NULL, NULL, NULL) AS t(id, text, number, wide, list)"
+    )
+    counts = fleet_gold.column_counts(rows)
+    first = [n for n in planned(counts) if "Aggregate" in n.nodeName()][-1]
+    assert {first.output().apply(i).dataType().simpleString() for i in range(first.output().size())} == {"int", "bigint"}
+    assert {tuple(r) for r in counts.collect()} == {
+        ("id", 3, 0, 2), ("text", 3, 1, 2), ("number", 3, 1, 1), ("wide", 3, 1, 2), ("list", 3, 1, 2)
+    }
