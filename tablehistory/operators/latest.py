@@ -53,17 +53,20 @@ def scd1_upsert(
     surrogate_key: str | None = None,
     add_exec_date: bool = True,
     by_day: bool = False,
+    repeated: DataFrame | None = None,
 ) -> DataFrame:
     """Fold every load of ``bronze`` into the latest-state ``target``, oldest first.
 
     A changed key gets all non-key columns from the load and ``meta_exec_date = now``; its
     ``surrogate_key`` (the business key of a composite key) is set at insert and never updated.
     Rows with a NULL key part never match and are inserted by every load.
+    ``repeated``, the ``repeated_keys`` of this target and load, spares the rows of all other keys a shuffle;
+    it pays where most keys of a load are new.
     """
     keys = _as_keys(keys)
     if surrogate_key and len(keys) < 2:
         raise ValueError("a business surrogate key needs a composite key")
-    loads = prepare_loads(bronze, keys, time_column, by_day=by_day, now=now)
+    loads = prepare_loads(bronze, keys, time_column, by_day=by_day, now=now, repeated=repeated)
     out_cols = ([surrogate_key] if surrogate_key else []) + loads.columns + ([EXEC_DATE] if add_exec_date else [])
     if target is None:
         target = empty_target(bronze, out_cols, {surrogate_key: "bigint"} if surrogate_key else None)
@@ -85,13 +88,14 @@ def scd1_upsert(
         return F.when(F.col(SEED), F.col(f"{TROW}.{c}")).otherwise(fresh)
 
     merged = last.select(*[value(c).alias(c) for c in out_cols])
-    nulls = loads.null_rows.select(
+    unmatched = loads.null_rows if repeated is None else loads.null_rows.unionByName(loads.single_rows)
+    inserted = unmatched.select(
         *[
             (F.col(NOW) if c == EXEC_DATE else business_key(keys) if c == surrogate_key else F.col(c)).alias(c)
             for c in out_cols
         ]
     )
-    return merged.unionByName(nulls).unionByName(passthrough)
+    return merged.unionByName(inserted).unionByName(passthrough)
 
 
 def last_moves(source: DataFrame, flag_column: str = LAST_MOVE) -> DataFrame:

@@ -10,6 +10,9 @@ out has at most one row per key and load, which bounds the per-key windows the h
 afterwards by the number of loads.  The rows are distributed by key alone, once: both the aggregation
 and these windows find them in place, so whole rows are shuffled a single time.  A key's rows meet in
 one task, which sorts them and holds one at a time, however many there are.
+
+Where most keys come once and never again, as trips do, ``repeated_keys`` finds the others from the keys
+alone, and only rows of these are distributed.
 """
 
 from __future__ import annotations
@@ -41,6 +44,8 @@ class Loads:
     ``null_rows``: distinct rows with a NULL key part, with ``_load`` and ``_now``; they never
     match anything and are inserted by every load.
     ``calendar``: one row per load, ``_load``, ``_now`` and ``_seq``.
+    ``repeated``: the load's keys that can meet another row, where these were looked up; ``events`` has no others.
+    ``single_rows``: then the rows of all other keys, each new and alone, with ``_load`` and ``_now``.
     """
 
     events: DataFrame
@@ -48,6 +53,8 @@ class Loads:
     calendar: DataFrame
     columns: list[str]
     keys: list[str]
+    repeated: DataFrame | None = None
+    single_rows: DataFrame | None = None
 
 
 def load_id(time_column: str, by_day: bool) -> Column:
@@ -103,6 +110,26 @@ def _keyed_rows(bronze: DataFrame, keys: Sequence[str], time_column: str, by_day
     return rows.where(F.col(LOAD).isNotNull() & ~any_null(keys))
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """The rows of ``df``, written first, so that Spark knows how few they are when it plans joins with them."""
+    path = f"{fresh_folder(df.sparkSession, name)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def repeated_keys(target: DataFrame | None, bronze: DataFrame, keys: Sequence[str] | str, time_column: str) -> DataFrame:
+    """The keys of ``bronze`` that have more than one row in it, or a row in ``target`` too.
+
+    Only keys are shuffled.  When few are found, their rows are then picked out of both tables without shuffling these.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    rows = bronze.where(F.col(time_column).isNotNull()).select(*keys, F.lit(True).alias("_loaded"))
+    if target is not None:
+        rows = rows.unionByName(target.select(*keys, F.lit(False).alias("_loaded")))
+    counts = rows.where(~any_null(keys)).groupBy(*keys).agg(F.count("*").alias("_rows"), F.max("_loaded").alias("_loaded"))
+    return _written(counts.where(F.col("_loaded") & (F.col("_rows") > 1)).select(*keys), "repeated_keys")
+
+
 def prepare_loads(
     bronze: DataFrame,
     keys: Sequence[str],
@@ -110,6 +137,7 @@ def prepare_loads(
     *,
     by_day: bool = False,
     now=None,
+    repeated: DataFrame | None = None,
 ) -> Loads:
     keys = list(keys)
     columns = list(bronze.columns)
@@ -118,15 +146,22 @@ def prepare_loads(
         raise ValueError(f"columns not in the bronze table: {missing}")
     rows = bronze.withColumn(LOAD, load_id(time_column, by_day)).where(F.col(LOAD).isNotNull())
     row_struct = F.struct(*[F.col(c) for c in columns])
+    keyed, single_rows = bronze.where(F.col(time_column).isNotNull() & ~any_null(keys)), None
+    if repeated is None:
+        keyed = keyed.repartition(*keys)
+    else:
+        single_rows = keyed.join(repeated, keys, "left_anti").withColumn(LOAD, load_id(time_column, by_day))
+        single_rows = single_rows.withColumn(NOW, now_column(now))
+        keyed = keyed.join(repeated, keys, "left_semi")
     events = (
-        _keyed_rows(bronze.where(~any_null(keys)).repartition(*keys), keys, time_column, by_day)
+        _keyed_rows(keyed, keys, time_column, by_day)
         .groupBy(*keys, LOAD)
         .agg(digests_differ().alias(CONFLICT), F.first(row_struct).alias(ROW))
         .select(*keys, LOAD, now_column(now).alias(NOW), CONFLICT, F.when(~F.col(CONFLICT), F.col(ROW)).alias(ROW))
     )
     null_rows = rows.where(any_null(keys)).distinct().withColumn(NOW, now_column(now))
     calendar = load_calendar(bronze, time_column, by_day=by_day, now=now)
-    return Loads(events=events, null_rows=null_rows, calendar=calendar, columns=columns, keys=keys)
+    return Loads(events, null_rows, calendar, columns, keys, repeated, single_rows)
 
 
 def key_conflicts(
@@ -150,9 +185,7 @@ def key_conflicts(
     columns = list(bronze.columns)
     rows = _keyed_rows(bronze, keys, time_column, by_day)
     conflicting = rows.groupBy(*keys, LOAD).agg(digests_differ().alias(CONFLICT)).where(CONFLICT).select(*keys, LOAD)
-    path = f"{fresh_folder(bronze.sparkSession, 'key_conflicts')}/pairs"
-    conflicting.write.parquet(path)
-    conflicting = bronze.sparkSession.read.schema(conflicting.schema).parquet(path)
+    conflicting = _written(conflicting, "key_conflicts")
     distinct_rows = rows.drop(*DIGEST).join(conflicting, keys + [LOAD], "left_semi").distinct()
     counts = distinct_rows.groupBy(*keys, LOAD).agg(F.count(F.lit(1)).alias(count_column))
     return distinct_rows.join(counts, keys + [LOAD], "inner").select(*columns, count_column)

@@ -57,7 +57,7 @@ def split_touched(candidates: DataFrame, loads: Loads) -> tuple[DataFrame, DataF
     itself, whose rows are wide, is never broadcast.
     """
     keys = loads.keys
-    batch_keys = loads.events.select(*keys).distinct()
+    batch_keys = loads.events.select(*keys).distinct() if loads.repeated is None else loads.repeated
     return candidates.join(batch_keys, keys, "left_semi"), candidates.join(batch_keys, keys, "left_anti")
 
 

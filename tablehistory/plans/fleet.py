@@ -39,7 +39,7 @@ from tablehistory.operators.catchup import (
 from tablehistory.operators.history import scd2_merge
 from tablehistory.operators.keyless import append_batch, scd2_content_keyed, scd2_load_keyed, snapshot_replace
 from tablehistory.operators.latest import gold_upsert, scd1_upsert
-from tablehistory.operators.loads import key_conflicts
+from tablehistory.operators.loads import key_conflicts, repeated_keys
 from tablehistory.operators.profiling import batch_change_summary, daily_usage, live_rows, state_as_of
 from tablehistory.operators.softdelete import scd2_soft_delete
 from tablehistory.operators.usage import running_usage, usage_changes
@@ -236,7 +236,9 @@ def trip_latest_job(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Latest version of each trip: corrected re-sends overwrite, unchanged ones change nothing."""
 
     def load(target, batch):
-        return scd1_upsert(target, batch, TRIP_KEY, time_column=LOAD_TS)
+        # Nearly every trip is sent once.
+        repeated = repeated_keys(target, batch, TRIP_KEY, LOAD_TS)
+        return scd1_upsert(target, batch, TRIP_KEY, time_column=LOAD_TS, repeated=repeated)
 
     return _run_job(
         spark, trip_feed(spark, folder), "silver_trip_latest", load,

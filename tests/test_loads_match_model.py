@@ -11,6 +11,7 @@ import sequential_model as M
 from tablehistory.operators.history import scd2_merge
 from tablehistory.operators.keyless import scd2_content_keyed, snapshot_replace
 from tablehistory.operators.latest import gold_upsert, scd1_upsert
+from tablehistory.operators.loads import repeated_keys
 from tablehistory.operators.softdelete import scd2_soft_delete
 
 SCALES = ["sf0.001", "odd"]
@@ -53,6 +54,21 @@ def test_latest_state(feeds, scale):
     assert_same(result, M.scd1(rows, df.columns, ["vehicle_code"], "meta_load_ts"))
 
 
+def test_latest_state_with_repeated_keys_looked_up(spark):
+    """Keys that are new, in the table, sent twice alike, sent twice with a difference, sent later again, or missing."""
+    day = lambda d: dt.datetime(2025, 1, d)
+    fields = "id int, loaded timestamp_ntz, meta_row_hash string"
+    first = [(1, day(1), "a"), (2, day(1), "a"), (3, day(1), "a"), (4, day(1), "a")]
+    second = [(2, day(2), "a"), (3, day(2), "b"), (4, day(2), "b"), (4, day(2), "c"), (5, day(2), "a"), (6, day(2), "a"), (6, day(2), "a"),
+              (7, day(2), "a"), (7, day(2), "b"), (8, day(2), "a"), (8, day(3), "b"), (9, day(2), None), (None, day(2), "a"), (5, None, "a"), (1, None, "b")]
+    target, load = scd1_upsert(None, spark.createDataFrame(first, fields), "id", time_column="loaded"), spark.createDataFrame(second, fields)
+    repeated = repeated_keys(target, load, "id", "loaded")
+    assert sorted(r["id"] for r in repeated.collect()) == [2, 3, 4, 6, 7, 8]
+    result = scd1_upsert(target, load, "id", time_column="loaded", repeated=repeated)
+    rows = [dict(zip(load.columns, r)) for r in first + second if r[1]]
+    assert_same(result, M.scd1(rows, load.columns, ["id"], "loaded"))
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_latest_state_composite_key(feeds, scale):
     df, rows = feeds[(scale, "contract_feed")]

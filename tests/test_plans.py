@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tablehistory.operators.history import scd2_merge
 from tablehistory.operators.latest import scd1_upsert
-from tablehistory.operators.loads import key_conflicts, prepare_loads
+from tablehistory.operators.loads import key_conflicts, prepare_loads, repeated_keys
 from tablehistory.operators.softdelete import scd2_soft_delete
 from tablehistory.operators.versions import split_touched
-from tablehistory.plans import fleet, fleet_gold
+from tablehistory.plans import fleet, fleet_gold, jobs
+from tablehistory.sources.tables import publish
 
 LAZY_REPORTS = [
     fleet.one_active_record,
@@ -168,3 +169,29 @@ def test_values_are_counted_without_shuffling_text(spark):
     assert {tuple(r) for r in counts.collect()} == {
         ("id", 3, 0, 2), ("text", 3, 1, 2), ("number", 3, 1, 1), ("wide", 3, 1, 2), ("list", 3, 1, 2)
     }
+
+
+def test_rows_of_new_trips_are_not_shuffled(spark, testdata, scratch, monkeypatch):
+    published = []
+    monkeypatch.setattr(jobs, "publish", lambda spark, df, *a, **k: published.append(df) or publish(spark, df, *a, **k))
+    for until in ("2025-01-15 06:00:00", None):
+        fleet.trip_latest_job(spark, f"{testdata}/sf0.001", root=scratch, until=until)
+        shuffles = [n for n in planned(published[-1]) if n.nodeName() == "Exchange" and "trip_id" in n.output().mkString()]
+        # Only rows picked by their keys are shuffled, and rows without a key.
+        assert shuffles and all("LeftSemi" in n.toString() or "isnull(trip_id" in n.toString() for n in shuffles)
+
+
+def test_repeated_trips_and_their_table_are_shuffled_only_once_each(spark, scratch):
+    target = scd1_upsert(None, loaded_rows(spark, scratch, "2025-01-01"), "id", time_column="loaded")
+    target.write.parquet(f"{scratch}/target")
+    target, load = spark.read.parquet(f"{scratch}/target"), loaded_rows(spark, scratch, "2025-01-02")
+    repeated = repeated_keys(target, load, "id", "loaded")
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        merged = scd1_upsert(target, load, "id", time_column="loaded", repeated=repeated)
+        # The load and the target, each for its rows with these keys and for its others, which Spark shuffles as one.
+        assert row_shuffles(merged) == ["id"] * 4
+    finally:
+        spark.conf.set(setting, before)
